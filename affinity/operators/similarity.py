@@ -64,7 +64,7 @@ def _cross_blocks(nq: int, nc: int, block_rows: int, parallelism: int) -> tuple[
     return bq, bc
 
 
-def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str):
+def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str, exclude_self: bool = False):
     """Build the per-tile function. It is self-contained so that it ships to Python workers by value.
 
     mode: ``self_topk``, ``cross_topk``, ``pairs_unordered`` or ``pairs_ordered``.
@@ -149,6 +149,10 @@ def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str):
         if mode in ("self_topk", "cross_topk"):
             if same:
                 np.fill_diagonal(s, -np.inf)
+            elif exclude_self:
+                pos = pc.index_in(ids_a, value_set=ids_b).to_numpy(zero_copy_only=False)
+                hit = ~np.isnan(pos.astype(np.float64))
+                s[np.flatnonzero(hit), pos[hit].astype(np.int64)] = -np.inf
             r, c, v, rk = top_rows(s, k)
             parts = [emit(ids_a, ids_b, r, c, v, rk)]
             if mode == "self_topk" and not same:
@@ -252,11 +256,12 @@ def symmetric_pair_scores(vectors: DataFrame, decimals: int | None = 4, id_col:
 
 def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric: str = "dot",
                 decimals: int | None = None, id_col: str = "id", vector_col: str = "features",
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, exclude_self: bool = False) -> DataFrame:
     """For every query row, the ``k`` best candidate rows by ``metric``: ``(id, neighbor_id, score, rank)``.
 
     Used to rank items for users (and users for items) with a factor model: the score is the dot
-    product, ties go to the smaller candidate id, and nothing is filtered or clipped.
+    product, ties go to the smaller candidate id, and nothing is filtered or clipped. With
+    ``exclude_self`` a candidate with the query's own id is skipped (queries drawn from the candidates).
     """
     q = prepare_vectors(queries, id_col, vector_col, drop_zero=metric == "cosine")
     c = prepare_vectors(candidates, id_col, vector_col, drop_zero=metric == "cosine")
@@ -271,7 +276,8 @@ def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric:
              .select("_tile", "_side", "id", "vector").repartition(bq * bc, "_tile"))
     id_type = _id_type(q)
     schema = f"id {id_type}, neighbor_id {id_type}, score double, rank int"
-    cand = tiles.groupBy("_tile").applyInArrow(_make_kernel("cross_topk", k, decimals, metric), schema)
+    kernel = _make_kernel("cross_topk", k, decimals, metric, exclude_self)
+    cand = tiles.groupBy("_tile").applyInArrow(kernel, schema)
     ranked = cand if bc == 1 else _merge_top_k(cand, k)
     return ranked.select("id", "neighbor_id", "score", F.col("rank").cast("int").alias("rank"))
 

@@ -272,6 +272,20 @@ SELECT r.user_id, string_agg(coalesce(t.title, CAST(r.item_id AS VARCHAR)), ','
 FROM ranked r LEFT JOIN titles t ON t.item_id = r.item_id GROUP BY r.user_id""")
 
 
+RATING_ERROR_STREAM = f"""
+WITH {PREDICT}
+SELECT CAST(rated_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n,
+       sqrt(avg((CAST(prediction AS DOUBLE) - rating) * (CAST(prediction AS DOUBLE) - rating))) AS rmse
+FROM pred WHERE rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY 1"""
+
+SERVE_REQUESTS_STREAM = ("WITH " + REQUESTED + ", requested_factors AS (SELECT * FROM user_factors "
+                         "WHERE id IN (SELECT user_id FROM requested))," + _dot_top(5, "requested_factors") + ","
+                         + TITLES + """,
+lists AS (SELECT r.user_id, string_agg(coalesce(t.title, CAST(r.item_id AS VARCHAR)), ',' ORDER BY r.rank) AS titles
+          FROM ranked r LEFT JOIN titles t ON t.item_id = r.item_id GROUP BY r.user_id)
+SELECT s.request_id, s.user_id, l.titles FROM serve_requests s JOIN lists l ON l.user_id = s.user_id""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -315,4 +329,12 @@ def reference_sql() -> dict[str, str]:
         "ranked_titles": RANKED_TITLES,
         "title_lists_all_users": TITLE_LISTS_ALL_USERS,
         "als_serve_job": ALS_SERVE_JOB,
+        "catalog_stream_latest": CATALOG_CLEAN,
+        "index_stream_upsert": INDEX_UPSERT,
+        "trending_stream": TRENDING_BY_DAY,
+        "tag_vocabulary_stream": TAG_VOCABULARY,
+        "rating_docs_stream_ingest": RATING_DOCS_INGEST,
+        "rating_error_stream": RATING_ERROR_STREAM,
+        "serve_requests_stream": SERVE_REQUESTS_STREAM,
+        "top_k_similar_stream": TOP_K_SIMILAR,
     }

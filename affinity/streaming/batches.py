@@ -1,0 +1,72 @@
+"""Exactly-once micro-batch outputs for ``foreachBatch`` sinks.
+
+Spark replays a micro-batch after a failure with the same batch id and the same input. A
+:class:`BatchLog` makes that replay harmless: each batch is written to a fresh folder, then a commit
+record ``(batch_id, path)`` is written, and a batch id that already has a commit is skipped. Readers see
+only committed batches, each once. Nothing is overwritten or deleted, so a stop at any point leaves
+every committed batch readable.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "batch_id bigint, path string, committed_at timestamp"
+
+
+class BatchLog:
+    """An append-only table written one micro-batch at a time, exactly once per batch id."""
+
+    def __init__(self, root: str, partition_by: tuple[str, ...] = ()):
+        self.root = root.rstrip("/")
+        self.partition_by = tuple(partition_by)
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{self.root}/commits")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
+
+    def committed_paths(self, spark: SparkSession) -> list[tuple[int, str]]:
+        """``(batch_id, path)`` of every committed batch, the first commit of each id."""
+        commits = self._commits(spark)
+        if commits is None:
+            return []
+        first = commits.groupBy("batch_id").agg(F.min_by("path", "committed_at").alias("path"))
+        return sorted((int(r["batch_id"]), r["path"]) for r in first.collect())
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        commits = self._commits(spark)
+        return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        """Write ``df`` as batch ``batch_id`` unless that batch is already committed; True if written."""
+        spark = df.sparkSession
+        if self.is_committed(spark, batch_id):
+            return False
+        path = f"{self.root}/data/batch={batch_id}-{uuid.uuid4().hex}"
+        writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
+        record = spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string").withColumn(
+            "committed_at", F.current_timestamp())
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{uuid.uuid4().hex}")
+        return True
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
+        """All committed rows, with their ``batch_id``; None (or an empty frame of ``schema``) if none."""
+        paths = [p for _, p in self.committed_paths(spark)]
+        if not paths:
+            if schema is None:
+                return None
+            return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        reader = spark.read
+        if self.partition_by:
+            return reader.option("mergeSchema", "false").parquet(*paths)
+        return reader.parquet(*paths)

@@ -1,0 +1,150 @@
+"""Streaming catalog: keep each item's latest tagged crawl as crawled rows arrive.
+
+The per-item winner is kept in Spark's state store by ``applyInPandasWithState``: the state of an item
+is its current best row and that row's ordering key (save date, then fetch time, nulls lowest, then a
+row hash). Rows of an item reach the function in Arrow-sized chunks, so even an item crawled a million
+times in one micro-batch is scanned with constant memory. Whenever the winner changes, the operator
+emits a *retract* record for the previous row and an *assert* record for the new one; a late crawl
+that is not newer emits nothing and can never overwrite a newer row.
+
+The records are written by ``foreachBatch`` into exactly-once batch logs partitioned by save date.
+Downstream results are derived from them:
+
+* the current catalog: the latest record of each item, if it is an assert;
+* the members of a day: the latest record of each item *within that day's partition* (a move to
+  another day writes a retract into the old day), so recomputing a day's top items reads only that
+  day's partition;
+* tag counts: retracts subtract their tags, asserts add them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from affinity.operators.catalog import filter_tagged
+
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
+ORDER_COLS = ("_o_sd_has", "_o_sd", "_o_ct_has", "_o_ct", "_o_tie")
+RECORD_SCHEMA = T.StructType([
+    T.StructField("item_id", T.StringType()),
+    T.StructField("kind", T.IntegerType()),
+    T.StructField("row", T.StringType()),
+])
+STATE_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ORDER_COLS] + [T.StructField("row", T.StringType())])
+RETRACT, ASSERT = 0, 1
+
+
+def keyed_rows(videos: DataFrame, key: str = "item_id") -> DataFrame:
+    """Clean rows of a (streaming) catalog with their ordering key and the row serialised as JSON."""
+    tagged = filter_tagged(videos.filter(F.col(key).isNotNull()))
+    cols = tagged.columns
+    sd, ct = F.col("save_date"), F.col("created_time")
+    return tagged.select(
+        F.col(key).alias("item_id"),
+        sd.isNotNull().cast("long").alias("_o_sd_has"),
+        F.coalesce(F.unix_date(sd).cast("long"), F.lit(0).cast("long")).alias("_o_sd"),
+        ct.isNotNull().cast("long").alias("_o_ct_has"),
+        F.coalesce(F.unix_micros(ct), F.lit(0).cast("long")).alias("_o_ct"),
+        F.xxhash64(*[F.col(c) for c in cols]).alias("_o_tie"),
+        F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_OPTIONS).alias("row"),
+    )
+
+
+def _latest_row_state_fn(order_cols: tuple[str, ...]):
+    """The per-item state function; built by a factory so that it ships to Python workers by value."""
+    width = len(order_cols)
+
+    def latest_row_state(key, chunks, state):
+        import numpy as np
+        import pandas as pd
+
+        best = tuple(state.get) if state.exists else None
+        previous = best
+        for pdf in chunks:
+            if len(pdf) == 0:
+                continue
+            keys = [pdf[c].to_numpy(dtype=np.int64) for c in order_cols]
+            i = int(np.lexsort(keys[::-1])[-1])
+            cand = tuple(int(k[i]) for k in keys)
+            if best is None or cand > tuple(best[:width]):
+                best = cand + (pdf["row"].iloc[i],)
+        if best is not None and best != previous:
+            state.update(best)
+            rows = []
+            if previous is not None:
+                rows.append((key[0], 0, previous[-1]))
+            rows.append((key[0], 1, best[-1]))
+            yield pd.DataFrame(rows, columns=["item_id", "kind", "row"])
+
+    return latest_row_state
+
+
+def item_changes(videos: DataFrame, key: str = "item_id") -> DataFrame:
+    """Retract/assert records ``(item_id, kind, row)`` each time an item's latest tagged crawl changes."""
+    keyed = keyed_rows(videos, key)
+    return keyed.groupBy("item_id").applyInPandasWithState(
+        _latest_row_state_fn(ORDER_COLS), RECORD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def parse_records(records: DataFrame, row_schema: T.StructType) -> DataFrame:
+    """Expand the JSON rows of change records into typed columns next to ``kind`` and ``batch_id``."""
+    parsed = records.withColumn("_r", F.from_json("row", row_schema, JSON_OPTIONS))
+    extra = [c for c in ("batch_id",) if c in records.columns]
+    return parsed.select("kind", *extra, "_r.*")
+
+
+def current_rows(records: DataFrame, row_schema: T.StructType, key: str = "item_id") -> DataFrame:
+    """The catalog as of the last committed batch: each item's latest record, if it asserts a row."""
+    order = F.struct("batch_id", "kind")
+    latest = records.groupBy("item_id").agg(F.max_by(F.struct("kind", "row"), order).alias("_l"))
+    alive = latest.filter(F.col("_l.kind") == ASSERT).select("item_id", F.col("_l.row").alias("row"))
+    return alive.select(F.from_json("row", row_schema, JSON_OPTIONS).alias("_r")).select("_r.*")
+
+
+def day_members(records: DataFrame, row_schema: T.StructType) -> DataFrame:
+    """Current rows grouped by day partition: per (save_date, item) the latest record, if an assert."""
+    order = F.struct("batch_id", "kind")
+    latest = records.groupBy("save_date", "item_id").agg(F.max_by(F.struct("kind", "row"), order).alias("_l"))
+    alive = latest.filter(F.col("_l.kind") == ASSERT)
+    return alive.select(F.from_json(F.col("_l.row"), row_schema, JSON_OPTIONS).alias("_r")).select("_r.*")
+
+
+def with_save_date(records: DataFrame, row_schema: T.StructType) -> DataFrame:
+    """Records plus the ``save_date`` of their row, the partition column of the record log."""
+    sd = F.from_json("row", T.StructType([row_schema["save_date"]]), JSON_OPTIONS)["save_date"]
+    return records.withColumn("save_date", sd)
+
+
+def tag_deltas(records: DataFrame, row_schema: T.StructType) -> DataFrame:
+    """``(tag, d_occurrences, d_items)`` of one batch: retracted rows subtract, asserted rows add."""
+    tags = F.from_json("row", T.StructType([row_schema["tags"]]), JSON_OPTIONS)["tags"]
+    sign = F.when(F.col("kind") == ASSERT, F.lit(1)).otherwise(F.lit(-1))
+    exploded = records.select(sign.alias("sign"), tags.alias("tags")).select(
+        "sign", "tags", F.posexplode("tags").alias("pos", "tag"))
+    first = (F.array_position("tags", F.col("tag")) == F.col("pos") + 1).cast("long")
+    return exploded.groupBy("tag").agg(
+        F.sum("sign").cast("bigint").alias("d_occurrences"),
+        F.sum(F.col("sign") * first).cast("bigint").alias("d_items"))
+
+
+def top_by_day(members: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` rows per save date by watch (desc, nulls last), then item id."""
+    w = Window.partitionBy("save_date").orderBy(F.col("watch").desc_nulls_last(), F.col("item_id").asc())
+    ranked = members.select("save_date", "item_id", "title", "watch").withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= n).select("save_date", F.col("rank").cast("int").alias("rank"),
+                                                    "item_id", "title", "watch")
+
+
+def catalog_stream_source(spark: SparkSession, folder: str, name: str = "videos", schema: T.StructType | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the Parquet files named ``<name>*.parquet`` in ``folder``, oldest first."""
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
