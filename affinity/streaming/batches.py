@@ -1,10 +1,12 @@
 """Exactly-once micro-batch outputs for ``foreachBatch`` sinks.
 
 Spark replays a micro-batch after a failure with the same batch id and the same input. A
-:class:`BatchLog` makes that replay harmless: each batch is written to a fresh folder, then a commit
-record ``(batch_id, path)`` is written, and a batch id that already has a commit is skipped. Readers see
-only committed batches, each once. Nothing is overwritten or deleted, so a stop at any point leaves
-every committed batch readable.
+:class:`BatchLog` makes that replay harmless. It is one Parquet table partitioned by ``batch_id`` and
+``attempt``: each write appends a new attempt, then a commit record ``(batch_id, attempt)`` is written,
+and a batch id that already has a commit is skipped. Readers keep only the first committed attempt of
+every batch, a filter on a partition column, so unfinished or replayed attempts are pruned before any
+file is read. Nothing is overwritten or deleted: a stop at any point leaves every committed batch
+readable.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batch_id bigint, path string, committed_at timestamp"
+COMMIT_SCHEMA = "batch_id bigint, attempt string, committed_at timestamp"
 
 
 class BatchLog:
@@ -26,19 +28,20 @@ class BatchLog:
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{self.root}/commits")
+            return (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/commits"))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
 
-    def committed_paths(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """``(batch_id, path)`` of every committed batch, the first commit of each id."""
+    def committed(self, spark: SparkSession) -> list[tuple[int, str]]:
+        """``(batch_id, attempt)`` of every committed batch (its first commit), in batch order."""
         commits = self._commits(spark)
         if commits is None:
             return []
-        first = commits.groupBy("batch_id").agg(F.min_by("path", "committed_at").alias("path"))
-        return sorted((int(r["batch_id"]), r["path"]) for r in first.collect())
+        first = commits.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
+        return sorted((int(r["batch_id"]), r["attempt"]) for r in first.collect())
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         commits = self._commits(spark)
@@ -49,24 +52,27 @@ class BatchLog:
         spark = df.sparkSession
         if self.is_committed(spark, batch_id):
             return False
-        path = f"{self.root}/data/batch={batch_id}-{uuid.uuid4().hex}"
-        writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
-        record = spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string").withColumn(
+        attempt = "a" + uuid.uuid4().hex
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("batch_id", "attempt", *self.partition_by).parquet(f"{self.root}/data"))
+        record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
             "committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{uuid.uuid4().hex}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{attempt}")
         return True
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        """All committed rows, with their ``batch_id``; None (or an empty frame of ``schema``) if none."""
-        paths = [p for _, p in self.committed_paths(spark)]
-        if not paths:
+    def read(self, spark: SparkSession, schema: str | None = None, batch_ids: list[int] | None = None) -> DataFrame | None:
+        """Committed rows with their ``batch_id`` (optionally only some batches).
+
+        Returns None when nothing is committed, or an empty frame of ``schema`` if one is given.
+        """
+        committed = self.committed(spark)
+        if batch_ids is not None:
+            wanted = set(batch_ids)
+            committed = [c for c in committed if c[0] in wanted]
+        if not committed:
             if schema is None:
                 return None
             return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        reader = spark.read
-        if self.partition_by:
-            return reader.option("mergeSchema", "false").parquet(*paths)
-        return reader.parquet(*paths)
+        attempts = [a for _, a in committed]
+        rows = spark.read.parquet(f"{self.root}/data").filter(F.col("attempt").isin(attempts))
+        return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
