@@ -272,16 +272,25 @@ def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric:
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))))
     ct = (c.withColumn("_side", F.lit(1)).withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(bc)))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    tiles = (qt.unionByName(ct).withColumn("_tile", F.col("_qb") * bc + F.col("_cb"))
-             .select("_tile", "_side", "id", "vector").repartition(bq * bc, "_tile"))
-    id_type = _id_type(q)
-    schema = f"id {id_type}, neighbor_id {id_type}, score double, rank int"
-    kernel = _make_kernel("cross_topk", k, decimals, metric, exclude_self)
-    cand = tiles.groupBy("_tile").applyInArrow(kernel, schema)
+    tiles = qt.unionByName(ct).withColumn("_tile", F.col("_qb") * bc + F.col("_cb"))
+    cand = score_tiles(tiles, bq * bc, k, metric, decimals, exclude_self)
     ranked = cand if bc == 1 else _merge_top_k(cand, k)
     return ranked.select("id", "neighbor_id", "score", F.col("rank").cast("int").alias("rank"))
 
 
+def score_tiles(tiles: DataFrame, n_tiles: int, k: int, metric: str = "dot", decimals: int | None = None,
+                exclude_self: bool = False) -> DataFrame:
+    """Per-tile top-k for ``(_tile, _side, id, vector)`` rows: side 0 queries, side 1 candidates.
+
+    Returns ``(id, neighbor_id, score, rank)`` candidates, ``k`` per query and tile.
+    """
+    id_type = _id_type(tiles)
+    schema = f"id {id_type}, neighbor_id {id_type}, score double, rank int"
+    kernel = _make_kernel("cross_topk", k, decimals, metric, exclude_self)
+    grouped = tiles.select("_tile", "_side", "id", "vector").repartition(max(1, n_tiles), "_tile")
+    return grouped.groupBy("_tile").applyInArrow(kernel, schema)
+
+
 def neighbor_lists(ranked: DataFrame, id_col: str = "id", neighbor_col: str = "neighbor_id",
                    score_col: str = "score", rank_col: str = "rank") -> DataFrame:
     """Collect ranked neighbours into one ordered ``array<struct<neighbor_id, score>>`` per item.

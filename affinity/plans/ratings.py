@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import factors as fx
+from affinity.operators.approx import ivf_top_k
 from affinity.operators.joins import broadcast_if_bounded
 from affinity.plans.tables import read_table
 from affinity.session import new_run_dir
@@ -211,3 +212,12 @@ def titled_items_for_user(factors: DataFrame, titles_df: DataFrame, user_id: int
     t = broadcast_if_bounded(titles_df.select(F.col("item_id").cast("bigint").alias("item_id"), "title"), 256)
     out = ranked.select("rank", F.col("neighbor_id").cast("bigint").alias("item_id"), "score").join(t, "item_id", "left")
     return out.select("rank", "item_id", "title", F.col("score").cast("double").alias("score"))
+
+
+def approx_top_items_per_user(spark: SparkSession, data_dir: str, k: int = 10, target_recall: float = 0.9) -> DataFrame:
+    """Each saved user's ``k`` best items by dot product from an IVF index over the items, with measured recall."""
+    uf, itf = _factors(spark, data_dir)
+    ranked, _, _ = ivf_top_k(uf, itf, k=k, metric="dot", decimals=None, vector_col="features",
+                             target_recall=target_recall)
+    return ranked.select(F.col("id").alias("user_id"), "rank", F.col("neighbor_id").alias("item_id"),
+                         F.col("score").cast("float").alias("score"))
