@@ -8,21 +8,19 @@ The least-squares steps solve, for every user (or item) ``u`` with rows ``R_u``:
 
     (sum_{i in R_u} y_i y_i^T + lambda * |R_u| * I) x_u = sum_{i in R_u} r_ui y_i
 
-The normal equations are summed in the JVM with ``Summarizer`` (combined map-side, so a title with a
-tenth of all ratings adds one partial sum per map task), and the small ``rank x rank`` systems are
-solved in Arrow batches with NumPy.
+The normal equations are summed in NumPy over rows sorted by id within each partition (one partial
+per id and partition, so a title with a tenth of all ratings adds one row per task to the shuffle), and
+the partials are merged and the small ``rank x rank`` systems solved in Arrow batches.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.vectors import as_double_array, dot
-from affinity.operators.joins import broadcast_if_bounded, vector_row_bytes
+from affinity.operators.joins import broadcast_if_bounded, spread, vector_row_bytes
 from affinity.operators.similarity import top_k_cross
 
 INT32_MAX = 2**31 - 1
@@ -77,7 +75,7 @@ def predict_with_factors(ratings: DataFrame, user_factors: DataFrame, item_facto
     itf = broadcast_if_bounded(
         item_factors.select(F.col("id").alias(item_col), as_double_array("features").alias("_if")),
         vector_row_bytes(dims))
-    joined = ratings.join(uf, user_col, how).join(itf, item_col, how)
+    joined = spread(ratings).join(uf, user_col, how).join(itf, item_col, how)
     cols = [c for c in ratings.columns]
     return joined.select(*cols, dot("_uf", "_if").cast("float").alias("prediction"))
 
@@ -115,39 +113,99 @@ def top_users_for(items: DataFrame, user_factors: DataFrame, k: int = 10) -> Dat
                          F.col("score").cast("float").alias("score"))
 
 
-def _normal_equations(rows: DataFrame, key: str, rating_col: str = "rating") -> DataFrame:
-    """``(key, n, a, b)`` with ``a`` = sum of y y^T (flattened) and ``b`` = sum of r y, per key."""
-    y = F.col("_y")
-    outer = F.flatten(F.transform(y, lambda p: F.transform(y, lambda q: p * q)))
-    rhs = F.transform(y, lambda p: p * F.col(rating_col).cast("double"))
-    stacked = array_to_vector(F.concat(outer, rhs))
-    sums = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(stacked).alias("_s"))
-    return sums.select(key, "n", vector_to_array("_s").alias("_s"))
+def _carry_reduce(key: str, finish):
+    """Reduce rows sorted by ``key``: add ``n`` and ``_s`` of equal keys, carrying a key across batches.
 
+    ``finish(keys, counts, sums)`` turns completed keys into an output record batch. Used twice: to make
+    one partial per key and partition, and to merge the partials and solve.
+    """
 
-def _make_solver(key: str, reg: float):
-    def solve(batches):
+    def reduce(batches, prepare):
         import numpy as np
-        import pyarrow as pa
 
+        pending = None
         for batch in batches:
-            m = batch.num_rows
-            if m == 0:
+            if batch.num_rows == 0:
                 continue
-            s = batch.column("_s")
-            width = len(s[0])
-            r = int((-1 + (1 + 4 * width) ** 0.5) / 2)
-            flat = s.flatten().to_numpy(zero_copy_only=False).reshape(m, width)
-            a = flat[:, : r * r].reshape(m, r, r)
-            b = flat[:, r * r:]
-            n = batch.column("n").to_numpy(zero_copy_only=False).astype(np.float64)
-            a = a + (reg * n)[:, None, None] * np.eye(r)[None, :, :]
-            x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-            offsets = pa.array(np.arange(0, m * r + 1, r, dtype=np.int32), pa.int32())
-            feats = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1), pa.float64()))
-            yield pa.record_batch([batch.column(key), feats], names=[key, "features"])
-
-    return solve
+            keys, n, s = prepare(batch)
+            starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1]
+            sums = np.add.reduceat(s, starts, axis=0)
+            counts = np.add.reduceat(n, starts)
+            ukeys = keys[starts]
+            if pending is not None:
+                if ukeys[0] == pending[0]:
+                    counts[0] += pending[1]
+                    sums[0] += pending[2]
+                else:
+                    yield finish(np.array([pending[0]]), np.array([pending[1]]), pending[2][None, :])
+            pending = (ukeys[-1], counts[-1], sums[-1].copy())
+            if len(ukeys) > 1:
+                yield finish(ukeys[:-1], counts[:-1], sums[:-1])
+        if pending is not None:
+            yield finish(np.array([pending[0]]), np.array([pending[1]]), pending[2][None, :])
+
+    return reduce
+
+
+def _make_partial_equations(key: str, rating_col: str):
+    """Per key, over rows sorted by key: ``n``, and ``_s`` = flattened ``sum y y^T`` then ``sum r y``."""
+
+    def emit(keys, counts, sums):
+        import numpy as np
+        import pyarrow as pa
+
+        width = sums.shape[1]
+        offsets = pa.array(np.arange(0, len(keys) * width + 1, width, dtype=np.int32), pa.int32())
+        values = pa.ListArray.from_arrays(offsets, pa.array(sums.reshape(-1), pa.float64()))
+        return pa.record_batch([pa.array(keys), pa.array(counts.astype(np.int64)), values], names=[key, "n", "_s"])
+
+    reduce = _carry_reduce(key, emit)
+
+    def prepare(batch):
+        import numpy as np
+
+        m = batch.num_rows
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        r = batch.column(rating_col).to_numpy(zero_copy_only=False).astype(np.float64)
+        y = batch.column("_y").flatten().to_numpy(zero_copy_only=False).reshape(m, -1)
+        rank = y.shape[1]
+        outer = (y[:, :, None] * y[:, None, :]).reshape(m, rank * rank)
+        return keys, np.ones(m, dtype=np.int64), np.concatenate([outer, y * r[:, None]], axis=1)
+
+    def partial(batches):
+        yield from reduce(batches, prepare)
+
+    return partial
+
+
+def _make_merge_solver(key: str, reg: float):
+    """Add the partials of each key and solve ``(A + reg * n * I) x = b`` for all keys of a batch at once."""
+
+    def solved(keys, counts, sums):
+        import numpy as np
+        import pyarrow as pa
+
+        g, width = sums.shape
+        r = int((-1 + (1 + 4 * width) ** 0.5) / 2)
+        a = sums[:, : r * r].reshape(g, r, r) + (reg * counts.astype(np.float64))[:, None, None] * np.eye(r)
+        x = np.linalg.solve(a, sums[:, r * r:, None])[:, :, 0]
+        offsets = pa.array(np.arange(0, g * r + 1, r, dtype=np.int32), pa.int32())
+        feats = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1), pa.float64()))
+        return pa.record_batch([pa.array(keys), feats], names=[key, "features"])
+
+    reduce = _carry_reduce(key, solved)
+
+    def prepare(batch):
+        m = batch.num_rows
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        n = batch.column("n").to_numpy(zero_copy_only=False)
+        s = batch.column("_s").flatten().to_numpy(zero_copy_only=False).reshape(m, -1)
+        return keys, n, s
+
+    def merge_solve(batches):
+        yield from reduce(batches, prepare)
+
+    return merge_solve
 
 
 def least_squares_step(ratings: DataFrame, fixed: DataFrame, solve_for: str, join_on: str,
@@ -156,14 +214,21 @@ def least_squares_step(ratings: DataFrame, fixed: DataFrame, solve_for: str, joi
 
     ``ratings`` must only hold training rows; ``fixed`` is ``(id, features)``. Returns ``(solve_for, features)``
     with double features, one row per id that has at least one row.
+
+    Each input partition is sorted by ``solve_for`` locally and summed in NumPy into one partial
+    ``(n, sum y y^T, sum r y)`` per id; the partials are hash-partitioned by id, sorted, and merged and
+    solved in NumPy batches. A running sum is carried across batch boundaries, so no id's rows or
+    partials are ever held together, however hot the id.
     """
     f = fixed.select(F.col("id").alias(join_on), as_double_array("features").alias("_y"))
     if broadcast_fixed:
         f = broadcast_if_bounded(f, vector_row_bytes(64))
-    rows = ratings.select(solve_for, join_on, rating_col).join(f, join_on, "inner")
-    eq = _normal_equations(rows, solve_for, rating_col)
-    key_type = eq.schema[solve_for].dataType.simpleString()
-    return eq.mapInArrow(_make_solver(solve_for, reg_param), f"{solve_for} {key_type}, features array<double>")
+    rows = ratings.select(solve_for, join_on, F.col(rating_col).cast("double").alias(rating_col)).join(f, join_on, "inner")
+    key_type = rows.schema[solve_for].dataType.simpleString()
+    partial = rows.select(solve_for, rating_col, "_y").sortWithinPartitions(solve_for).mapInArrow(
+        _make_partial_equations(solve_for, rating_col), f"{solve_for} {key_type}, n bigint, _s array<double>")
+    merged = partial.repartition(solve_for).sortWithinPartitions(solve_for)
+    return merged.mapInArrow(_make_merge_solver(solve_for, reg_param), f"{solve_for} {key_type}, features array<double>")
 
 
 def refine_factors(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame, iterations: int = 5,

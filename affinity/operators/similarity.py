@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,6 +208,8 @@ def _run_self(v: DataFrame, mode: str, k: int | None, decimals: int | None, metr
               block_rows: int, n_blocks: int | None) -> tuple[DataFrame, int]:
     spark = v.sparkSession
     if n_blocks is None:
+        # Sizing the tiles needs the row count; keep the vectors so the count and the tiles share one pass.
+        v = v.persist(StorageLevel.MEMORY_AND_DISK)
         n_blocks = _self_blocks(v.count(), block_rows, spark.sparkContext.defaultParallelism)
     id_type = _id_type(v)
     schema = f"id {id_type}, neighbor_id {id_type}, score double"
@@ -267,6 +270,7 @@ def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric:
     c = prepare_vectors(candidates, id_col, vector_col, drop_zero=metric == "cosine")
     c = c.withColumn("id", F.col("id").cast(q.schema["id"].dataType))
     spark = q.sparkSession
+    q, c = q.persist(StorageLevel.MEMORY_AND_DISK), c.persist(StorageLevel.MEMORY_AND_DISK)
     bq, bc = _cross_blocks(q.count(), c.count(), block_rows, spark.sparkContext.defaultParallelism)
     qt = (q.withColumn("_side", F.lit(0)).withColumn("_qb", F.pmod(F.xxhash64("id"), F.lit(bq)))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ def related_items_batch(docs: DataFrame, tag_vectors: DataFrame, k: int = 20, ke
     By default an item without neighbours (a zero vector, or a one-item catalog) is left out, as an
     inner join drops it; with ``keep_unranked`` it is kept with an empty list.
     """
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = sim.top_k_similar(embed_items(docs, tag_vectors), k=k, decimals=4)
     lists = sim.neighbor_lists(ranked).select("id", labels.neighbor_labels("neighbors").alias("sim"))
     if keep_unranked:

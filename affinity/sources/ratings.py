@@ -7,6 +7,7 @@ readers applied as column expressions, so it runs in the JVM on every partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +67,9 @@ def parse_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col:
     parsed = docs.select(
         F.col(doc_id_col).alias("doc_id"), F.col(body_col).alias("body"),
         typed.alias("_typed"), raw.alias("_raw"), is_object.alias("_obj"),
-    ).withColumn("reason", reason)
+    ).withColumn("reason", reason).select("doc_id", "body", "_typed", "reason")
+    # Both outputs come from one parse of every body.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid = parsed.filter(F.col("reason").isNull()).select(
         "doc_id",
         F.col("_typed.userId").alias("user_id"),
