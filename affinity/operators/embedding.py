@@ -38,6 +38,11 @@ def tag_vectors_from_model(model) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def embed_with_model(model, docs: DataFrame, id_col: str = "id") -> DataFrame:
+    """``(id, vector)`` from the trained model's own transform (the mean of known tag vectors per item)."""
+    return model.transform(docs).select(F.col(id_col).alias("id"), vector_to_array("_features").alias("vector"))
+
+
 def vector_dims(vectors: DataFrame, vector_col: str = "vector") -> int:
     """The common length of a vector column; raises if lengths differ."""
     row = vectors.agg(F.min(F.size(vector_col)).alias("lo"), F.max(F.size(vector_col)).alias("hi")).first()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from affinity.operators import catalog as cat
 from affinity.operators import digest
+from affinity.operators import reports
 from affinity.plans.tables import read_table, read_videos
 
 
@@ -84,3 +85,13 @@ def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-catalog tags that have no saved tag vector."""
     return cat.unknown_tags(tag_vocabulary(spark, data_dir), read_table(spark, data_dir, "tag_vectors"))
+
+
+def watch_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each item's view count grew between its first and latest crawl."""
+    return reports.watch_growth(read_videos(spark, data_dir))
+
+
+def crawl_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per spider by days between fetch and save, to size how late a stream must accept rows."""
+    return reports.crawl_lateness(read_videos(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import factors as fx
+from affinity.operators import reports
 from affinity.operators.approx import ivf_top_k
 from affinity.operators.joins import broadcast_if_bounded
 from affinity.plans.tables import read_table
@@ -221,3 +222,8 @@ def approx_top_items_per_user(spark: SparkSession, data_dir: str, k: int = 10, t
                              target_recall=target_recall)
     return ranked.select(F.col("id").alias("user_id"), "rank", F.col("neighbor_id").alias("item_id"),
                          F.col("score").cast("float").alias("score"))
+
+
+def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: usable ratings, distinct raters and mean rating."""
+    return reports.item_rating_summary(read_table(spark, data_dir, "ratings"))

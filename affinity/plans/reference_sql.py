@@ -286,6 +286,21 @@ lists AS (SELECT r.user_id, string_agg(coalesce(t.title, CAST(r.item_id AS VARCH
 SELECT s.request_id, s.user_id, l.titles FROM serve_requests s JOIN lists l ON l.user_id = s.user_id""")
 
 
+WATCH_GROWTH = """
+SELECT item_id, count(*) AS n_crawls,
+       arg_min(watch, (created_time, watch)) AS first_watch, arg_max(watch, (created_time, watch)) AS last_watch,
+       arg_max(watch, (created_time, watch)) - arg_min(watch, (created_time, watch)) AS growth
+FROM videos WHERE item_id IS NOT NULL AND created_time IS NOT NULL AND watch IS NOT NULL GROUP BY item_id"""
+
+CRAWL_LATENESS = """
+SELECT spider_name, CAST(save_date - CAST(created_time AT TIME ZONE 'UTC' AS DATE) AS INT) AS lateness_days, count(*) AS n
+FROM videos WHERE save_date IS NOT NULL AND created_time IS NOT NULL GROUP BY 1, 2"""
+
+ITEM_RATING_SUMMARY = """
+SELECT item_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
+FROM ratings WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) GROUP BY item_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -337,4 +352,7 @@ def reference_sql() -> dict[str, str]:
         "rating_error_stream": RATING_ERROR_STREAM,
         "serve_requests_stream": SERVE_REQUESTS_STREAM,
         "top_k_similar_stream": TOP_K_SIMILAR,
+        "watch_growth": WATCH_GROWTH,
+        "crawl_lateness": CRAWL_LATENESS,
+        "item_rating_summary": ITEM_RATING_SUMMARY,
     }

@@ -1,6 +1,6 @@
 import pytest
 
-from affinity.operators.embedding import embed_items, fit_tag_model, tag_vectors_from_model
+from affinity.operators.embedding import embed_items, embed_with_model, fit_tag_model, tag_vectors_from_model
 
 
 def test_mean_pooling_hand_case(spark):
@@ -29,6 +29,6 @@ def test_pooling_matches_word2vec_transform(spark):
                                  "id string, tags array<string>")
     model = fit_tag_model(docs, vector_size=6, seed=3)
     ours = {r.id: r.vector for r in embed_items(docs, tag_vectors_from_model(model)).collect()}
-    theirs = {r.id: r._features.toArray().tolist() for r in model.transform(docs).collect()}
+    theirs = {r.id: r.vector for r in embed_with_model(model, docs).collect()}
     for k, v in theirs.items():
         assert ours[k] == pytest.approx(v, rel=1e-5, abs=1e-6)

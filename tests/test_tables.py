@@ -57,6 +57,8 @@ CASES = {
     "top_users_per_item": ratings.top_users_per_item, "top_items_for_users": ratings.top_items_for_users,
     "ranked_titles": ratings.ranked_titles, "title_lists_all_users": ratings.title_lists_all_users,
     "als_serve_job": ratings.als_serve_job,
+    "watch_growth": catalog.watch_growth, "crawl_lateness": catalog.crawl_lateness,
+    "item_rating_summary": ratings.item_rating_summary,
 }
 
 
