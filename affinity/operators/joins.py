@@ -31,7 +31,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the cluster's cores).
 
     Only an input with fewer partitions than that is repartitioned, so CPU-heavy steps never run in a
-    handful of tasks; a large input that already has enough splits is left alone and costs no shuffle.
+    handful of tasks; a large input that already has enough splits, or a stream, is left alone.
     """
+    if df.isStreaming:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
