@@ -14,8 +14,10 @@ evenly over the cluster:
 4. The per-tile candidates (at most ``B * k`` per row) are merged with ``row_number() <= k``, which
    Spark runs as a partial and final ``WindowGroupLimit``.
 
-No side is broadcast and no group grows with the data: a tile holds two blocks of at most
-``block_rows`` vectors whatever the catalog size. The input shuffled is ``N * B`` vectors and the
+No side is broadcast. The block count is the fewest that gives every core a tile within a memory
+bound per block, so each vector is copied about ``sqrt(2 * cores)`` times whatever the catalog size;
+inside a tile the products are computed in fixed-size chunks with a running top-k per row, so a
+task's memory does not grow with its blocks. The input shuffled is ``N * B`` vectors and the
 candidates ``N * B * k`` rows.
 """
 
@@ -30,8 +32,15 @@ from pyspark.sql import types as T
 
 from affinity.functions.vectors import as_double_array, is_zero_vector
 
-DEFAULT_BLOCK_ROWS = 2048
+# Largest block of a top-k tile (rows); a tile's products are computed in chunks, so this bounds the
+# tile's input, not a score matrix. All-pairs tiles emit every score and use small blocks instead.
+TOPK_MAX_BLOCK_ROWS = 262_144
+PAIRS_BLOCK_ROWS = 1024
 MIN_BLOCK_ROWS = 128
+# Chunk of a product computed at once: query rows x candidate rows (2048 x 8192 doubles = 128 MiB).
+CHUNK_ROWS = 2048
+CHUNK_COLS = 8192
+DEFAULT_BLOCK_ROWS = TOPK_MAX_BLOCK_ROWS
 
 
 def prepare_vectors(vectors: DataFrame, id_col: str = "id", vector_col: str = "vector",
@@ -45,30 +54,39 @@ def prepare_vectors(vectors: DataFrame, id_col: str = "id", vector_col: str = "v
 
 
 def _self_blocks(n: int, block_rows: int, parallelism: int) -> int:
+    """Fewest blocks that respect ``block_rows`` and give about two tiles per core.
+
+    Each vector is copied once per block, so the block count (not the catalog size) sets the shuffle:
+    it grows with the square root of the cluster, not with ``N``.
+    """
     b = max(1, math.ceil(n / block_rows))
-    while b * (b + 1) // 2 < parallelism and n / (b + 1) >= MIN_BLOCK_ROWS:
+    while b * (b + 1) // 2 < 2 * parallelism and n / (b + 1) >= MIN_BLOCK_ROWS:
         b += 1
     return b
 
 
 def _cross_blocks(nq: int, nc: int, block_rows: int, parallelism: int) -> tuple[int, int]:
+    """Query and candidate block counts: within ``block_rows``, about two tiles per core, larger side first."""
     bq, bc = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nc / block_rows))
-    while bq * bc < parallelism:
-        if nq / (bq + 1) >= MIN_BLOCK_ROWS and nq / bq >= nc / bc:
+    while bq * bc < 2 * parallelism:
+        grow_q = nq / (bq + 1) >= MIN_BLOCK_ROWS
+        grow_c = nc / (bc + 1) >= MIN_BLOCK_ROWS
+        if grow_q and (nq / bq >= nc / bc or not grow_c):
             bq += 1
-        elif nc / (bc + 1) >= MIN_BLOCK_ROWS:
+        elif grow_c:
             bc += 1
-        elif nq / (bq + 1) >= MIN_BLOCK_ROWS:
-            bq += 1
         else:
             break
     return bq, bc
 
 
-def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str, exclude_self: bool = False):
+def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str, exclude_self: bool = False,
+                 chunk_rows: int = CHUNK_ROWS, chunk_cols: int = CHUNK_COLS):
     """Build the per-tile function. It is self-contained so that it ships to Python workers by value.
 
-    mode: ``self_topk``, ``cross_topk``, ``pairs_unordered`` or ``pairs_ordered``.
+    mode: ``self_topk``, ``cross_topk``, ``pairs_unordered`` or ``pairs_ordered``. Top-k modes compute the
+    tile's products chunk by chunk and keep a compacted running top-k per row, so memory is bounded by
+    the chunk size however large the blocks are.
     """
 
     def kernel(table):
@@ -87,12 +105,10 @@ def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str, ex
             values = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
             return values.reshape(n, int(lengths[0]))
 
-        def score(ma, mb, symmetric):
-            s = ma @ mb.T
-            if symmetric:
-                s = (s + s.T) * 0.5
+        def finish(s, na, nb):
+            # Cosine from raw products, then half-up rounding; -0.0 becomes 0.0.
             if metric == "cosine":
-                s = s / np.outer(np.linalg.norm(ma, axis=1), np.linalg.norm(mb, axis=1))
+                s = s / np.outer(na, nb)
             if decimals is not None:
                 f = 10.0 ** decimals
                 s = np.copysign(np.floor(np.abs(s) * f + 0.5) / f, s) + 0.0
@@ -104,21 +120,42 @@ def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str, ex
             kk = min(kk, n)
             if m == 0 or kk == 0:
                 e = np.zeros(0, dtype=np.int64)
-                return e, e, np.zeros(0), e
+                return e, e, np.zeros(0)
             kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
-            mask = (s >= kth[:, None]) & np.isfinite(s)
-            rows, cols = np.nonzero(mask)
-            vals = s[rows, cols]
+            rows, cols = np.nonzero((s >= kth[:, None]) & np.isfinite(s))
+            return rows, cols, s[rows, cols]
+
+        def best(rows, cols, vals, kk):
+            # Keep the first kk entries of each row by (score desc, column asc), with their ranks.
             order = np.lexsort((cols, -vals, rows))
             rows, cols, vals = rows[order], cols[order], vals[order]
             if len(rows) == 0:
                 return rows, cols, vals, rows
             starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
-            counts = np.diff(np.r_[starts, len(rows)])
-            pos = np.arange(len(rows)) - np.repeat(starts, counts)
+            pos = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
             keep = pos < kk
             return rows[keep], cols[keep], vals[keep], pos[keep] + 1
 
+        class Running:
+            """Candidates of every row, compacted to the row's top kk whenever they pile up."""
+
+            def __init__(self, n_rows):
+                self.parts, self.size, self.limit = [], 0, max(4 * k * max(n_rows, 1), 1 << 16)
+
+            def add(self, rows, cols, vals):
+                self.parts.append((rows, cols, vals))
+                self.size += len(rows)
+                if self.size > self.limit:
+                    self.compact()
+
+            def compact(self):
+                if not self.parts:
+                    return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+                rows, cols, vals = (np.concatenate(x) for x in zip(*self.parts))
+                rows, cols, vals, ranks = best(rows, cols, vals, k)
+                self.parts, self.size = [(rows, cols, vals)], len(rows)
+                return rows, cols, vals, ranks
+
         def emit(ids_q, ids_c, rows, cols, vals, ranks=None):
             out = {
                 "id": ids_q.take(pa.array(rows, pa.int64())),
@@ -143,24 +180,59 @@ def _make_kernel(mode: str, k: int | None, decimals: int | None, metric: str, ex
             b = a if same else table.filter(pc.equal(blk, hi)).sort_by("id")
         ids_a = a.column("id").combine_chunks()
         ids_b = b.column("id").combine_chunks()
+        topk = mode.endswith("topk")
         if a.num_rows == 0 or b.num_rows == 0:
-            return emit(ids_a, ids_b, [], [], [], [] if mode.endswith("topk") else None).slice(0, 0)
-        s = score(matrix(a), matrix(b), same)
-
-        if mode in ("self_topk", "cross_topk"):
-            if same:
-                np.fill_diagonal(s, -np.inf)
-            elif exclude_self:
+            return emit(ids_a, ids_b, [], [], [], [] if topk else None).slice(0, 0)
+        ma, mb = matrix(a), (None if same else matrix(b))
+        mb = ma if same else mb
+        na, nb = np.linalg.norm(ma, axis=1), np.linalg.norm(mb, axis=1)
+
+        if topk:
+            run_a = Running(a.num_rows)
+            run_b = Running(b.num_rows) if (mode == "self_topk" and not same) else None
+            skip = None
+            if exclude_self and not same:
                 pos = pc.index_in(ids_a, value_set=ids_b).to_numpy(zero_copy_only=False)
-                hit = ~np.isnan(pos.astype(np.float64))
-                s[np.flatnonzero(hit), pos[hit].astype(np.int64)] = -np.inf
-            r, c, v, rk = top_rows(s, k)
-            parts = [emit(ids_a, ids_b, r, c, v, rk)]
-            if mode == "self_topk" and not same:
-                r, c, v, rk = top_rows(s.T, k)
-                parts.append(emit(ids_b, ids_a, r, c, v, rk))
+                skip = np.where(np.isnan(pos.astype(np.float64)), -1, np.nan_to_num(pos.astype(np.float64))).astype(np.int64)
+            if same:
+                # Square chunks over one block; each unordered chunk pair once, both directions from it.
+                step = chunk_rows
+                for i0 in range(0, a.num_rows, step):
+                    for j0 in range(i0, a.num_rows, step):
+                        raw = ma[i0:i0 + step] @ ma[j0:j0 + step].T
+                        if i0 == j0:
+                            raw = (raw + raw.T) * 0.5
+                        s = finish(raw, na[i0:i0 + step], na[j0:j0 + step])
+                        if i0 == j0:
+                            np.fill_diagonal(s, -np.inf)
+                        r, c, v = top_rows(s, k)
+                        run_a.add(r + i0, c + j0, v)
+                        if j0 != i0:
+                            r, c, v = top_rows(s.T, k)
+                            run_a.add(r + j0, c + i0, v)
+            else:
+                for i0 in range(0, a.num_rows, chunk_rows):
+                    for j0 in range(0, b.num_rows, chunk_cols):
+                        s = finish(ma[i0:i0 + chunk_rows] @ mb[j0:j0 + chunk_cols].T,
+                                   na[i0:i0 + chunk_rows], nb[j0:j0 + chunk_cols])
+                        if skip is not None:
+                            local = skip[i0:i0 + chunk_rows] - j0
+                            hit = np.flatnonzero((skip[i0:i0 + chunk_rows] >= 0) & (local >= 0) & (local < s.shape[1]))
+                            s[hit, local[hit]] = -np.inf
+                        r, c, v = top_rows(s, k)
+                        run_a.add(r + i0, c + j0, v)
+                        if run_b is not None:
+                            r, c, v = top_rows(s.T, k)
+                            run_b.add(r + j0, c + i0, v)
+            parts = [emit(ids_a, ids_b, *run_a.compact())]
+            if run_b is not None:
+                parts.append(emit(ids_b, ids_a, *run_b.compact()))
             return pa.concat_tables(parts)
 
+        raw = ma @ mb.T
+        if same:
+            raw = (raw + raw.T) * 0.5
+        s = finish(raw, na, nb)
         if mode == "pairs_unordered":
             if same:
                 r, c = np.triu_indices(a.num_rows, 1)
@@ -205,7 +277,7 @@ def _self_tiles(v: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _run_self(v: DataFrame, mode: str, k: int | None, decimals: int | None, metric: str,
-              block_rows: int, n_blocks: int | None) -> tuple[DataFrame, int]:
+              block_rows: int, n_blocks: int | None, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> tuple[DataFrame, int]:
     spark = v.sparkSession
     if n_blocks is None:
         # Sizing the tiles needs the row count; keep the vectors so the count and the tiles share one pass.
@@ -215,7 +287,8 @@ def _run_self(v: DataFrame, mode: str, k: int | None, decimals: int | None, metr
     schema = f"id {id_type}, neighbor_id {id_type}, score double"
     if mode.endswith("topk"):
         schema += ", rank int"
-    out = _self_tiles(v, n_blocks).groupBy("_tile").applyInArrow(_make_kernel(mode, k, decimals, metric), schema)
+    kernel = _make_kernel(mode, k, decimals, metric, chunk_rows=chunks[0], chunk_cols=chunks[1])
+    out = _self_tiles(v, n_blocks).groupBy("_tile").applyInArrow(kernel, schema)
     return out, n_blocks
 
 
@@ -226,7 +299,7 @@ def _merge_top_k(candidates: DataFrame, k: int, query: str = "id", candidate: st
 
 def top_k_similar(vectors: DataFrame, k: int = 20, decimals: int | None = 4, id_col: str = "id",
                   vector_col: str = "vector", block_rows: int = DEFAULT_BLOCK_ROWS,
-                  n_blocks: int | None = None) -> DataFrame:
+                  n_blocks: int | None = None, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
     """Each item's ``k`` most similar other items by cosine: ``(id, neighbor_id, score, rank)``.
 
     Scores are rounded half up to ``decimals`` places *before* ranking (``None`` ranks on the raw
@@ -234,13 +307,13 @@ def top_k_similar(vectors: DataFrame, k: int = 20, decimals: int | None = 4, id_
     and negative scores are kept, so every item gets ``min(k, N - 1)`` rows.
     """
     v = prepare_vectors(vectors, id_col, vector_col, drop_zero=True)
-    cand, blocks = _run_self(v, "self_topk", k, decimals, "cosine", block_rows, n_blocks)
+    cand, blocks = _run_self(v, "self_topk", k, decimals, "cosine", block_rows, n_blocks, chunks)
     ranked = cand if blocks == 1 else _merge_top_k(cand, k)
     return ranked.select("id", "neighbor_id", "score", F.col("rank").cast("int").alias("rank"))
 
 
 def similarity_pairs(vectors: DataFrame, decimals: int | None = 4, id_col: str = "id",
-                     vector_col: str = "vector", block_rows: int = 1024,
+                     vector_col: str = "vector", block_rows: int = PAIRS_BLOCK_ROWS,
                      n_blocks: int | None = None) -> DataFrame:
     """Every unordered pair of distinct items once, ``(id_a, id_b, score)`` with ``id_a < id_b``."""
     v = prepare_vectors(vectors, id_col, vector_col, drop_zero=True)
@@ -249,7 +322,7 @@ def similarity_pairs(vectors: DataFrame, decimals: int | None = 4, id_col: str =
 
 
 def symmetric_pair_scores(vectors: DataFrame, decimals: int | None = 4, id_col: str = "id",
-                          vector_col: str = "vector", block_rows: int = 1024,
+                          vector_col: str = "vector", block_rows: int = PAIRS_BLOCK_ROWS,
                           n_blocks: int | None = None) -> DataFrame:
     """Every ordered pair of distinct items, both directions with the same score: ``(id, neighbor_id, score)``."""
     v = prepare_vectors(vectors, id_col, vector_col, drop_zero=True)
@@ -259,7 +332,8 @@ def symmetric_pair_scores(vectors: DataFrame, decimals: int | None = 4, id_col:
 
 def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric: str = "dot",
                 decimals: int | None = None, id_col: str = "id", vector_col: str = "features",
-                block_rows: int = DEFAULT_BLOCK_ROWS, exclude_self: bool = False) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, exclude_self: bool = False,
+                chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
     """For every query row, the ``k`` best candidate rows by ``metric``: ``(id, neighbor_id, score, rank)``.
 
     Used to rank items for users (and users for items) with a factor model: the score is the dot
@@ -277,20 +351,20 @@ def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric:
     ct = (c.withColumn("_side", F.lit(1)).withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(bc)))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
     tiles = qt.unionByName(ct).withColumn("_tile", F.col("_qb") * bc + F.col("_cb"))
-    cand = score_tiles(tiles, bq * bc, k, metric, decimals, exclude_self)
+    cand = score_tiles(tiles, bq * bc, k, metric, decimals, exclude_self, chunks)
     ranked = cand if bc == 1 else _merge_top_k(cand, k)
     return ranked.select("id", "neighbor_id", "score", F.col("rank").cast("int").alias("rank"))
 
 
 def score_tiles(tiles: DataFrame, n_tiles: int, k: int, metric: str = "dot", decimals: int | None = None,
-                exclude_self: bool = False) -> DataFrame:
+                exclude_self: bool = False, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
     """Per-tile top-k for ``(_tile, _side, id, vector)`` rows: side 0 queries, side 1 candidates.
 
     Returns ``(id, neighbor_id, score, rank)`` candidates, ``k`` per query and tile.
     """
     id_type = _id_type(tiles)
     schema = f"id {id_type}, neighbor_id {id_type}, score double, rank int"
-    kernel = _make_kernel("cross_topk", k, decimals, metric, exclude_self)
+    kernel = _make_kernel("cross_topk", k, decimals, metric, exclude_self, chunk_rows=chunks[0], chunk_cols=chunks[1])
     grouped = tiles.select("_tile", "_side", "id", "vector").repartition(max(1, n_tiles), "_tile")
     return grouped.groupBy("_tile").applyInArrow(kernel, schema)
 

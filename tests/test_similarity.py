@@ -60,15 +60,16 @@ def brute_force(ids, mat, k, decimals=4):
     return out
 
 
-@pytest.mark.parametrize("blocks", [1, 2, 4])
-def test_tiles_equal_brute_force_with_ties(spark, blocks):
+@pytest.mark.parametrize("blocks,chunks", [(1, (2048, 8192)), (2, (2048, 8192)), (4, (2048, 8192)),
+                                           (1, (7, 5)), (3, (4, 9))])
+def test_tiles_equal_brute_force_with_ties(spark, blocks, chunks):
     rng = np.random.default_rng(7)
     base = rng.integers(-2, 3, size=(12, 4)).astype(float)
     mat = np.vstack([base[rng.integers(0, 12, size=60)], np.zeros((2, 4))])  # many identical vectors
     ids = [f"i{n:03d}" for n in range(len(mat))]
     df = vectors_df(spark, [(i, m.tolist()) for i, m in zip(ids, mat)])
     got = {}
-    for r in sim.top_k_similar(df, k=5, n_blocks=blocks).orderBy("id", "rank").collect():
+    for r in sim.top_k_similar(df, k=5, n_blocks=blocks, chunks=chunks).orderBy("id", "rank").collect():
         got.setdefault(r.id, []).append((r.neighbor_id, r.score))
     assert got == brute_force(ids, mat, 5)
 
@@ -105,6 +106,19 @@ def test_all_pairs(spark):
     assert all(lookup[(r.id_a, r.id_b)] == lookup[(r.id_b, r.id_a)] == r.score for r in pairs)
 
 
+def test_cross_top_k_chunks_and_self_exclusion(spark):
+    rng = np.random.default_rng(11)
+    mat = rng.integers(-2, 3, size=(30, 3)).astype(float)
+    ids = [f"x{i:02d}" for i in range(30)]
+    df = vectors_df(spark, [(i, m.tolist()) for i, m in zip(ids, mat)])
+    got = {}
+    ranked = sim.top_k_cross(df, df, k=4, metric="cosine", decimals=4, vector_col="vector", exclude_self=True,
+                             chunks=(4, 6))
+    for r in ranked.orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append((r.neighbor_id, r.score))
+    assert got == brute_force(ids, mat, 4)
+
+
 def test_cross_top_k_by_dot(spark):
     users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 2.0])], "id bigint, features array<float>")
     items = spark.createDataFrame([(10, [3.0, 1.0]), (20, [1.0, 2.0]), (30, [2.0, 0.0])], "id bigint, features array<float>")
