@@ -53,8 +53,11 @@ class BatchLog:
         if self.is_committed(spark, batch_id):
             return False
         attempt = "a" + uuid.uuid4().hex
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("batch_id", "attempt", *self.partition_by).parquet(f"{self.root}/data"))
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+        if self.partition_by:
+            # Group rows by output partition so each writes few files; adaptive execution splits a hot one.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.mode("append").partitionBy("batch_id", "attempt", *self.partition_by).parquet(f"{self.root}/data")
         record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
             "committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{attempt}")

@@ -8,6 +8,7 @@ into several micro-batches; the final result does not depend on how it is cut.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,20 +68,24 @@ def stream_trending(spark: SparkSession, source: DataFrame, root: str, n: int =
     trending = BatchLog(f"{root}/trending")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        recs = sc.with_save_date(batch, row_schema)
+        # The batch is used several times; keep it so the stateful step runs once per micro-batch.
+        recs = sc.with_save_date(batch, row_schema).persist(StorageLevel.MEMORY_AND_DISK)
         records.append(recs, batch_id)
         if trending.is_committed(spark, batch_id):
+            recs.unpersist()
             return
         days = recs.select("save_date").filter(F.col("save_date").isNotNull()).distinct()
         day_list = [r["save_date"] for r in days.collect()]
         if not day_list:
             trending.append(spark.createDataFrame([], "save_date date, rank int, item_id string, title string, watch bigint"), batch_id)
+            recs.unpersist()
             return
         log = records.read(spark).filter(F.col("save_date").isin(day_list))
         top = sc.top_by_day(sc.day_members(log, row_schema), n)
         marks = days.select("save_date", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("item_id"),
                             F.lit(None).cast("string").alias("title"), F.lit(None).cast("bigint").alias("watch"))
         trending.append(top.unionByName(marks), batch_id)
+        recs.unpersist()
 
     run_to_end(sc.item_changes(source), sink, f"{root}/checkpoint")
     out = trending.read(spark, "save_date date, rank int, item_id string, title string, watch bigint")
