@@ -1,9 +1,9 @@
 """Tag embeddings: train a Word2Vec tag model and embed items as the mean of their tag vectors.
 
-Mean pooling is a join and an aggregation, not a Python loop: tags are exploded, looked up in the tag
-vector table (broadcast when its size is bounded), and summed per item with MLlib's ``Summarizer``,
-a JVM aggregate that combines map-side. The sum is divided by the full tag count, so repeated tags
-count twice and tags without a vector dilute the mean, exactly as Word2Vec's own transform does.
+Mean pooling divides the sum of an item's tag vectors by its full tag count, so repeated tags count
+twice and tags without a vector dilute the mean, exactly as Word2Vec's own transform does. With a
+vocabulary of checked size it is one narrow Arrow stage per partition; otherwise a join and a
+map-side-combined aggregation.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.vectors import as_double_array
-from affinity.operators.joins import broadcast_if_bounded, vector_row_bytes
+from affinity.operators.joins import BROADCAST_BUDGET_BYTES, vector_row_bytes
 
 
 def fit_tag_model(docs: DataFrame, tags_col: str = "tags", order_col: str = "id", vector_size: int = 300,
@@ -53,18 +53,64 @@ def vector_dims(vectors: DataFrame, vector_col: str = "vector") -> int:
     return int(row["lo"])
 
 
+def _make_pooler(vocabulary):
+    """Mean pooling of each row's tag list against a broadcast ``(words, matrix)`` vocabulary."""
+
+    def pool(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        words, matrix = vocabulary.value
+        unknown = matrix.shape[0] - 1
+        for batch in batches:
+            m = batch.num_rows
+            if m == 0:
+                continue
+            tags = batch.column("tags")
+            lengths = pc.list_value_length(tags).to_numpy(zero_copy_only=False).astype(np.int64)
+            flat = pc.list_flatten(tags)
+            idx = pc.index_in(flat, value_set=words).fill_null(unknown).to_numpy(zero_copy_only=False)
+            gathered = matrix[idx]
+            starts = np.r_[0, np.cumsum(lengths)[:-1]]
+            sums = np.add.reduceat(gathered, starts, axis=0) if len(idx) else np.zeros((m, matrix.shape[1]))
+            means = sums / lengths[:, None]
+            d = matrix.shape[1]
+            offsets = pa.array(np.arange(0, m * d + 1, d, dtype=np.int32), pa.int32())
+            vectors = pa.ListArray.from_arrays(offsets, pa.array(means.reshape(-1), pa.float64()))
+            yield pa.record_batch([batch.column("id"), vectors], names=["id", "vector"])
+
+    return pool
+
+
 def embed_items(items: DataFrame, tag_vectors: DataFrame, id_col: str = "id", tags_col: str = "tags",
                 word_col: str = "word", vector_col: str = "vector") -> DataFrame:
     """``(id, vector)``: each item's tag vectors (exact string match) summed and divided by its tag count.
 
     Items with only unknown tags get a zero vector of the model's dimension. Items with an empty or
     null tag list are not embedded (the clean catalog has none).
+
+    A vocabulary that fits the broadcast budget is shipped to every task once and the pooling is one
+    narrow Arrow stage over the items (no explode, join or shuffle). A larger vocabulary is joined
+    instead: tags are exploded, matched by a shuffle join (adaptive execution splits a hot tag) and
+    summed per item with a map-side-combined aggregate.
     """
     words = tag_vectors.select(F.col(word_col).alias("_tag"), as_double_array(vector_col).alias("_vec"))
     dims = vector_dims(words, "_vec")
-    words = broadcast_if_bounded(words, vector_row_bytes(dims))
-    exploded = items.select(
-        F.col(id_col).alias("id"), F.size(tags_col).alias("_n"), F.explode(tags_col).alias("_tag"))
+    rows = items.select(F.col(id_col).alias("id"), F.col(tags_col).alias("tags")).filter(F.size("tags") > 0)
+    budget_rows = max(1, BROADCAST_BUDGET_BYTES // vector_row_bytes(dims))
+    if words.limit(budget_rows + 1).count() <= budget_rows:
+        import numpy as np
+        import pyarrow as pa
+
+        pairs = words.collect()
+        matrix = np.zeros((len(pairs) + 1, dims))
+        for i, r in enumerate(pairs):
+            matrix[i] = r["_vec"]
+        vocabulary = rows.sparkSession.sparkContext.broadcast((pa.array([r["_tag"] for r in pairs], pa.string()), matrix))
+        id_type = rows.schema["id"].dataType.simpleString()
+        return rows.mapInArrow(_make_pooler(vocabulary), f"id {id_type}, vector array<double>")
+    exploded = rows.select("id", F.size("tags").alias("_n"), F.explode("tags").alias("_tag"))
     zeros = F.array_repeat(F.lit(0.0).cast("double"), dims)
     joined = exploded.join(words, "_tag", "left").withColumn("_vec", F.coalesce("_vec", zeros))
     sums = joined.groupBy("id", "_n").agg(Summarizer.sum(array_to_vector("_vec")).alias("_sum"))
