@@ -18,15 +18,25 @@ from affinity.functions.vectors import as_double_array
 from affinity.operators.joins import BROADCAST_BUDGET_BYTES, vector_row_bytes
 
 
+SENTENCES_PER_PARTITION = 50_000
+
+
 def fit_tag_model(docs: DataFrame, tags_col: str = "tags", order_col: str = "id", vector_size: int = 300,
                   max_iter: int = 5, min_count: int = 1, window_size: int = 5, step_size: float = 0.025,
-                  seed: int = 42, num_partitions: int = 1):
+                  seed: int = 42, num_partitions: int | None = None):
     """Train Word2Vec with each tag list as one sentence, in ``order_col`` order, with a fixed seed.
 
     Word2Vec's result depends on sentence order, so the input is sorted first. ``num_partitions`` is
-    MLlib's training parallelism; raising it speeds training on a large catalog but changes the vectors.
+    MLlib's training parallelism. By default it is one partition per 50,000 tag lists, capped at the
+    cluster's cores: a small catalog trains in one partition, and a large one is not funnelled through
+    a single task. The partition count changes the learned vectors, so pass it explicitly to reproduce
+    a model across cluster sizes.
     """
     sentences = docs.select(order_col, tags_col).orderBy(order_col)
+    if num_partitions is None:
+        n = sentences.count()
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        num_partitions = max(1, min(cores, -(-n // SENTENCES_PER_PARTITION)))
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, maxIter=max_iter, windowSize=window_size,
                    stepSize=step_size, seed=seed, numPartitions=num_partitions,
                    inputCol=tags_col, outputCol="_features")
