@@ -301,6 +301,25 @@ SELECT item_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(r
 FROM ratings WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) GROUP BY item_id"""
 
 
+# The digest of a publish that took under a minute, with the default texts and page link.
+DAILY_DIGEST_JOB = f"""
+WITH {LISTS},
+growth AS (SELECT count(*) AS n_added FROM lists WHERE id NOT IN (SELECT id FROM index_docs)),
+day AS (SELECT * FROM (
+          SELECT row_number() OVER (ORDER BY watch DESC NULLS LAST, item_id) AS rank, item_id, title
+          FROM clean WHERE save_date = (SELECT max(save_date) FROM clean)) t WHERE rank <= 3)
+SELECT 'status' AS message,
+       to_json({{'messages': [{{'type': 'text', 'text': '今天的更新已經完成'}},
+                              {{'type': 'text', 'text': '新增影片數量 : ' || CAST(n_added AS VARCHAR)}},
+                              {{'type': 'text', 'text': '更新時間為 0 分鐘'}}]}}) AS payload
+FROM growth
+UNION ALL
+SELECT 'trending' AS message,
+       to_json({{'messages': list_concat([{{'type': 'text', 'text': '本日熱門影片 : '}}],
+                 coalesce((SELECT list({{'type': 'text', 'text': coalesce(title, 'null') || ' https://example.com/page?id=' || item_id}}
+                                       ORDER BY rank) FROM day), []))}}) AS payload"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -352,6 +371,7 @@ def reference_sql() -> dict[str, str]:
         "rating_error_stream": RATING_ERROR_STREAM,
         "serve_requests_stream": SERVE_REQUESTS_STREAM,
         "top_k_similar_stream": TOP_K_SIMILAR,
+        "daily_digest_job": DAILY_DIGEST_JOB,
         "watch_growth": WATCH_GROWTH,
         "crawl_lateness": CRAWL_LATENESS,
         "item_rating_summary": ITEM_RATING_SUMMARY,
