@@ -1,12 +1,15 @@
 """Exactly-once micro-batch outputs for ``foreachBatch`` sinks.
 
 Spark replays a micro-batch after a failure with the same batch id and the same input. A
-:class:`BatchLog` makes that replay harmless. It is one Parquet table partitioned by ``batch_id`` and
-``attempt``: each write appends a new attempt, then a commit record ``(batch_id, attempt)`` is written,
-and a batch id that already has a commit is skipped. Readers keep only the first committed attempt of
-every batch, a filter on a partition column, so unfinished or replayed attempts are pruned before any
-file is read. Nothing is overwritten or deleted: a stop at any point leaves every committed batch
-readable.
+:class:`BatchLog` makes that replay harmless. Each write appends a new *attempt* (a partition of the
+log's Parquet table), then a commit record ``(batch_id, attempt)`` is written; a batch id that already
+has a commit is skipped. Readers keep only the first committed attempt of every batch, a filter on a
+partition column, so unfinished or replayed attempts are pruned before any file is read.
+
+A long-running stream would accumulate one attempt per micro-batch, so :meth:`BatchLog.compact`
+folds every committed batch into one compacted table and starts a new *epoch*: later attempts and
+commits go to the new epoch's folders, and readers list only the latest compaction and the current
+epoch. Nothing is overwritten or deleted: a stop at any point leaves every committed batch readable.
 """
 
 from __future__ import annotations
@@ -17,6 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "batch_id bigint, attempt string, committed_at timestamp"
+COMPACTION_SCHEMA = "upto bigint, path string, epoch bigint, committed_at timestamp"
+
+
+def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
 
 
 class BatchLog:
@@ -26,25 +39,32 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.partition_by = tuple(partition_by)
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/commits"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
+    def latest_compaction(self, spark: SparkSession) -> tuple[int, str | None, int]:
+        """``(upto, path, epoch)``: batches up to ``upto`` live in ``path``; later ones in ``epoch``."""
+        records = _read_json(spark, f"{self.root}/compactions", COMPACTION_SCHEMA)
+        row = None if records is None else records.orderBy(F.col("epoch").desc()).first()
+        if row is None:
+            return -1, None, 0
+        return int(row["upto"]), row["path"], int(row["epoch"])
+
+    def _epoch_commits(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+        return _read_json(spark, f"{self.root}/commits/epoch={epoch}", COMMIT_SCHEMA)
 
     def committed(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """``(batch_id, attempt)`` of every committed batch (its first commit), in batch order."""
-        commits = self._commits(spark)
+        """``(batch_id, attempt)`` of every committed batch of the current epoch, in batch order."""
+        upto, _, epoch = self.latest_compaction(spark)
+        commits = self._epoch_commits(spark, epoch)
         if commits is None:
             return []
-        first = commits.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
+        first = commits.filter(F.col("batch_id") > upto).groupBy("batch_id").agg(
+            F.min_by("attempt", "committed_at").alias("attempt"))
         return sorted((int(r["batch_id"]), r["attempt"]) for r in first.collect())
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        commits = self._commits(spark)
+        upto, _, epoch = self.latest_compaction(spark)
+        if batch_id <= upto:
+            return True
+        commits = self._epoch_commits(spark, epoch)
         return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def append(self, df: DataFrame, batch_id: int) -> bool:
@@ -52,30 +72,66 @@ class BatchLog:
         spark = df.sparkSession
         if self.is_committed(spark, batch_id):
             return False
+        _, _, epoch = self.latest_compaction(spark)
         attempt = "a" + uuid.uuid4().hex
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
         if self.partition_by:
             # Group rows by output partition so each writes few files; adaptive execution splits a hot one.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.mode("append").partitionBy("batch_id", "attempt", *self.partition_by).parquet(f"{self.root}/data")
+        (rows.write.mode("append").partitionBy("batch_id", "attempt", *self.partition_by)
+         .parquet(f"{self.root}/data/epoch={epoch}"))
         record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
             "committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{attempt}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/epoch={epoch}/{attempt}")
         return True
 
+    def _epoch_rows(self, spark: SparkSession, epoch: int, attempts: list[str]) -> DataFrame:
+        rows = spark.read.parquet(f"{self.root}/data/epoch={epoch}").filter(F.col("attempt").isin(attempts))
+        return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
     def read(self, spark: SparkSession, schema: str | None = None, batch_ids: list[int] | None = None) -> DataFrame | None:
         """Committed rows with their ``batch_id`` (optionally only some batches).
 
         Returns None when nothing is committed, or an empty frame of ``schema`` if one is given.
         """
+        upto, path, epoch = self.latest_compaction(spark)
         committed = self.committed(spark)
         if batch_ids is not None:
             wanted = set(batch_ids)
             committed = [c for c in committed if c[0] in wanted]
-        if not committed:
+        parts = []
+        if path is not None and (batch_ids is None or any(b <= upto for b in batch_ids)):
+            old = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+            parts.append(old if batch_ids is None else old.filter(F.col("batch_id").isin(batch_ids)))
+        if committed:
+            parts.append(self._epoch_rows(spark, epoch, [a for _, a in committed]))
+        if not parts:
             if schema is None:
                 return None
             return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        attempts = [a for _, a in committed]
-        rows = spark.read.parquet(f"{self.root}/data").filter(F.col("attempt").isin(attempts))
-        return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, spark: SparkSession) -> bool:
+        """Fold every committed batch into one compacted table and start a new epoch; True if done."""
+        committed = self.committed(spark)
+        if not committed:
+            return False
+        upto, _, epoch = self.latest_compaction(spark)
+        rows = self.read(spark)
+        path = f"{self.root}/compacted/{uuid.uuid4().hex}"
+        writer = rows.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
+        last = max(upto, committed[-1][0])
+        record = spark.createDataFrame([(last, path, epoch + 1)], "upto bigint, path string, epoch bigint").withColumn(
+            "committed_at", F.current_timestamp())
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/compactions/{uuid.uuid4().hex}")
+        return True
+
+    def compact_if_longer_than(self, spark: SparkSession, batches: int = 64) -> bool:
+        """Compact once more than ``batches`` committed batches have piled up since the last compaction."""
+        return len(self.committed(spark)) > batches and self.compact(spark)

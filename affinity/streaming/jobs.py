@@ -22,6 +22,15 @@ from affinity.streaming import catalog as sc
 from affinity.streaming.batches import BatchLog
 
 
+COMPACT_AFTER_BATCHES = 64
+
+
+def compact_logs(spark: SparkSession, *logs: BatchLog) -> None:
+    """Fold the batch logs of a job once enough micro-batches have piled up since the last fold."""
+    for log in logs:
+        log.compact_if_longer_than(spark, COMPACT_AFTER_BATCHES)
+
+
 def run_to_end(stream: DataFrame, sink, checkpoint: str, name: str | None = None) -> None:
     """Run ``stream`` with a ``foreachBatch`` sink until all available input is processed."""
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -51,6 +60,7 @@ def stream_latest_catalog(spark: SparkSession, source: DataFrame, root: str) ->
     """Keep the clean catalog current: one row per item, its latest tagged crawl."""
     row_schema = source.schema
     run_to_end(sc.item_changes(source), _write_records(root, row_schema), f"{root}/checkpoint")
+    compact_logs(spark, _records_log(root))
     records = _records_log(root).read(spark)
     if records is None:
         return spark.createDataFrame([], row_schema)
@@ -88,6 +98,7 @@ def stream_trending(spark: SparkSession, source: DataFrame, root: str, n: int =
         recs.unpersist()
 
     run_to_end(sc.item_changes(source), sink, f"{root}/checkpoint")
+    compact_logs(spark, records, trending)
     out = trending.read(spark, "save_date date, rank int, item_id string, title string, watch bigint")
     last = out.groupBy("save_date").agg(F.max("batch_id").alias("_last"))
     final = out.join(last, "save_date").filter((F.col("batch_id") == F.col("_last")) & F.col("rank").isNotNull())
@@ -103,6 +114,7 @@ def stream_tag_vocabulary(spark: SparkSession, source: DataFrame, root: str) ->
         deltas.append(sc.tag_deltas(batch, row_schema), batch_id)
 
     run_to_end(sc.item_changes(source), sink, f"{root}/checkpoint")
+    compact_logs(spark, deltas)
     log = deltas.read(spark, "tag string, d_occurrences bigint, d_items bigint")
     totals = log.groupBy("tag").agg(F.sum("d_occurrences").cast("bigint").alias("n_occurrences"),
                                     F.sum("d_items").cast("bigint").alias("n_items"))
@@ -124,6 +136,7 @@ def stream_index_upsert(spark: SparkSession, source: DataFrame, base_index: Data
         docs_log.append(cat.to_documents(rows), batch_id)
 
     run_to_end(sc.item_changes(source), sink, f"{root}/checkpoint")
+    compact_logs(spark, docs_log)
     docs = docs_log.read(spark)
     if docs is None:
         merged = base_index
@@ -147,6 +160,7 @@ def stream_rating_docs(spark: SparkSession, source: DataFrame, root: str) -> Dat
         batch.unpersist()
 
     run_to_end(source, sink, f"{root}/checkpoint")
+    compact_logs(spark, valid_log, bad_log)
     out = valid_log.read(spark, "doc_id string, user_id bigint, item_id bigint, rating float")
     return out.select("doc_id", "user_id", "item_id", "rating")
 
@@ -174,6 +188,7 @@ def stream_rating_error(spark: SparkSession, source: DataFrame, user_factors: Da
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
+    compact_logs(spark, log)
     days = log.read(spark, "day date, n bigint, sse double")
     latest = days.groupBy("day").agg(F.max_by(F.struct("n", "sse"), "batch_id").alias("_d"))
     return latest.select("day", F.col("_d.n").cast("bigint").alias("n"),
@@ -205,5 +220,6 @@ def stream_serve_requests(spark: SparkSession, source: DataFrame, ratings: DataF
         requests.unpersist()
 
     run_to_end(source, sink, f"{root}/checkpoint")
+    compact_logs(spark, answers)
     out = answers.read(spark, "request_id bigint, user_id bigint, titles string")
     return out.select("request_id", "user_id", "titles")

@@ -1,0 +1,30 @@
+import datetime as dt
+
+from affinity.streaming.batches import BatchLog
+
+
+def rows(spark, batch, n):
+    return spark.createDataFrame([(f"b{batch}-{i}", dt.date(2026, 12, 1 + i % 2)) for i in range(n)], "k string, d date")
+
+
+def keys(df):
+    return sorted(r.k for r in df.collect())
+
+
+def test_replays_are_skipped_and_compaction_keeps_every_row_once(spark, scratch):
+    log = BatchLog(f"{scratch}/log", partition_by=("d",))
+    assert log.read(spark) is None
+    assert log.append(rows(spark, 0, 3), 0) and log.append(rows(spark, 1, 2), 1)
+    assert not log.append(rows(spark, 1, 5), 1)  # a replayed batch writes nothing
+    assert log.compact(spark)
+    assert log.is_committed(spark, 0) and log.is_committed(spark, 1) and not log.is_committed(spark, 2)
+    assert not log.append(rows(spark, 0, 9), 0)
+    assert log.append(rows(spark, 2, 2), 2)
+    expected = ["b0-0", "b0-1", "b0-2", "b1-0", "b1-1", "b2-0", "b2-1"]
+    assert keys(log.read(spark)) == expected
+    assert keys(log.read(spark, batch_ids=[1, 2])) == ["b1-0", "b1-1", "b2-0", "b2-1"]
+    assert keys(log.read(spark).filter("d = DATE'2026-12-01'")) == ["b0-0", "b0-2", "b1-0", "b2-0"]
+    assert log.compact(spark)
+    assert keys(log.read(spark)) == expected
+    assert log.latest_compaction(spark)[0] == 2
+    assert not log.compact_if_longer_than(spark, 5)
