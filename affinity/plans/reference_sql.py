@@ -320,6 +320,11 @@ SELECT 'trending' AS message,
                                        ORDER BY rank) FROM day), []))}}) AS payload"""
 
 
+NEIGHBOR_IN_DEGREE = (f"WITH {VECTORS}" + _cosine_pairs("vectors") + _top(20) + """
+SELECT nz.id AS item_id, CAST(count(top.id) AS BIGINT) AS n_lists
+FROM nz LEFT JOIN top ON top.neighbor_id = nz.id GROUP BY nz.id""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -372,6 +377,7 @@ def reference_sql() -> dict[str, str]:
         "serve_requests_stream": SERVE_REQUESTS_STREAM,
         "top_k_similar_stream": TOP_K_SIMILAR,
         "daily_digest_job": DAILY_DIGEST_JOB,
+        "neighbor_in_degree": NEIGHBOR_IN_DEGREE,
         "watch_growth": WATCH_GROWTH,
         "crawl_lateness": CRAWL_LATENESS,
         "item_rating_summary": ITEM_RATING_SUMMARY,

@@ -59,7 +59,7 @@ CASES = {
     "ranked_titles": ratings.ranked_titles, "title_lists_all_users": ratings.title_lists_all_users,
     "als_serve_job": ratings.als_serve_job,
     "watch_growth": catalog.watch_growth, "crawl_lateness": catalog.crawl_lateness,
-    "item_rating_summary": ratings.item_rating_summary,
+    "item_rating_summary": ratings.item_rating_summary, "neighbor_in_degree": similarity.neighbor_in_degree,
 }
 
 
