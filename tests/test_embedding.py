@@ -32,3 +32,18 @@ def test_pooling_matches_word2vec_transform(spark):
     theirs = {r.id: r.vector for r in embed_with_model(model, docs).collect()}
     for k, v in theirs.items():
         assert ours[k] == pytest.approx(v, rel=1e-5, abs=1e-6)
+
+
+def test_join_path_equals_broadcast_path(spark, monkeypatch):
+    import affinity.operators.embedding as emb
+
+    words = spark.createDataFrame([("x", [1.0, 0.0]), ("y", [0.0, 1.0]), ("z", [2.0, -1.0])], "word string, vector array<float>")
+    items = spark.createDataFrame([("i1", ["x", "y"]), ("i2", ["x", "x", "y"]), ("i3", ["x", "unknown"]), ("i4", ["nope"]),
+                                   ("i5", ["z", None, "y"]), ("i6", [])], "id string, tags array<string>")
+    broadcast = {r.id: r.vector for r in embed_items(items, words).collect()}
+    monkeypatch.setattr(emb, "BROADCAST_BUDGET_BYTES", 1)
+    joined = {r.id: r.vector for r in emb.embed_items(items, words).collect()}
+    assert set(broadcast) == set(joined) == {"i1", "i2", "i3", "i4", "i5"}
+    for key, vec in broadcast.items():
+        assert joined[key] == pytest.approx(vec)
+    assert joined["i5"] == pytest.approx([2 / 3, 0.0])
