@@ -49,10 +49,13 @@ class WordTokenizer(dict):
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if plain := _LETTERS.fullmatch(word):
+        plain = _LETTERS.fullmatch(word)
+        if plain and plain[1].lower() != word:
+            ids = self[plain[1].lower()] + self.marks[plain[2]]
+        elif plain:
             # A run of letters is one piece; the model alone is much faster than the whole pipeline.
-            data = plain[1].lower().encode().decode("latin-1").translate(self.symbols)
-            ids = np.array([t.id for t in self.whole.model.tokenize(data)], "<u4").tobytes() + self.marks[plain[2]]
+            data = word.encode().decode("latin-1").translate(self.symbols)
+            ids = np.array([t.id for t in self.whole.model.tokenize(data)], "<u4").tobytes()
         else:
             ids = self._ids(word)
         if len(word) <= 64:
