@@ -53,8 +53,3 @@ def round_score(score: Column | str, decimals: int | None = 4) -> Column:
         return s
     # Adding 0.0 turns a negative zero into a positive one.
     return F.round(s, decimals) + F.lit(0.0)
-
-
-def scale(v: Column | str, factor: Column) -> Column:
-    """Multiply every element of a numeric array by a scalar column."""
-    return F.transform(as_double_array(v), lambda x: x * factor)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CRAWL_METADATA = ("spider_name", "created_time", "save_date")
 LATEST_ORDER = ("save_date", "created_time")
@@ -33,10 +34,17 @@ def filter_tagged(df: DataFrame, tags_col: str = "tags") -> DataFrame:
     return strip_null_tags(df, tags_col).filter(has_tags(tags_col))
 
 
+def _hashable(df: DataFrame, name: str) -> Column:
+    """The column, or its sorted entries if it is a map, which Spark doesn't hash."""
+    column = F.col(name)
+    return F.array_sort(F.map_entries(column)) if isinstance(df.schema[name].dataType, T.MapType) else column
+
+
 def latest_per_key(df: DataFrame, key: str = "item_id", order_by: tuple[str, ...] = LATEST_ORDER) -> DataFrame:
     """One row per ``key``: the greatest by ``order_by`` (nulls lowest), ties broken by a row hash.
 
-    Every column is kept unchanged and in place. Rows with a null key are treated as one group, so callers
+    Every column is kept unchanged and in place; select the ones that are needed first, as the others would be read,
+    hashed and shuffled too. Rows with a null key are treated as one group, so callers
     drop them first when they are not wanted.
     """
     cols = df.columns
@@ -44,7 +52,7 @@ def latest_per_key(df: DataFrame, key: str = "item_id", order_by: tuple[str, ...
     for i, name in enumerate(c for c in order_by if c in cols):
         parts.append(F.col(name).isNotNull().alias(f"_has{i}"))
         parts.append(F.col(name).alias(f"_val{i}"))
-    parts.append(F.xxhash64(*[F.col(c) for c in cols]).alias("_tie"))
+    parts.append(F.xxhash64(*[_hashable(df, c) for c in cols]).alias("_tie"))
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*parts))
     return df.groupBy(key).agg(best.alias("_row")).select("_row.*")
 
@@ -117,7 +125,12 @@ def unknown_tags(vocabulary: DataFrame, tag_vectors: DataFrame, word_col: str =
     return vocabulary.join(words, "tag", "left_anti").select("tag", "n_items")
 
 
-def stale_documents(index_docs: DataFrame, clean: DataFrame, key: str = "item_id", id_col: str = "id") -> DataFrame:
-    """Published documents whose id is no longer an item of the clean catalog."""
-    live = clean.select(F.col(key).alias(id_col))
+def live_items(df: DataFrame, key: str = "item_id", tags_col: str = "tags") -> DataFrame:
+    """The ids of the clean catalog: every id that was crawled with tags at least once."""
+    return filter_tagged(df.select(key, tags_col).filter(F.col(key).isNotNull()), tags_col).select(key).distinct()
+
+
+def stale_documents(index_docs: DataFrame, live: DataFrame, key: str = "item_id", id_col: str = "id") -> DataFrame:
+    """Published documents whose id is no longer among the ``live`` items."""
+    live = live.select(F.col(key).alias(id_col))
     return index_docs.join(live, id_col, "left_anti").select(id_col, "title")

@@ -18,25 +18,20 @@ from affinity.functions.vectors import as_double_array
 from affinity.operators.joins import BROADCAST_BUDGET_BYTES, vector_row_bytes
 
 
-SENTENCES_PER_PARTITION = 50_000
+#: MLlib trains one copy of the model in each partition and averages them, so another number learns other vectors.
+TRAINING_PARTITIONS = 1
 
 
 def fit_tag_model(docs: DataFrame, tags_col: str = "tags", order_col: str = "id", vector_size: int = 300,
                   max_iter: int = 5, min_count: int = 1, window_size: int = 5, step_size: float = 0.025,
-                  seed: int = 42, num_partitions: int | None = None):
+                  seed: int = 42, num_partitions: int = TRAINING_PARTITIONS):
     """Train Word2Vec with each tag list as one sentence, in ``order_col`` order, with a fixed seed.
 
-    Word2Vec's result depends on sentence order, so the input is sorted first. ``num_partitions`` is
-    MLlib's training parallelism. By default it is one partition per 50,000 tag lists, capped at the
-    cluster's cores: a small catalog trains in one partition, and a large one is not funnelled through
-    a single task. The partition count changes the learned vectors, so pass it explicitly to reproduce
-    a model across cluster sizes.
+    Word2Vec's result depends on the order of the sentences and on how many partitions they are trained in, so the
+    input is sorted and the number of partitions is a parameter that follows neither the data nor the cluster. One
+    partition keeps the order exactly; for a catalog too large for it, pass a larger number and keep it.
     """
     sentences = docs.select(order_col, tags_col).orderBy(order_col)
-    if num_partitions is None:
-        n = sentences.count()
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        num_partitions = max(1, min(cores, -(-n // SENTENCES_PER_PARTITION)))
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, maxIter=max_iter, windowSize=window_size,
                    stepSize=step_size, seed=seed, numPartitions=num_partitions,
                    inputCol=tags_col, outputCol="_features")
@@ -109,7 +104,7 @@ def embed_items(items: DataFrame, tag_vectors: DataFrame, id_col: str = "id", ta
     dims = vector_dims(words, "_vec")
     rows = items.select(F.col(id_col).alias("id"), F.col(tags_col).alias("tags")).filter(F.size("tags") > 0)
     budget_rows = max(1, BROADCAST_BUDGET_BYTES // vector_row_bytes(dims))
-    if words.limit(budget_rows + 1).count() <= budget_rows:
+    if words.count() <= budget_rows:
         import numpy as np
         import pyarrow as pa
 

@@ -59,11 +59,6 @@ def model_factors(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def predict_with_model(model: ALSModel, pairs: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
-    """MLlib predictions for ``pairs``; rows with an unknown user or item are dropped (cold start)."""
-    return model.transform(pairs)
-
-
 def predict_with_factors(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                          user_col: str = "user_id", item_col: str = "item_id", how: str = "inner") -> DataFrame:
     """Every ratings row with a user and an item factor row, plus ``prediction`` = dot product (float).

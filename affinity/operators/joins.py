@@ -18,8 +18,7 @@ BROADCAST_BUDGET_BYTES = 256 * 1024 * 1024
 def broadcast_if_bounded(df: DataFrame, row_bytes: int, budget_bytes: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
     """``broadcast(df)`` when ``count * row_bytes`` fits the budget, otherwise ``df`` unchanged."""
     max_rows = max(1, budget_bytes // max(1, row_bytes))
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def vector_row_bytes(dims: int, key_bytes: int = 64) -> int:

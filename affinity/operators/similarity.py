@@ -25,12 +25,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinity.functions.vectors import as_double_array, is_zero_vector
+from affinity.session import written
 
 # Largest block of a top-k tile (rows); a tile's products are computed in chunks, so this bounds the
 # tile's input, not a score matrix. All-pairs tiles emit every score and use small blocks instead.
@@ -281,7 +281,7 @@ def _run_self(v: DataFrame, mode: str, k: int | None, decimals: int | None, metr
     spark = v.sparkSession
     if n_blocks is None:
         # Sizing the tiles needs the row count; keep the vectors so the count and the tiles share one pass.
-        v = v.persist(StorageLevel.MEMORY_AND_DISK)
+        v = written(v, "vectors")
         n_blocks = _self_blocks(v.count(), block_rows, spark.sparkContext.defaultParallelism)
     id_type = _id_type(v)
     schema = f"id {id_type}, neighbor_id {id_type}, score double"
@@ -344,7 +344,7 @@ def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric:
     c = prepare_vectors(candidates, id_col, vector_col, drop_zero=metric == "cosine")
     c = c.withColumn("id", F.col("id").cast(q.schema["id"].dataType))
     spark = q.sparkSession
-    q, c = q.persist(StorageLevel.MEMORY_AND_DISK), c.persist(StorageLevel.MEMORY_AND_DISK)
+    q, c = written(q, "queries"), written(c, "candidates")
     bq, bc = _cross_blocks(q.count(), c.count(), block_rows, spark.sparkContext.defaultParallelism)
     qt = (q.withColumn("_side", F.lit(0)).withColumn("_qb", F.pmod(F.xxhash64("id"), F.lit(bq)))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))))
@@ -384,6 +384,3 @@ def neighbor_lists(ranked: DataFrame, id_col: str = "id", neighbor_col: str = "n
         .alias("neighbors"),
     )
 
-
-EMPTY_NEIGHBORS = T.ArrayType(T.StructType([T.StructField("neighbor_id", T.StringType()),
-                                            T.StructField("score", T.DoubleType())]))

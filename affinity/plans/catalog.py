@@ -20,9 +20,16 @@ def catalog_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_videos(spark, data_dir)
 
 
-def clean_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean catalog: one row per item, its latest tagged crawl."""
-    return cat.clean_catalog(read_videos(spark, data_dir))
+def clean_videos(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean catalog: one row per item, its latest tagged crawl.
+
+    With ``columns`` only these, the id, the tags and the crawl's times are read and shuffled.
+    """
+    videos = read_videos(spark, data_dir)
+    if columns:
+        wanted = {"item_id", "tags", *cat.LATEST_ORDER, *columns}
+        videos = videos.select(*[c for c in videos.columns if c in wanted])
+    return cat.clean_catalog(videos)
 
 
 def catalog_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,24 +69,24 @@ def latest_save_date(clean: DataFrame):
 
 def trending(spark: SparkSession, data_dir: str, run_date=None, n: int = 3) -> DataFrame:
     """The day's ``n`` most-watched clean items; ``run_date`` defaults to the latest save date."""
-    clean = clean_videos(spark, data_dir)
+    clean = clean_videos(spark, data_dir, "title", "watch")
     day = run_date if run_date is not None else latest_save_date(clean)
     return digest.trending(clean, day, n)
 
 
 def trending_by_day(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The top ``n`` most-watched clean items of every save date."""
-    return digest.trending_by_day(clean_videos(spark, data_dir), n)
+    return digest.trending_by_day(clean_videos(spark, data_dir, "title", "watch"), n)
 
 
 def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published documents whose item has left the clean catalog."""
-    return cat.stale_documents(read_table(spark, data_dir, "index_docs"), clean_videos(spark, data_dir))
+    return cat.stale_documents(read_table(spark, data_dir, "index_docs"), cat.live_items(read_videos(spark, data_dir)))
 
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clean-catalog tags with occurrence and item counts."""
-    return cat.tag_vocabulary(clean_videos(spark, data_dir))
+    return cat.tag_vocabulary(clean_videos(spark, data_dir, "tags"))
 
 
 def unknown_tags(spark: SparkSession, data_dir: str) -> DataFrame:

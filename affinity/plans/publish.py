@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from affinity.operators.embedding import embed_items, fit_tag_model, tag_vectors
 from affinity.plans.catalog import clean_videos, latest_save_date
 from affinity.plans.similarity import unpack_labels
 from affinity.plans.tables import read_table, read_videos
-from affinity.session import new_run_dir
+from affinity.session import new_run_dir, written
 from affinity.sources import index as idx
 
 
@@ -35,7 +34,7 @@ def related_items_batch(docs: DataFrame, tag_vectors: DataFrame, k: int = 20, ke
     By default an item without neighbours (a zero vector, or a one-item catalog) is left out, as an
     inner join drops it; with ``keep_unranked`` it is kept with an empty list.
     """
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    docs = written(docs, "documents")
     ranked = sim.top_k_similar(embed_items(docs, tag_vectors), k=k, decimals=4)
     lists = sim.neighbor_lists(ranked).select("id", labels.neighbor_labels("neighbors").alias("sim"))
     if keep_unranked:
@@ -62,6 +61,7 @@ def _run_related_items(spark: SparkSession, data_dir: str, tag_vectors: DataFram
                        keep_unranked: bool, name: str, index_root: str | None = None) -> tuple[DataFrame, DataFrame, str]:
     docs = cat.to_documents(clean_videos(spark, data_dir))
     if tag_vectors is None:
+        docs = written(docs, "documents")
         tag_vectors = tag_vectors_from_model(fit_tag_model(docs))
     batch = related_items_batch(docs, tag_vectors, k=k, keep_unranked=keep_unranked)
     root = index_root or f"{new_run_dir(spark, name)}/index"
@@ -98,7 +98,7 @@ def index_upsert(spark: SparkSession, data_dir: str, index_root: str | None = No
 
 def index_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index documents before and after upserting the clean documents, and the growth."""
-    docs = cat.to_documents(clean_videos(spark, data_dir))
+    docs = cat.live_items(read_videos(spark, data_dir)).withColumnRenamed("item_id", "id")
     return idx.index_growth(read_table(spark, data_dir, "index_docs"), docs)
 
 
@@ -128,8 +128,8 @@ def neighbor_sets_churn(old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
 
 def neighbor_churn(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """How each published item's neighbours change with the newly computed lists."""
-    docs = cat.to_documents(clean_videos(spark, data_dir))
-    batch = related_items_batch(docs, read_table(spark, data_dir, "tag_vectors"), k=k)
+    docs = cat.to_documents(clean_videos(spark, data_dir, "tags"))
+    batch = written(related_items_batch(docs, read_table(spark, data_dir, "tag_vectors"), k=k), "neighbors")
     return neighbor_sets_churn(read_table(spark, data_dir, "index_docs"), batch)
 
 
@@ -147,7 +147,7 @@ def daily_digest_job(spark: SparkSession, data_dir: str, run_date=None, elapsed_
     if elapsed_minutes is None:
         elapsed_minutes = int((time.monotonic() - started) // 60)
     growth = idx.index_growth(previous, batch)
-    clean = cat.clean_catalog(read_videos(spark, data_dir))
+    clean = clean_videos(spark, data_dir, "title", "watch")
     day = run_date if run_date is not None else latest_save_date(clean)
     top = digest.trending(clean, day)
     return digest.digest_messages(growth, top, elapsed_minutes, base_url, templates)

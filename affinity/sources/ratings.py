@@ -7,11 +7,12 @@ readers applied as column expressions, so it runs in the JVM on every partition.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affinity.session import written
+
 # Typed view of a rating document: a string or float where an integer belongs reads as null.
 RATING_DOC_TYPED = T.StructType([
     T.StructField("userId", T.LongType()),
@@ -40,54 +41,39 @@ TITLES_CSV_SCHEMA = T.StructType([
 VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 
-def _rating_doc_checks(body: Column) -> tuple[Column, Column, Column]:
-    typed = F.from_json(body, RATING_DOC_TYPED)
-    raw = F.from_json(body, RATING_DOC_RAW)
-    is_object = F.json_object_keys(body).isNotNull()
-    return typed, raw, is_object
-
-
-def parse_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """Split rating documents into typed ratings and a quarantine ``(doc_id, reason, body)``.
+def tag_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col: str = "doc_id") -> DataFrame:
+    """Every document as ``(doc_id, user_id, item_id, rating, reason, body)``; works on streams too.
 
-    A document is valid when its body (surrounding white space allowed) is one JSON object whose
-    ``userId`` and ``movieId`` are JSON integers and whose ``rating`` is a JSON number. Reasons are
-    ``unparsable``, ``missing_field`` (absent or null) and ``wrong_type``.
+    A document is valid when its body (surrounding white space allowed) is one JSON object and nothing else, with
+    JSON integers in ``userId`` and ``movieId`` and a JSON number in ``rating``; ``reason`` and ``body`` are then null.
+    Other reasons are ``unparsable``, ``missing_field`` (absent or null) and ``wrong_type``.
     """
-    typed, raw, is_object = _rating_doc_checks(F.col(body_col))
-    fields = ["userId", "movieId", "rating"]
-    missing = F.lit(False)
-    mistyped = F.lit(False)
-    for f in fields:
-        missing = missing | F.col("_raw")[f].isNull()
-        mistyped = mistyped | (F.col("_raw")[f].isNotNull() & F.col("_typed")[f].isNull())
-    reason = (F.when(~F.col("_obj"), F.lit("unparsable"))
-              .when(missing, F.lit("missing_field"))
-              .when(mistyped, F.lit("wrong_type")))
-    parsed = docs.select(
-        F.col(doc_id_col).alias("doc_id"), F.col(body_col).alias("body"),
-        typed.alias("_typed"), raw.alias("_raw"), is_object.alias("_obj"),
-    ).withColumn("reason", reason).select("doc_id", "body", "_typed", "reason")
-    # Both outputs come from one parse of every body.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    valid = parsed.filter(F.col("reason").isNull()).select(
-        "doc_id",
-        F.col("_typed.userId").alias("user_id"),
-        F.col("_typed.movieId").alias("item_id"),
-        F.col("_typed.rating").cast("float").alias("rating"),
-    )
-    quarantine = parsed.filter(F.col("reason").isNotNull()).select("doc_id", "reason", "body")
-    return valid, quarantine
+    body = F.col(body_col)
+    # Parsers stop after the first value; inside a list, anything that follows the object is an error or a second item.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull() & F.json_object_keys(body).isNotNull()
+    typed, raw = F.from_json(body, RATING_DOC_TYPED, {"allowNonNumericNumbers": "false"}), F.from_json(body, RATING_DOC_RAW)
+    parsed = docs.select(F.col(doc_id_col).alias("doc_id"), body.alias("body"), typed.alias("_typed"), raw.alias("_raw"), alone.alias("_alone"))
+    missing, mistyped = F.lit(False), F.lit(False)
+    for field in RATING_DOC_TYPED.fieldNames():
+        missing |= F.col("_raw")[field].isNull()
+        mistyped |= F.col("_typed")[field].isNull()
+    reason = (F.when(~F.coalesce("_alone", F.lit(False)), "unparsable").when(missing, "missing_field").when(mistyped, "wrong_type"))
+    good = F.col("reason").isNull()
+    return parsed.withColumn("reason", reason).select(
+        "doc_id", F.when(good, F.col("_typed.userId")).alias("user_id"), F.when(good, F.col("_typed.movieId")).alias("item_id"),
+        F.when(good, F.col("_typed.rating").cast("float")).alias("rating"), "reason", F.when(~good, F.col("body")).alias("body"))
+
+
+def split_rating_documents(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tagged documents as typed ratings ``(doc_id, user_id, item_id, rating)`` and a quarantine ``(doc_id, reason, body)``."""
+    return (tagged.filter("reason is null").select("doc_id", "user_id", "item_id", "rating"),
+            tagged.filter("reason is not null").select("doc_id", "reason", "body"))
 
 
-def read_rating_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON-lines export of rating documents with an explicit schema (no inference)."""
-    schema = T.StructType([
-        T.StructField("userId", T.LongType()), T.StructField("movieId", T.LongType()),
-        T.StructField("rating", T.FloatType()),
-    ])
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path).select(
-        F.col("userId").alias("user_id"), F.col("movieId").alias("item_id"), "rating")
+def parse_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Typed ratings and quarantine of a batch of documents, each body parsed once."""
+    return split_rating_documents(written(tag_rating_documents(docs, body_col, doc_id_col), "rating-documents"))
 
 
 # CSV options for one record per line: RFC 4180 quoting with doubled quotes, nothing trimmed, and a

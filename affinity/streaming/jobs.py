@@ -1,176 +1,76 @@
 """Structured Streaming jobs. Each runs a stream to the end of its available input and returns the result.
 
-Every job keeps its checkpoint and outputs under one ``root`` folder. Calling the job again with the
-same ``root`` resumes from the checkpoint: committed input is not read again, Spark's state store holds
-the per-key state, and batch logs skip a replayed batch. With ``max_files_per_trigger`` the input is cut
-into several micro-batches; the final result does not depend on how it is cut.
+Every job keeps its checkpoint and outputs under one ``root`` folder; calling it again with the same
+``root`` resumes from the checkpoint. The catalog streams clean crawled rows with the batch definition of
+the clean catalog: as a streaming aggregation it keeps each item's latest tagged crawl in Spark's state
+store, and a late, older crawl can't replace a newer one. For a large catalog use the RocksDB state store.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from affinity.operators import catalog as cat
+from affinity.operators import digest
 from affinity.operators import factors as fx
 from affinity.operators.joins import broadcast_if_bounded
+from affinity.session import written
 from affinity.sources import index as idx
 from affinity.sources import ratings as rs
-from affinity.streaming import catalog as sc
-from affinity.streaming.batches import BatchLog
-
-
-COMPACT_AFTER_BATCHES = 64
-
-
-def compact_logs(spark: SparkSession, *logs: BatchLog) -> None:
-    """Fold the batch logs of a job once enough micro-batches have piled up since the last fold."""
-    for log in logs:
-        log.compact_if_longer_than(spark, COMPACT_AFTER_BATCHES)
-
-
-def run_to_end(stream: DataFrame, sink, checkpoint: str, name: str | None = None) -> None:
-    """Run ``stream`` with a ``foreachBatch`` sink until all available input is processed."""
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stream failed: {error}")
-
-
-def _records_log(root: str) -> BatchLog:
-    return BatchLog(f"{root}/records", partition_by=("save_date",))
-
-
-def _write_records(root: str, row_schema: T.StructType):
-    records = _records_log(root)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        records.append(sc.with_save_date(batch, row_schema), batch_id)
-
-    return sink
+from affinity.streaming.log import append_batch, latest_rows, run_to_end
 
 
 def stream_latest_catalog(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Keep the clean catalog current: one row per item, its latest tagged crawl."""
-    row_schema = source.schema
-    run_to_end(sc.item_changes(source), _write_records(root, row_schema), f"{root}/checkpoint")
-    compact_logs(spark, _records_log(root))
-    records = _records_log(root).read(spark)
-    if records is None:
-        return spark.createDataFrame([], row_schema)
-    return sc.current_rows(records, row_schema)
+    clean, log = cat.clean_catalog(source), f"{root}/catalog"
+    run_to_end(clean, lambda batch, batch_id: append_batch(batch, batch_id, log), f"{root}/checkpoint", "update")
+    return latest_rows(spark, log, clean.schema, "item_id")
 
 
 def stream_trending(spark: SparkSession, source: DataFrame, root: str, n: int = 3) -> DataFrame:
-    """Maintain each save date's top ``n`` most-watched clean items.
-
-    After a batch's records are committed, only the days it touched (the new day of every changed item
-    and the day it left) are recomputed, from those days' partitions of the record log.
-    """
-    row_schema = source.schema
-    records = _records_log(root)
-    trending = BatchLog(f"{root}/trending")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used several times; keep it so the stateful step runs once per micro-batch.
-        recs = sc.with_save_date(batch, row_schema).persist(StorageLevel.MEMORY_AND_DISK)
-        records.append(recs, batch_id)
-        if trending.is_committed(spark, batch_id):
-            recs.unpersist()
-            return
-        days = recs.select("save_date").filter(F.col("save_date").isNotNull()).distinct()
-        day_list = [r["save_date"] for r in days.collect()]
-        if not day_list:
-            trending.append(spark.createDataFrame([], "save_date date, rank int, item_id string, title string, watch bigint"), batch_id)
-            recs.unpersist()
-            return
-        log = records.read(spark).filter(F.col("save_date").isin(day_list))
-        top = sc.top_by_day(sc.day_members(log, row_schema), n)
-        marks = days.select("save_date", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("item_id"),
-                            F.lit(None).cast("string").alias("title"), F.lit(None).cast("bigint").alias("watch"))
-        trending.append(top.unionByName(marks), batch_id)
-        recs.unpersist()
-
-    run_to_end(sc.item_changes(source), sink, f"{root}/checkpoint")
-    compact_logs(spark, records, trending)
-    out = trending.read(spark, "save_date date, rank int, item_id string, title string, watch bigint")
-    last = out.groupBy("save_date").agg(F.max("batch_id").alias("_last"))
-    final = out.join(last, "save_date").filter((F.col("batch_id") == F.col("_last")) & F.col("rank").isNotNull())
-    return final.select("save_date", "rank", "item_id", "title", "watch")
+    """Each save date's top ``n`` most-watched clean items; a newer crawl moves its item to another day."""
+    needed = source.select("item_id", "title", "tags", "watch", *cat.LATEST_ORDER)
+    return digest.trending_by_day(stream_latest_catalog(spark, needed, root), n)
 
 
 def stream_tag_vocabulary(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Keep tag counts of the clean catalog current; a newer crawl retracts the old row's tags."""
-    row_schema = source.schema
-    deltas = BatchLog(f"{root}/deltas")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        deltas.append(sc.tag_deltas(batch, row_schema), batch_id)
-
-    run_to_end(sc.item_changes(source), sink, f"{root}/checkpoint")
-    compact_logs(spark, deltas)
-    log = deltas.read(spark, "tag string, d_occurrences bigint, d_items bigint")
-    totals = log.groupBy("tag").agg(F.sum("d_occurrences").cast("bigint").alias("n_occurrences"),
-                                    F.sum("d_items").cast("bigint").alias("n_items"))
-    return totals.filter(F.col("n_occurrences") > 0)
+    """Tag counts of the clean catalog; a newer crawl replaces the old one's tags."""
+    needed = source.select("item_id", "tags", *cat.LATEST_ORDER)
+    return cat.tag_vocabulary(stream_latest_catalog(spark, needed, root))
 
 
 def stream_index_upsert(spark: SparkSession, source: DataFrame, base_index: DataFrame, root: str) -> DataFrame:
-    """Upsert clean documents into the index as crawled rows arrive; returns the final index version.
+    """Upsert clean documents into the index as crawled rows arrive; every batch publishes a new version.
 
-    Each batch logs the documents of the items whose latest crawl changed; a late superseded crawl
-    changes nothing. The index is the base index with every logged document applied, latest batch
-    first, committed as a new version of ``<root>/index``.
+    A repeated batch upserts the same documents again, which changes nothing. Returns the last version.
     """
-    row_schema = source.schema
-    docs_log = BatchLog(f"{root}/documents")
+    index = f"{root}/index"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = sc.parse_records(batch.filter(F.col("kind") == sc.ASSERT), row_schema).drop("kind")
-        docs_log.append(cat.to_documents(rows), batch_id)
-
-    run_to_end(sc.item_changes(source), sink, f"{root}/checkpoint")
-    compact_logs(spark, docs_log)
-    docs = docs_log.read(spark)
-    if docs is None:
-        merged = base_index
-    else:
-        cols = [c for c in docs.columns if c != "batch_id"]
-        latest = docs.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_d")).select("_d.*")
-        merged = idx.upsert_documents(base_index, latest)
-    _, path = idx.write_version(merged, f"{root}/index")
-    return spark.read.parquet(path)
+        current = idx.read_version(spark, index, base_index)
+        idx.write_version(idx.upsert_documents(current, cat.to_documents(batch)), index)
 
+    run_to_end(cat.clean_catalog(source), sink, f"{root}/checkpoint", "update")
+    return idx.read_version(spark, index, base_index)
 
-def stream_rating_docs(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Parse rating documents as they arrive; invalid ones go to ``<root>/quarantine`` with a reason."""
-    valid_log, bad_log = BatchLog(f"{root}/valid"), BatchLog(f"{root}/quarantine")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        valid, bad = rs.parse_rating_documents(batch)
-        valid_log.append(valid, batch_id)
-        bad_log.append(bad, batch_id)
-        batch.unpersist()
 
-    run_to_end(source, sink, f"{root}/checkpoint")
-    compact_logs(spark, valid_log, bad_log)
-    out = valid_log.read(spark, "doc_id string, user_id bigint, item_id bigint, rating float")
-    return out.select("doc_id", "user_id", "item_id", "rating")
+def stream_rating_docs(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """Typed ratings from documents as they arrive; ``<root>/documents`` holds the invalid ones too, with a reason."""
+    tagged = rs.tag_rating_documents(source)
+    query = (tagged.writeStream.format("parquet").option("path", f"{root}/documents")
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    valid, _ = rs.split_rating_documents(spark.read.schema(tagged.schema).parquet(f"{root}/documents"))
+    return valid
 
 
 def stream_rating_error(spark: SparkSession, source: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                         root: str) -> DataFrame:
     """Daily RMSE of the saved model as ratings arrive; late rows count in their own UTC day.
 
-    Per-day counts and squared-error sums live in the state store of a streaming aggregation (no
-    watermark, so no day is ever closed); each batch logs the days it updated.
+    Per-day counts and squared-error sums live in the state store of a streaming aggregation without a
+    watermark, so no day is ever closed.
     """
     preds = fx.predict_with_factors(source, user_factors, item_factors)
     day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))
@@ -178,48 +78,33 @@ def stream_rating_error(spark: SparkSession, source: DataFrame, user_factors: Da
     per_day = (preds.filter(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
                .select(day.alias("day"), (err * err).alias("se"))
                .groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.sum("se").alias("sse")))
-    log = BatchLog(f"{root}/days")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-
-    query = (per_day.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
-    compact_logs(spark, log)
-    days = log.read(spark, "day date, n bigint, sse double")
-    latest = days.groupBy("day").agg(F.max_by(F.struct("n", "sse"), "batch_id").alias("_d"))
-    return latest.select("day", F.col("_d.n").cast("bigint").alias("n"),
-                         F.sqrt(F.col("_d.sse") / F.col("_d.n")).alias("rmse")).filter(F.col("n") > 0)
+    log = f"{root}/days"
+    run_to_end(per_day, lambda batch, batch_id: append_batch(batch, batch_id, log), f"{root}/checkpoint", "update")
+    return latest_rows(spark, log, per_day.schema, "day").select("day", "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
 
 
 def stream_serve_requests(spark: SparkSession, source: DataFrame, ratings: DataFrame, user_factors: DataFrame,
                           item_factors: DataFrame, titles: DataFrame, root: str, k: int = 5) -> DataFrame:
     """Answer each request with its user's ``k`` best titles; unknown users get no answer.
 
-    Each micro-batch ranks only the users it contains, so the work follows the request rate.
+    The users who can be served and the titles are prepared once, before the stream starts. Each micro-batch
+    then ranks only the users it contains.
     """
-    answers = BatchLog(f"{root}/answers")
+    rated = ratings.select(F.col("user_id").alias("id")).distinct()
+    servable = written(user_factors.join(rated, "id", "left_semi"), "servable-users")
+    named = written(titles.select("item_id", "title"), "titles")
+    log = f"{root}/answers"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if answers.is_committed(spark, batch_id):
-            return
-        requests = batch.select("request_id", "user_id").persist()
-        users = requests.select("user_id").distinct()
-        rated = ratings.select("user_id").join(broadcast_if_bounded(users, 16), "user_id", "left_semi").distinct()
-        factors = user_factors.join(rated.withColumnRenamed("user_id", "id"), "id", "left_semi")
-        ranked = fx.top_items_for(factors, item_factors, k)
-        t = broadcast_if_bounded(titles.select("item_id", "title"), 256)
+        requests = written(batch.select("request_id", "user_id"), "requests")
+        users = requests.select(F.col("user_id").alias("id")).distinct()
+        ranked = fx.top_items_for(servable.join(broadcast_if_bounded(users, 16), "id", "left_semi"), item_factors, k)
         label = F.coalesce(F.col("title"), F.col("item_id").cast("string"))
-        lists = (ranked.join(t, "item_id", "left")
+        lists = (ranked.join(named, "item_id", "left")
                  .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("rank", label.alias("t")))).alias("_l"))
                  .select("user_id", F.array_join(F.transform("_l", lambda x: x["t"]), ",").alias("titles")))
-        answers.append(requests.join(lists, "user_id", "inner").select("request_id", "user_id", "titles"), batch_id)
-        requests.unpersist()
+        append_batch(requests.join(lists, "user_id").select("request_id", "user_id", "titles"), batch_id, log)
 
     run_to_end(source, sink, f"{root}/checkpoint")
-    compact_logs(spark, answers)
-    out = answers.read(spark, "request_id bigint, user_id bigint, titles string")
-    return out.select("request_id", "user_id", "titles")
+    schema = source.select("request_id", "user_id", F.lit("").alias("titles")).schema
+    return latest_rows(spark, log, schema, "request_id")
