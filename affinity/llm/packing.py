@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 
 from affinity.llm.arrow import drop_clashing, map_arrow, slices
 from affinity.llm.bpe import byte_symbols
-from affinity.llm.tables import RANK_BUCKETS, with_rank, written
+from affinity.llm.ranks import RANK_BUCKETS, with_rank
+from affinity.session import written
 
 CAPACITY = 4096
 CACHE_ENTRIES = 500_000

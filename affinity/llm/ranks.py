@@ -1,4 +1,4 @@
-"""Tables that a job writes to the cluster's shared folder and reads back, and ranks over any number of rows."""
+"""Ranks over any number of rows."""
 
 from __future__ import annotations
 
@@ -7,19 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.session import new_run_dir
-
 RANK_BUCKETS = 4096
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a Parquet table in a new folder of the shared work folder: computed once, safe from lost executors."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def with_rank(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column], rank: str = "rank",
               total: str = "total") -> DataFrame:
     """Number the rows of each key from 0 and add the key's number of rows, without bringing a key together.

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.arrow import drop_clashing
-from affinity.llm.tables import RANK_BUCKETS, with_rank, written
+from affinity.llm.ranks import RANK_BUCKETS, with_rank
+from affinity.session import written
 
 SHARDS = 16
 
