@@ -74,6 +74,11 @@ def trending(spark: SparkSession, data_dir: str, run_date=None, n: int = 3) -> D
     return digest.trending(clean, day, n)
 
 
+def trending_window(spark: SparkSession, data_dir: str, run_date=None, days: int = 7, n: int = 3) -> DataFrame:
+    """The ``n`` most-watched clean items over the latest ``days`` save dates, for a weekly digest."""
+    return digest.trending_window(clean_videos(spark, data_dir, "title", "watch"), run_date, days, n)
+
+
 def trending_by_day(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The top ``n`` most-watched clean items of every save date."""
     return digest.trending_by_day(clean_videos(spark, data_dir, "title", "watch"), n)

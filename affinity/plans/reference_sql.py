@@ -124,6 +124,13 @@ SELECT * FROM (
   FROM clean WHERE save_date = (SELECT max(save_date) FROM clean)) t
 WHERE rank <= 3"""
 
+TRENDING_WINDOW = f"""
+WITH {CLEAN},
+days AS (SELECT DISTINCT save_date FROM clean WHERE save_date IS NOT NULL ORDER BY save_date DESC LIMIT 7),
+ranked AS (SELECT row_number() OVER (ORDER BY watch DESC NULLS LAST, item_id) AS rank, item_id, title, watch, save_date
+           FROM clean WHERE save_date IN (SELECT save_date FROM days))
+SELECT CAST(rank AS INTEGER) AS rank, item_id, title, watch, save_date FROM ranked WHERE rank <= 3"""
+
 TRENDING_BY_DAY = f"""
 WITH {CLEAN}
 SELECT * FROM (
@@ -337,6 +344,7 @@ def reference_sql() -> dict[str, str]:
         "trial_items": TRIAL_ITEMS,
         "trending": TRENDING,
         "trending_by_day": TRENDING_BY_DAY,
+        "trending_window": TRENDING_WINDOW,
         "stale_documents": STALE_DOCUMENTS,
         "tag_vocabulary": TAG_VOCABULARY,
         "unknown_tags": UNKNOWN_TAGS,
