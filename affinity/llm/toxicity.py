@@ -1,8 +1,9 @@
 """Toxicity of a text from its character n-grams.
 
-A linear classifier over the n-grams that a text contains. Each n-gram's feature is scaled by its naive Bayes
-log-count ratio: how much more often toxic training texts contain it than others. N-grams that both contain
-alike have a scale near zero and can't add up to a verdict, however long the text.
+A linear classifier over the n-grams that a text contains, and over those that it repeats: a stem that turns up by
+chance in a clean text recurs in a toxic one. Each feature is scaled by its naive Bayes log-count ratio: how much more
+often toxic training texts have it than others. Features that both have alike have a scale near zero and can't add up
+to a verdict, however long the text.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from pyspark.sql import types as T
 
 from affinity.llm.arrow import add_columns, text_bytes
 
-LENGTHS = (3, 4, 5)
-BUCKET_BITS = 18
+#: Bytes in an n-gram: part of a word, and a whole short word or stem with the space before it.
+LENGTHS = (5, 8)
+#: An n-gram gives one feature for each of these numbers of occurrences that a text reaches.
+REPEATS = (1, 2, 3, 4)
+BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 #: At most so many labelled texts are used to fit the classifier.
 MAX_TRAINING_TEXTS = 4000
 SMOOTHING = 0.5
-#: N-grams that toxic and other texts contain about alike (by this log ratio), or that few texts contain, have scale 0.
-MIN_RATIO = 1.0
+#: Features that toxic and other texts have about alike (by this log ratio), or that few texts have, have scale 0.
+MIN_RATIO = 2.0
 MIN_TEXTS = 4
 PENALTY = 0.1
 STEPS = 100
@@ -34,18 +38,16 @@ _LOWER[9:14] = 32
 
 
 def text_features(text: np.ndarray) -> np.ndarray:
-    """The hashed n-grams (by UTF-8 bytes, A-Z in lower case) that one text contains, each once, in order."""
+    """The hashed features (by UTF-8 bytes, A-Z in lower case) that one text has, each once, in order."""
     codes = np.concatenate([[32], _LOWER[text], [32]]).astype(np.uint32)
-    present = np.zeros(BUCKETS, bool)
-    rolling = np.zeros(len(codes), np.uint32)
-    for length in range(1, max(LENGTHS) + 1):
-        if len(codes) < length:
-            break
+    rolling, hashes = np.zeros(len(codes), np.uint32), [np.zeros(0, np.uint32)]
+    for length in range(1, min(max(LENGTHS), len(codes)) + 1):
         rolling = rolling[:len(codes) - length + 1] * np.uint32(0x01000193) + codes[length - 1:] + np.uint32(1)
         if length in LENGTHS:
-            mixed = (rolling ^ (rolling >> np.uint32(15))) * np.uint32(0x2C1B3C6D + 2 * length)
-            present[mixed >> np.uint32(32 - BUCKET_BITS)] = True
-    return np.flatnonzero(present).astype(np.int32)
+            hashes.append((rolling ^ (rolling >> np.uint32(15))) * np.uint32(0x2C1B3C6D + 2 * length))
+    ngrams, times = np.unique(np.concatenate(hashes), return_counts=True)
+    reached = [ngrams[times >= least] * np.uint32(0x9E3779B1 + 2 * least) >> np.uint32(32 - BUCKET_BITS) for least in REPEATS]
+    return np.unique(np.concatenate(reached)).astype(np.int32)
 
 
 def features(texts: pa.Array) -> list[np.ndarray]:
@@ -54,7 +56,7 @@ def features(texts: pa.Array) -> list[np.ndarray]:
 
 
 def train(found: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """One weight per n-gram, and the offset, from the texts' n-grams and labels."""
+    """One weight per feature, and the offset, from the texts' features and labels."""
     toxic = np.asarray(toxic, np.float64)
     counts = np.zeros((2, BUCKETS))
     for columns, label in zip(found, toxic):
@@ -66,19 +68,21 @@ def train(found: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float
     telling = [columns[ratio[columns] != 0] for columns in found]
     columns = np.concatenate([np.zeros(0, np.int32), *telling])
     owner = np.repeat(np.arange(len(found)), [len(t) for t in telling])
-    values = ratio[columns]
+    used, columns = np.unique(columns, return_inverse=True)
+    values = ratio[used][columns]
     # Logistic regression on the scaled features, by gradient steps with momentum.
-    n, weights, offset = max(len(found), 1), np.zeros(BUCKETS), 0.0
+    n, weights, offset = max(len(found), 1), np.zeros(len(used)), 0.0
     squares = np.bincount(owner, values * values, len(found))
     rate = RATE / (np.mean(squares) + 1) if len(squares) else 0.0
-    moving, drift = np.zeros(BUCKETS), 0.0
+    moving, drift = np.zeros(len(used)), 0.0
     for _ in range(STEPS):
         logits = np.bincount(owner, values * weights[columns], len(found)) + offset
         error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - toxic
-        slope = np.bincount(columns, values * error[owner], BUCKETS) / n + PENALTY / n * weights
+        slope = np.bincount(columns, values * error[owner], len(used)) / n + PENALTY / n * weights
         moving, drift = 0.9 * moving - rate * slope, 0.9 * drift - rate * error.mean()
         weights, offset = weights + moving, offset + drift
-    return weights * ratio, float(offset)
+    ratio[used] *= weights
+    return ratio, float(offset)
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[np.ndarray, float]:

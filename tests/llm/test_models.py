@@ -33,3 +33,21 @@ def test_chunks_cover_every_byte():
         assert offsets[text] <= start
         covered[start:min(start + quality_net.CHUNK, offsets[text + 1])] = True
     assert covered.all() and set(owner) == set(range(len(sizes)))
+
+
+def test_repeated_stems_mark_toxic_texts():
+    """Made-up words: every text has the same stem once, toxic ones repeat it with other endings."""
+    rng = np.random.default_rng(3)
+    syllables = ["ka", "lo", "mi", "ten", "ur", "sa", "ve", "don"]
+
+    def text(stems):
+        words = ["".join(rng.choice(syllables, 3)) for _ in range(60)]
+        for place in rng.choice(60, stems, replace=False):
+            words[place] = "zorbeki" + rng.choice(syllables)
+        return " ".join(words)
+
+    labels = np.arange(300) % 3 == 0
+    found = toxicity.features(quality_net.pa.array([text(5 if toxic else 1) for toxic in labels]))
+    weights, offset = toxicity.train(found[:200], labels[:200])
+    predicted = np.array([weights[f].sum() + offset > 0 for f in found[200:]])
+    assert (predicted == labels[200:]).mean() >= 0.95
