@@ -96,6 +96,15 @@ def index_upsert(spark: SparkSession, data_dir: str, index_root: str | None = No
     return spark.read.parquet(path)
 
 
+def index_prune_job(spark: SparkSession, data_dir: str, index_root: str | None = None) -> DataFrame:
+    """Drop documents whose item has left the clean catalog, and labels that lead nowhere, as a new index version."""
+    root = index_root or f"{new_run_dir(spark, 'index-prune')}/index"
+    current = idx.read_version(spark, root, read_table(spark, data_dir, "index_docs"))
+    live = cat.live_items(read_videos(spark, data_dir)).withColumnRenamed("item_id", "id")
+    _, path = idx.write_version(idx.prune_documents(current, live, labels.label_neighbor_id), root)
+    return spark.read.parquet(path)
+
+
 def index_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index documents before and after upserting the clean documents, and the growth."""
     docs = cat.live_items(read_videos(spark, data_dir)).withColumnRenamed("item_id", "id")

@@ -15,7 +15,7 @@ from affinity.operators import reports
 from affinity.operators.approx import ivf_top_k
 from affinity.operators.joins import broadcast_if_bounded
 from affinity.plans.tables import read_table
-from affinity.session import new_run_dir
+from affinity.session import new_run_dir, written
 from affinity.sources import models
 from affinity.sources import ratings as rs
 
@@ -58,6 +58,20 @@ def ratings_validate(spark: SparkSession, data_dir: str, quarantine_dir: str | N
     return usable
 
 
+def current_ratings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each user's current rating of each title, from the ratings table and the exported rating documents together.
+
+    What either source rejects goes to ``rating_quarantine`` and ``document_quarantine`` under ``out_dir``.
+    """
+    out = out_dir or new_run_dir(spark, "current-ratings")
+    usable = ratings_validate(spark, data_dir, f"{out}/rating_quarantine")
+    tagged = written(rs.tag_rating_documents(read_table(spark, data_dir, "rating_docs"), half_stars=True), "rating-documents")
+    _, rejected = rs.split_rating_documents(tagged)
+    _write_quarantine(spark, rejected, "document-quarantine", f"{out}/document_quarantine")
+    columns = ["user_id", "item_id", F.col("rating").cast("double").alias("rating"), F.col("rated_at").cast("timestamp").alias("rated_at")]
+    return rs.current_ratings(usable.select(*columns).unionByName(tagged.filter("reason is null").select(*columns)))
+
+
 def _factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "item_factors")
 
@@ -195,6 +209,25 @@ def als_user_step(spark: SparkSession, data_dir: str, reg_param: float = 0.01) -
     return fx.least_squares_step(rows, itf, "user_id", "item_id", reg_param, broadcast_fixed=True)
 
 
+def als_new_users_job(spark: SparkSession, data_dir: str, k: int = 5, reg_param: float = 0.01,
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """The ``k`` best titles of requested users whom the saved model doesn't know, from their own ratings.
+
+    Only these users' ratings are kept before the least-squares update, which finds their factors against the
+    saved items. Titles that a user has rated may appear. Invalid title lines are quarantined.
+    """
+    uf, itf = _factors(spark, data_dir)
+    unknown = (read_table(spark, data_dir, "serve_requests").select("user_id").distinct()
+               .join(uf.select(F.col("id").alias("user_id")), "user_id", "left_anti"))
+    rows = fx.training_rows(read_table(spark, data_dir, "ratings")).join(
+        broadcast_if_bounded(unknown, 16), "user_id", "left_semi")
+    users = written(fx.least_squares_step(rows, itf, "user_id", "item_id", reg_param, broadcast_fixed=True), "new-users")
+    ranked = fx.top_k_cross(users.withColumnRenamed("user_id", "id"), itf, k=k, metric="dot", vector_col="features")
+    named = title_lines_ingest(spark, data_dir, quarantine_dir)
+    return attach_titles(ranked.select(F.col("id").alias("user_id"), "rank", F.col("neighbor_id").alias("item_id"), "score"),
+                         rs.current_titles(named))
+
+
 def als_refine(spark: SparkSession, data_dir: str, iterations: int = 5, reg_param: float = 0.01) -> DataFrame:
     """Five more ALS iterations from the saved factors: ``(side, id, features)``."""
     uf, itf = _factors(spark, data_dir)

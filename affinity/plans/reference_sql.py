@@ -332,6 +332,31 @@ SELECT nz.id AS item_id, CAST(count(top.id) AS BIGINT) AS n_lists
 FROM nz LEFT JOIN top ON top.neighbor_id = nz.id GROUP BY nz.id""")
 
 
+INDEX_PRUNE_JOB = f"""
+WITH {CLEAN},
+kept AS (SELECT * FROM index_docs d WHERE d.id IN (SELECT item_id FROM clean))
+SELECT kept.* REPLACE (list_filter(sim, lambda x: x IS NOT NULL AND list_contains(ids, split_part(x, '-', 1))) AS sim)
+FROM kept CROSS JOIN (SELECT list(id) AS ids FROM kept) t"""
+
+CURRENT_RATINGS_JOB = """
+WITH both_sources AS (
+  SELECT user_id, item_id, rating, CAST(rated_at AS TIMESTAMP) AS rated_at FROM ratings
+  UNION ALL
+  SELECT CAST(json_extract(body, '$.userId') AS BIGINT), CAST(json_extract(body, '$.movieId') AS BIGINT),
+         CAST(json_extract(body, '$.rating') AS DOUBLE),
+         CASE WHEN json_type(body, '$.ts') IN ('UBIGINT', 'BIGINT')
+              THEN make_timestamp(CAST(json_extract(body, '$.ts') AS BIGINT) * 1000000) END
+  FROM rating_docs
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.userId') IN ('UBIGINT', 'BIGINT')
+    AND json_type(body, '$.movieId') IN ('UBIGINT', 'BIGINT')
+    AND json_type(body, '$.rating') IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+SELECT user_id, item_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
+  FROM both_sources WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)) t
+WHERE rn = 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -389,4 +414,6 @@ def reference_sql() -> dict[str, str]:
         "watch_growth": WATCH_GROWTH,
         "crawl_lateness": CRAWL_LATENESS,
         "item_rating_summary": ITEM_RATING_SUMMARY,
+        "index_prune_job": INDEX_PRUNE_JOB,
+        "current_ratings_job": CURRENT_RATINGS_JOB,
     }

@@ -19,6 +19,8 @@ RATING_DOC_TYPED = T.StructType([
     T.StructField("movieId", T.LongType()),
     T.StructField("rating", T.DoubleType()),
 ])
+# Seconds since 1970 that a timestamp can hold, years 1 to 9999.
+EPOCH_SECONDS = (-62135596800, 253402300799)
 # Raw view of the same fields: null only when the field is absent or JSON null.
 RATING_DOC_RAW = T.StructType([
     T.StructField("userId", T.StringType()),
@@ -41,28 +43,37 @@ TITLES_CSV_SCHEMA = T.StructType([
 VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 
-def tag_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col: str = "doc_id") -> DataFrame:
-    """Every document as ``(doc_id, user_id, item_id, rating, reason, body)``; works on streams too.
+def tag_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col: str = "doc_id",
+                         half_stars: bool = False) -> DataFrame:
+    """Every document as ``(doc_id, user_id, item_id, rating, rated_at, reason, body)``; works on streams too.
 
     A document is valid when its body (surrounding white space allowed) is one JSON object and nothing else, with
     JSON integers in ``userId`` and ``movieId`` and a JSON number in ``rating``; ``reason`` and ``body`` are then null.
-    Other reasons are ``unparsable``, ``missing_field`` (absent or null) and ``wrong_type``.
+    Other reasons are ``unparsable``, ``missing_field`` (absent or null), ``wrong_type`` and, with ``half_stars``,
+    ``bad_rating`` for a number that isn't a half star from 0.5 to 5.0. ``rated_at`` is the optional field ``ts``, a JSON
+    integer of seconds since 1970; anything else there leaves it null and the document valid.
     """
     body = F.col(body_col)
     # Parsers stop after the first value; inside a list, anything that follows the object is an error or a second item.
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull() & F.json_object_keys(body).isNotNull()
-    typed, raw = F.from_json(body, RATING_DOC_TYPED, {"allowNonNumericNumbers": "false"}), F.from_json(body, RATING_DOC_RAW)
+    dated = T.StructType([*RATING_DOC_TYPED.fields, T.StructField("ts", T.LongType())])
+    typed, raw = F.from_json(body, dated, {"allowNonNumericNumbers": "false"}), F.from_json(body, RATING_DOC_RAW)
     parsed = docs.select(F.col(doc_id_col).alias("doc_id"), body.alias("body"), typed.alias("_typed"), raw.alias("_raw"), alone.alias("_alone"))
     missing, mistyped = F.lit(False), F.lit(False)
     for field in RATING_DOC_TYPED.fieldNames():
         missing |= F.col("_raw")[field].isNull()
         mistyped |= F.col("_typed")[field].isNull()
     reason = (F.when(~F.coalesce("_alone", F.lit(False)), "unparsable").when(missing, "missing_field").when(mistyped, "wrong_type"))
+    if half_stars:
+        reason = reason.when(~F.col("_typed.rating").isin(VALID_RATINGS), "bad_rating")
+    seconds = F.col("_typed.ts")
     good = F.col("reason").isNull()
     return parsed.withColumn("reason", reason).select(
         "doc_id", F.when(good, F.col("_typed.userId")).alias("user_id"), F.when(good, F.col("_typed.movieId")).alias("item_id"),
-        F.when(good, F.col("_typed.rating").cast("float")).alias("rating"), "reason", F.when(~good, F.col("body")).alias("body"))
+        F.when(good, F.col("_typed.rating").cast("float")).alias("rating"),
+        F.when(good & seconds.between(*EPOCH_SECONDS), F.timestamp_seconds(seconds)).alias("rated_at"), "reason",
+        F.when(~good, F.col("body")).alias("body"))
 
 
 def split_rating_documents(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -170,3 +181,12 @@ def validate_ratings(ratings: DataFrame, rating_col: str = "rating") -> tuple[Da
     usable = tagged.filter(F.col("_reason").isNull()).drop("_reason")
     quarantine = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return usable, quarantine
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """One ``(user_id, item_id, rating, rated_at)`` per user and title: the latest rating, undated ones last.
+
+    Of ratings given at the same time the higher one counts, so the result depends on neither row order nor repeats.
+    """
+    latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating")).alias("_latest"))
+    return latest.select("user_id", "item_id", "_latest.rating", "_latest.rated_at")
