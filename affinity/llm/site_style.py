@@ -1,7 +1,7 @@
 """The main text of web pages, told from boilerplate by what the pages of a site have in common.
 
 Every page is read as a tree of elements. Elements that are no part of an article by their markup (menus,
-headers, footers, forms, adverts, comments and so on) are left out. The trees of one host are then merged: an
+headers, footers, forms, adverts, comments and so on) are left out, unless they hold the article. The trees of one host are then merged: an
 element's position in the tree collects, over all pages, the arrangements of its children and its texts. If
 these hardly differ from page to page, their entropy is low, and so is the importance of that branch of the
 site's style tree; low branches are removed from each page.
@@ -42,12 +42,16 @@ _BOILERPLATE_WORDS = {
     "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar",
     "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Elements that hold the page or its article: neither they nor what they lie in are boilerplate, whatever the names.
+_CONTENT = {"html", "body", "main", "article"}
 #: A new element of the first kind ends an open one of the second, up to the next element that can hold both.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
 
 
 def _boilerplate(tag: str, names: str, in_article: bool) -> bool:
+    if tag in _CONTENT:
+        return False
     if tag in _BOILERPLATE or tag == "header" and not in_article:
         return True
     return not names.isspace() and not _BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
@@ -56,9 +60,10 @@ def _boilerplate(tag: str, names: str, in_article: bool) -> bool:
 def page_blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, set[str]]]:
     """The text blocks of a page as (path of elements, text), and for each path the arrangements of children."""
     blocks: list[tuple[str, str]] = []
-    arrangements: dict[str, set[str]] = {}
+    arranged: list[tuple[str, str]] = []
     stack: list[tuple[str, str, list[str]]] = [("", "", [])]  # tag, path, children so far
-    skipped = 0  # depth at which a boilerplate element began
+    # Open boilerplate elements: tag, depth, and how many blocks and arrangements there were before.
+    dropped: list[tuple[str, int, int, int]] = []
     words: list[str] = []
 
     def end_block() -> None:
@@ -69,18 +74,17 @@ def page_blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, set[str]]]:
             words.clear()
 
     def close(depth: int) -> None:
-        nonlocal skipped
         end_block()
         while len(stack) > depth:
             _, path, children = stack.pop()
-            if not skipped:
-                arrangements.setdefault(path, set()).add(">".join(children))
-            if skipped and len(stack) < skipped:
-                skipped = 0
+            arranged.append((path, ">".join(children)))
+            if dropped and len(stack) < dropped[-1][1]:
+                _, _, n_blocks, n_arranged = dropped.pop()
+                del blocks[n_blocks:], arranged[n_arranged:]
 
     at = 0
     while found := _TAG.search(page, at):
-        if not skipped and found.start() > at:
+        if found.start() > at:
             words.append(page[at:found.start()])
         at = found.end()
         if not (tag := found[2]):
@@ -106,11 +110,11 @@ def page_blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, set[str]]]:
                 end_block()
             continue
         names = " ".join(filter(None, (n for m in _NAMES.findall(found[3]) for n in m))) if "=" in found[3] else ""
-        dropped = not skipped and _boilerplate(tag, names, any(t in ("article", "main") for t, _, _ in stack))
-        if tag in _INLINE and not dropped:
+        boilerplate = _boilerplate(tag, names, any(t in ("article", "main") for t, _, _ in stack))
+        if tag in _INLINE and not boilerplate:
             continue
+        end_block()
         if tag not in _INLINE:
-            end_block()
             # A paragraph ends where the next block begins.
             if stack[-1][0] == "p":
                 close(len(stack) - 1)
@@ -121,11 +125,15 @@ def page_blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, set[str]]]:
         if not children or children[-1] != name:  # one more of the same is the same arrangement
             children.append(name)
         stack.append((tag, f"{parent}/{name}", []))
-        if dropped:
-            skipped = len(stack)
-    if not skipped:
-        words.append(page[at:])
+        if boilerplate:
+            dropped.append((tag, len(stack), len(blocks), len(arranged)))
+        elif tag in _CONTENT and (tag != "article" or all(t == "form" or t not in _BOILERPLATE for t, *_ in dropped)):
+            dropped.clear()  # an article in a menu, footer or aside is a teaser
+    words.append(page[at:])
     close(1)
+    arrangements: dict[str, set[str]] = {}
+    for path, children in arranged:
+        arrangements.setdefault(path, set()).add(children)
     return blocks, arrangements
 
 

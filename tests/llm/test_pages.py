@@ -17,3 +17,14 @@ def test_boilerplate_is_left_out_by_markup_and_by_repetition(spark):
 def test_a_site_that_repeats_one_page_keeps_its_text(spark):
     pages = spark.createDataFrame([("http://c.example/", "<p>Same text</p>", 1)] * 20, "url string, html string, text int")
     assert {r["text"] for r in site_style.extract_text(pages).collect()} == {"Same text"}
+
+
+def test_an_article_stays_whatever_the_names_around_it():
+    # Made-up pages: names that elsewhere mean boilerplate, on the elements that hold the article.
+    around = ["<body class='right-sidebar'>{}</body>", "<main class='no-comments'>{}</main>", "<article class='widget'>{}</article>",
+              "<html class='no-ads'><head><body id='search'>{}", "<form id='page'><main>{}</main></form>",
+              "<div class='with-sidebar'><article>{}</article><div class='sidebar'>Links</div></div>"]
+    for page in around:
+        blocks, _ = site_style.page_blocks(page.format("<p>Story</p><div class='ad'>Buy</div><p>End</p>"))
+        assert [text for _, text in blocks] == ["Story", "End"], page
+    assert site_style.page_blocks("<aside><article>Teaser</article></aside><div class='menu'>Home</div>")[0] == []
