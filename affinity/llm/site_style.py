@@ -147,27 +147,32 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html", text: str
 
     Character references are decoded and white space inside a block becomes one space. A null or empty page
     gives an empty text. Pages without a host form a site of their own. If every block of a page lies in a removed
-    branch, as on a site that repeats one page, its blocks stay. Repeated rows count as pages of their own; an
-    input column named like the output is replaced; an empty table gives an empty table.
+    branch, its blocks stay. Pages of a host with the same blocks count as one when branches are judged; every row
+    gets its text. An input column named like the output is replaced; an empty table gives an empty table.
     """
     rows = df.withColumn("_host", url_host(F.col(url))).withColumn("_page", F.coalesce(F.col(page), F.lit("")))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_page"):
-                made: list[tuple[str, int, bool, int]] = []
+                made: list[tuple[str, int, int, bool, int, int]] = []
                 for host, source in zip(part.column("_host").to_pylist(), part.column("_page").to_pylist()):
                     blocks, arrangements = page_blocks(source)
-                    made += {(host, _number(path), True, _number(content)) for path, content in blocks}
-                    made += [(host, _number(path), False, _number(*sorted(arrangements.get(path, ()))))
+                    digest = _number(*(name for block in blocks for name in block))
+                    nodes = {(_number(path), _number(path, content)) for path, content in blocks}
+                    made += [(host, digest, branch, True, node, node) for branch, node in nodes]
+                    made += [(host, digest, _number(path), False, 0, _number(*sorted(arrangements.get(path, ()))))
                              for path in {path for path, _ in blocks}]
-                columns = list(zip(*made)) or [(), (), (), ()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.bool_(), pa.int64()))],
-                    names=["host", "branch", "content", "feature"])
-
-    seen = map_arrow(rows.select("_host", "_page"), features, "host string, branch long, content boolean, feature long")
-    pages = seen.groupBy("host", "branch", "content", "feature").agg(F.count(F.lit(1)).alias("n"))
+                columns = list(zip(*made)) or [()] * 6
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                                 names=["host", "page", "branch", "content", "node", "feature"])
+
+    seen = map_arrow(rows.select("_host", "_page"), features,
+                     "host string, page long, branch long, content boolean, node long, feature long")
+    # Copies of a page count once, and with one arrangement of each branch even if theirs differ.
+    distinct = seen.groupBy("host", "page", "branch", "content", "node").agg(F.min("feature").alias("feature"))
+    pages = distinct.groupBy("host", "branch", "content", "feature").agg(F.count(F.lit(1)).alias("n"))
     n, is_content = F.col("n"), F.col("content")
     branches = pages.groupBy("host", "branch").agg(
         F.sum(F.when(~is_content, n)).alias("pages"), F.sum(F.when(is_content, n)).alias("texts"),

@@ -28,3 +28,14 @@ def test_an_article_stays_whatever_the_names_around_it():
         blocks, _ = site_style.page_blocks(page.format("<p>Story</p><div class='ad'>Buy</div><p>End</p>"))
         assert [text for _, text in blocks] == ["Story", "End"], page
     assert site_style.page_blocks("<aside><article>Teaser</article></aside><div class='menu'>Home</div>")[0] == []
+
+
+def test_copies_of_one_page_do_not_cost_other_pages_their_text(spark):
+    # Made-up site: nearly all rows are copies of one page; the others have a list besides their paragraph.
+    pages = [(i, "http://d.example/", "<p>Copied text</p>") for i in range(600)]
+    pages += [(1000 + i, "http://d.example/", f"<p>Story {i}</p><ul><li>Point {i}</li></ul>") for i in range(12)]
+    found = {r["page_id"]: r["text"] for r in site_style.extract_text(
+        spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert len(found) == len(pages)
+    assert found[0] == "Copied text"
+    assert [found[1000 + i] for i in range(12)] == [f"Story {i} Point {i}" for i in range(12)]
