@@ -4,7 +4,8 @@ Every page is read as a tree of elements. Elements that are no part of an articl
 headers, footers, forms, adverts, comments and so on) are left out, unless they hold the article. The trees of one host are then merged: an
 element's position in the tree collects, over all pages, the arrangements of its children and its texts. If
 these hardly differ from page to page, their entropy is low, and so is the importance of that branch of the
-site's style tree; low branches are removed from each page.
+site's style tree; low branches are removed from each page. So is a single text that most pages with its branch
+repeat, even if the other texts of the branch differ.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from affinity.session import written
 #: A branch is judged once so many pages have it, and removed if its importance (0 to 1) is below the limit.
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.1
+#: In a judged branch, a text goes if more than this share of the branch's pages have it.
+MAX_SHARED = 0.5
 #: Share of the contents in an element's importance; the rest is the arrangement of its children.
 CONTENT_WEIGHT = 0.9
 
@@ -146,8 +149,8 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html", text: str
     """Add the main text of every page: its blocks in page order, joined by one space.
 
     Character references are decoded and white space inside a block becomes one space. A null or empty page
-    gives an empty text. Pages without a host form a site of their own. If every block of a page lies in a removed
-    branch, its blocks stay. Pages of a host with the same blocks count as one when branches are judged; every row
+    gives an empty text. Pages without a host form a site of their own. If every block of a page would be
+    removed, its blocks stay. Pages of a host with the same blocks count as one when branches are judged; every row
     gets its text. An input column named like the output is replaced; an empty table gives an empty table.
     """
     rows = df.withColumn("_host", url_host(F.col(url))).withColumn("_page", F.coalesce(F.col(page), F.lit("")))
@@ -172,7 +175,7 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html", text: str
                      "host string, page long, branch long, content boolean, node long, feature long")
     # Copies of a page count once, and with one arrangement of each branch even if theirs differ.
     distinct = seen.groupBy("host", "page", "branch", "content", "node").agg(F.min("feature").alias("feature"))
-    pages = distinct.groupBy("host", "branch", "content", "feature").agg(F.count(F.lit(1)).alias("n"))
+    pages = written(distinct.groupBy("host", "branch", "content", "feature").agg(F.count(F.lit(1)).alias("n")), "site_nodes")
     n, is_content = F.col("n"), F.col("content")
     branches = pages.groupBy("host", "branch").agg(
         F.sum(F.when(~is_content, n)).alias("pages"), F.sum(F.when(is_content, n)).alias("texts"),
@@ -181,25 +184,31 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html", text: str
     most = F.log("pages")
     importance = (CONTENT_WEIGHT * (1 - F.col("same_text") / (F.col("texts") * most))
                   + (1 - CONTENT_WEIGHT) * (1 - F.col("same_shape") / (F.col("pages") * most)))
-    low = written(branches.filter(F.col("pages") >= max(min_pages, 2)).filter(importance < min_importance)
+    judged = branches.filter(F.col("pages") >= max(min_pages, 2))
+    repeated = pages.filter(is_content & (n > MAX_SHARED * max(min_pages, 2))).join(judged, ["host", "branch"])
+    low = written(judged.filter(importance < min_importance).select("host", "branch")
+                  .union(repeated.filter(n > MAX_SHARED * F.col("pages")).select("host", "feature"))
                   .groupBy(F.col("host").alias("_site")).agg(F.collect_set("branch").alias("_low")), "low_branches")
 
     kept = drop_clashing(rows, [text]).drop("_page").withColumn("_page", F.coalesce(F.col(page), F.lit("")))
     carried = [c for c in kept.columns if c not in ("_host", "_page")]
-    block = T.ArrayType(T.StructType([T.StructField("branch", T.LongType()), T.StructField("text", T.StringType())]))
+    block = T.ArrayType(T.StructType([T.StructField("branch", T.LongType()), T.StructField("node", T.LongType()),
+                                      T.StructField("text", T.StringType())]))
     schema = T.StructType([kept.schema[c] for c in carried] + [kept.schema["_host"], T.StructField("_blocks", block)])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_page"):
-                blocks = [[{"branch": _number(path), "text": content} for path, content in page_blocks(source)[0]]
+                blocks = [[{"branch": _number(path), "node": _number(path, content), "text": content}
+                           for path, content in page_blocks(source)[0]]
                           for source in part.column("_page").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in carried), part.column("_host"),
-                     pa.array(blocks, pa.list_(pa.struct([("branch", pa.int64()), ("text", pa.string())])))], names=schema.names)
+                     pa.array(blocks, pa.list_(pa.struct([("branch", pa.int64()), ("node", pa.int64()), ("text", pa.string())])))],
+                    names=schema.names)
 
     joined = map_arrow(kept, parse, schema).join(low, F.col("_host") == F.col("_site"), "left")
-    important = F.filter("_blocks", lambda b: ~F.array_contains("_low", b["branch"]))
+    important = F.filter("_blocks", lambda b: ~F.arrays_overlap("_low", F.array(b["branch"], b["node"])))
     chosen = F.when(F.col("_low").isNull() | (F.size(important) == 0), F.col("_blocks")).otherwise(important)
     return joined.select(*(F.col(f"`{c}`") for c in carried),
                          F.array_join(F.transform(chosen, lambda b: b["text"]), " ").alias(text))

@@ -39,3 +39,15 @@ def test_copies_of_one_page_do_not_cost_other_pages_their_text(spark):
     assert len(found) == len(pages)
     assert found[0] == "Copied text"
     assert [found[1000 + i] for i in range(12)] == [f"Story {i} Point {i}" for i in range(12)]
+
+
+def test_a_notice_among_an_articles_own_elements_is_removed(spark):
+    # Made-up pages: the notice has the same elements around it as the unique texts beside it.
+    pages = [(i, "http://e.example/", f"<article><p>Story {i}</p><p>Read our terms</p><p>End {i}</p></article>") for i in range(30)]
+    pages += [(100 + i, "http://f.example/", f"<div>Read our terms</div><div>Story {i}</div>") for i in range(30)]
+    pages += [(200 + i, "http://g.example/", f"<p>Story {i}</p><p>Quoted by {'some' if i % 3 == 0 else i}</p>") for i in range(30)]
+    found = {r["page_id"]: r["text"] for r in site_style.extract_text(
+        spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert found[7] == "Story 7 End 7"
+    assert found[107] == "Story 7"
+    assert found[203] == "Story 3 Quoted by some"
