@@ -1,7 +1,7 @@
 """URL filtering by rules and by path templates learnt from labelled URLs.
 
-For each host the paths form a tree of segments. Level by level, a segment that few of its siblings' URLs
-share is variable and becomes the wildcard ``*``; sibling branches whose labels differ no more than chance
+For each host the paths form a tree of segments. Level by level, a segment that hardly any URL has is variable
+and becomes the wildcard ``*``; sibling branches whose labels differ no more than chance
 allows become one. A template whose labelled URLs are mostly bad, after smoothing towards the rate of all
 labels, rejects every URL that it covers.
 """
@@ -18,7 +18,6 @@ from affinity.llm.arrow import drop_clashing
 from affinity.session import written
 
 DEPTH = 4
-MIN_SHARE = 0.02
 MIN_URLS = 5
 SAME_BRANCH_Z = 2.0
 PRIOR_WEIGHT = 10.0
@@ -61,12 +60,12 @@ def _spread(good: Column, labelled: Column) -> Column:
     return share * (1 - share) / (labelled + 2)
 
 
-def learn_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = MIN_SHARE, min_urls: int = MIN_URLS) -> DataFrame:
+def learn_templates(urls: DataFrame, depth: int = DEPTH, min_urls: int = MIN_URLS) -> DataFrame:
     """The template of every distinct path shape: ``host``, ``segments``, ``template``, and its ``good`` and ``labelled`` URLs.
 
     ``urls`` has ``host``, ``segments`` (from :func:`path_segments`) and ``good`` (true, false or null without a
-    label). A segment stays in its template if at least ``min_urls`` URLs and ``min_share`` of those below its
-    parent have it.
+    label). A segment stays in its template if at least ``min_urls`` URLs have it and their labels differ from
+    its siblings' beyond chance, however small a part of the host they are.
     """
     shapes = written(urls.groupBy("host", "segments").agg(
         F.count(F.lit(1)).alias("urls"), F.count("good").alias("labelled"),
@@ -82,8 +81,7 @@ def learn_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = MIN_
         rest_labelled, rest_good = F.col("all_labelled") - F.col("labelled"), F.col("all_good") - F.col("good")
         gap = F.abs((F.col("good") + 1) / (F.col("labelled") + 2) - (rest_good + 1) / (rest_labelled + 2))
         alike = gap <= SAME_BRANCH_Z * F.sqrt(_spread(F.col("good"), F.col("labelled")) + _spread(rest_good, rest_labelled))
-        frequent = (F.col("urls") >= min_urls) & (F.col("urls") >= min_share * F.col("all_urls"))
-        literal = judged.filter(frequent & ~alike).select(
+        literal = judged.filter((F.col("urls") >= min_urls) & ~alike).select(
             F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("segment").alias("_segment"))
         found = shapes.join(literal, (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template"))
                             & (segment == F.col("_segment")), "left")

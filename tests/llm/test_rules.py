@@ -65,3 +65,20 @@ def test_rules_and_templates_judge_urls(spark):
     assert found[None] == found["no scheme"] == ("", "", None, "allow")
     assert found["http://notnet/"][2] is None
     assert found["HTTP://B.ORG:80?x://y"][:2] == ("b.org:80", "")
+
+
+def _verdicts(spark, rows):
+    urls = spark.createDataFrame(rows, "url string, label boolean")
+    judged = url_templates.judge_urls(urls, [], [], good="label").collect()
+    assert len(judged) == len(rows)
+    return {r["url"]: r["verdict"] for r in judged}
+
+
+def _word(number):
+    return "".join(chr(97 + int(digit)) for digit in str(number))
+
+
+def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
+    # Made-up URLs: one of 80 equal sections holds bad pages.
+    found = _verdicts(spark, [(f"http://large.example/{_word(s)}/{i}", s != 7) for s in range(80) for i in range(30)])
+    assert {url for url, verdict in found.items() if verdict == "block"} == {f"http://large.example/{_word(7)}/{i}" for i in range(30)}
