@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from affinity.llm.arrow import drop_clashing
 from affinity.session import written
 
-DEPTH = 4
+#: Wildcards that end a template are left out after so many segments, so that deep paths of all lengths share one.
+WILDCARD_DEPTH = 4
 MIN_URLS = 5
 SAME_BRANCH_Z = 2.0
 PRIOR_WEIGHT = 10.0
@@ -46,13 +47,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
-def path_segments(path: Column, depth: int = DEPTH) -> Column:
-    """The first ``depth`` segments, all later ones counting as part of the last; numbers in them become ``0``.
+def path_segments(path: Column) -> Column:
+    """All segments of a path; numbers in them become ``0``.
 
     Segments that differ only in a number are the same kind of segment, whatever the host.
     """
-    parts = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "0"), "/", depth)
-    return parts
+    return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "0"), "/")
 
 
 def _spread(good: Column, labelled: Column) -> Column:
@@ -60,7 +60,7 @@ def _spread(good: Column, labelled: Column) -> Column:
     return share * (1 - share) / (labelled + 2)
 
 
-def learn_templates(urls: DataFrame, depth: int = DEPTH, min_urls: int = MIN_URLS) -> DataFrame:
+def learn_templates(urls: DataFrame, min_urls: int = MIN_URLS) -> DataFrame:
     """The template of every distinct path shape: ``host``, ``segments``, ``template``, and its ``good`` and ``labelled`` URLs.
 
     ``urls`` has ``host``, ``segments`` (from :func:`path_segments`) and ``good`` (true, false or null without a
@@ -69,9 +69,14 @@ def learn_templates(urls: DataFrame, depth: int = DEPTH, min_urls: int = MIN_URL
     """
     shapes = written(urls.groupBy("host", "segments").agg(
         F.count(F.lit(1)).alias("urls"), F.count("good").alias("labelled"),
-        F.count_if(F.col("good")).alias("good")).withColumn("template", F.array().cast("array<string>")), "shapes")
+        F.count_if(F.col("good")).alias("good")).withColumn("template", F.array().cast("array<string>"))
+        .withColumn("last_literal", F.lit(0)), "shapes")
     totals = ("urls", "labelled", "good")
-    for level in range(depth):
+    # Labels can differ only at levels that both a good and a bad URL of the host reach.
+    reach = shapes.groupBy("host").agg(F.max(F.when(F.col("good") > 0, F.size("segments"))).alias("good"),
+                                       F.max(F.when(F.col("good") < F.col("labelled"), F.size("segments"))).alias("bad"))
+    deepest = reach.filter("good IS NOT NULL AND bad IS NOT NULL").agg(F.max(F.least("good", "bad"))).first()[0]
+    for level in range(deepest or 0):
         segment = F.get("segments", F.lit(level))
         branches = shapes.filter(F.size("segments") > level).groupBy("host", "template", segment.alias("segment")).agg(
             *(F.sum(c).alias(c) for c in totals))
@@ -87,7 +92,10 @@ def learn_templates(urls: DataFrame, depth: int = DEPTH, min_urls: int = MIN_URL
                             & (segment == F.col("_segment")), "left")
         longer = F.concat("template", F.array(F.coalesce("_segment", F.lit(WILDCARD))))
         shapes = written(found.withColumn("template", F.when(F.size("segments") > level, longer).otherwise(F.col("template")))
+                         .withColumn("last_literal", F.when(F.col("_segment").isNotNull(), level + 1).otherwise(F.col("last_literal")))
                          .drop("_host", "_template", "_segment"), "shapes")
+    whole = F.concat("template", F.array_repeat(F.lit(WILDCARD), F.size("segments") - F.size("template")))
+    shapes = shapes.withColumn("template", F.slice(whole, F.lit(1), F.greatest("last_literal", F.lit(WILDCARD_DEPTH))))
     per_template = shapes.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
     return shapes.select("host", "segments", "template").join(per_template, ["host", "template"])
 

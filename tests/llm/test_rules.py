@@ -82,3 +82,12 @@ def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
     # Made-up URLs: one of 80 equal sections holds bad pages.
     found = _verdicts(spark, [(f"http://large.example/{_word(s)}/{i}", s != 7) for s in range(80) for i in range(30)])
     assert {url for url, verdict in found.items() if verdict == "block"} == {f"http://large.example/{_word(7)}/{i}" for i in range(30)}
+
+
+def test_a_bad_section_deep_in_a_path_is_blocked(spark):
+    # Made-up URLs: names vary above the section that tells bad pages; a second host has bad pages at every depth.
+    rows = [(f"http://deep.example/a/b/c/{_word(i)}/{section}/1", section == "news") for i in range(60) for section in ("spam", "news")]
+    rows += [("http://trap.example/w/x/y" + "/z" * i, False) for i in range(1, 31)]
+    rows += [(f"http://good.example/{i}", True) for i in range(200)]
+    found = _verdicts(spark, rows)
+    assert {url for url, verdict in found.items() if verdict == "block"} == {url for url, good in rows if not good}
