@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import bpe, exact_dedup, packing, quality_net, repetition, sharding, simhash, site_style, toxicity, url_templates
+from affinity.llm import bpe, exact_dedup, packing, quality_net, repetition, shared_passages, sharding, simhash, site_style, toxicity, url_templates
 from affinity.llm.labels import held_out, labelled_sample
 
 TOXIC_FROM = 0.3
@@ -107,3 +107,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest document that its near-duplicates lead to."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicates(documents).select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that also occur elsewhere, and a digest of the others."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return shared_passages.remove_repeated(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

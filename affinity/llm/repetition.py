@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affinity.llm.arrow import add_columns, text_bytes
+from affinity.llm.arrow import add_columns
+from affinity.llm.words import FACTOR, Words, byte_span_hashes, mix
 
 BASE_WINDOW = 5
 MIN_WORDS = 10
@@ -25,11 +26,7 @@ WINDOW_LIMITS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
 #: Largest share of a text's word characters that may lie in lines equal to an earlier line.
 LINE_LIMIT = 0.30
 
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2**64
-_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
-_BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 COLUMNS = {
     "n_words": T.LongType(), "word_chars": T.LongType(), "n_symbols": T.LongType(), "n_dup_lines": T.LongType(),
@@ -37,26 +34,6 @@ COLUMNS = {
 }
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit hashes, so that sums of them don't cancel out."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, from one rolling pass over all bytes."""
-    powers = np.ones(len(data) + 1, np.uint64)
-    powers[1:] = _FACTOR
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * powers[:-1], out=sums[1:])
-    inverse = np.full(len(data) + 1, _INVERSE)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    return _mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-
-
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key whether it occurs more than once, and whether it occurred before."""
     order = np.argsort(keys, kind="stable")
@@ -74,14 +51,10 @@ def _per_text(owner: np.ndarray, n: int, weights: np.ndarray | None = None) -> n
 
 def measure(texts: pa.Array, lengths: tuple[int, ...] = tuple(WINDOW_LIMITS)) -> dict[str, np.ndarray]:
     """The measures in ``COLUMNS`` for each text; ``window_shares`` has one column per window length."""
-    data, offsets = text_bytes(texts, "\n")
-    n = len(texts)
-    space = np.concatenate([[True], _SPACE[data]])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2], edges[1::2]  # every text ends in a line break, so each word has both
+    found, n = Words(texts), len(texts)
+    data, offsets, starts, ends, owner = found.data, found.offsets, found.starts, found.ends, found.owner
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     symbols = np.concatenate([[0], np.cumsum(_SYMBOL[data])])
-    owner = np.searchsorted(offsets, starts, side="right") - 1
     chars = characters[ends] - characters[starts]
     word_chars = _per_text(owner, n, chars)
 
@@ -91,21 +64,21 @@ def measure(texts: pa.Array, lengths: tuple[int, ...] = tuple(WINDOW_LIMITS)) ->
     spoken = last > first
     line_starts, line_ends, first, last = line_starts[spoken], line_ends[spoken], first[spoken], last[spoken]
 
-    both = _span_hashes(data, np.concatenate([starts, line_starts]), np.concatenate([ends, line_ends]))
+    both = byte_span_hashes(data, np.concatenate([starts, line_starts]), np.concatenate([ends, line_ends]))
     words, lines = both[:len(starts)], both[len(starts):]
     line_owner = owner[first] if len(first) else first
-    _, seen = _repeats(_mix(lines + line_owner.astype(np.uint64) * _FACTOR))
+    _, seen = _repeats(mix(lines + line_owner.astype(np.uint64) * FACTOR))
     summed = np.concatenate([[0], np.cumsum(chars)])
     line_chars = _per_text(line_owner[seen], n, (summed[last] - summed[first])[seen])
 
     shares, repeated_words = np.zeros((n, len(lengths))), np.zeros(n, np.int64)
-    window = words + _mix(owner.astype(np.uint64) + _FACTOR)
+    window = words + mix(owner.astype(np.uint64) + FACTOR)
     at = np.arange(len(words))  # where a window starts that may still repeat: its shorter windows do
     size = 1
     for length in sorted({BASE_WINDOW, *lengths}):
         at, window = at[at + length <= len(words)], window[:len(at[at + length <= len(words)])]
         for extra in range(size, length):
-            window = _mix(window * _FACTOR + words[at + extra])
+            window = mix(window * FACTOR + words[at + extra])
         size = length
         inside = owner[at] == owner[at + length - 1] if len(at) else np.zeros(0, bool)
         at, window = at[inside], window[inside]
