@@ -173,8 +173,10 @@ def repeated_ranges(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     kinds = written(runs.groupBy(*same).agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct("key", "hash", "first", "windows")).alias("example")), "run-kinds")
     copied = kinds.filter("n > 1").select(F.col("anchor").alias("_anchor"), F.col("run").alias("_run"))
-    in_copied = runs.join(copied, (F.col("anchor") == F.col("_anchor")) & (F.col("run") == F.col("_run")), "left_semi").select(
-        "key", "hash", F.struct("first", F.size("windows").alias("length")).alias("range"))
+    # The windows' hashes stay behind: only how many there are goes into the join.
+    places = runs.select(*same, "key", "hash", F.struct("first", F.size("windows").alias("length")).alias("range"))
+    in_copied = places.join(copied, (F.col("anchor") == F.col("_anchor")) & (F.col("run") == F.col("_run")), "left_semi").select(
+        "key", "hash", "range")
     # An anchor with a single kind of run has nothing left to compare.
     several = kinds.groupBy(F.col("anchor").alias("_anchor")).agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     windows = kinds.join(several, F.col("anchor") == F.col("_anchor"), "left_semi").select(
