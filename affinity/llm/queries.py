@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import bpe, exact_dedup, packing, quality_net, repetition, shared_passages, sharding, simhash, site_style, toxicity, url_templates
+from affinity.llm import bpe, exact_dedup, packing, quality_net, repetition, shared_passages, sharding, simhash, site_style, toxicity, url_templates, whitening
 from affinity.llm.labels import held_out, labelled_sample
 
 TOXIC_FROM = 0.3
@@ -114,3 +114,18 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return shared_passages.remove_repeated(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's strongest components, uncorrelated and of unit variance.
+
+    Entries are first put on a grid of 1/64, as whole numbers, so that sums over the table are exact.
+    """
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = whitening.usable_vectors(_table(spark, data_dir, "embeddings"), "embedding").select("vec_id", grid.alias("vector"))
+    whitener = whitening.fit_whitening(vectors)
+    error = whitening.identity_error(vectors, whitener)
+    explained = F.array(*map(F.lit, whitener.explained.tolist())).cast("array<double>")
+    return whitening.whiten(vectors, whitener).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(whitener.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
