@@ -124,7 +124,8 @@ class BytePairCodec:
     def _encode_chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(chunk)))
 
-    def _encode_plain(self, text: str) -> bytes:
+    def encode_ordinary(self, text: str) -> bytes:
+        """The ids of a text in which the strings of special tokens are text like any other."""
         # A single space between two visible characters always starts a piece, so texts are cut there and
         # repeated words are encoded once.
         chunks = text.split(" ") if not SPACES.search(text) else LONE_SPACE.split(text)
@@ -136,8 +137,8 @@ class BytePairCodec:
         if not text:
             return b""
         if self.special_split is None or not any(s in text for s in self.special):
-            return self._encode_plain(text)
-        return b"".join(np.int32(self.special[part]).tobytes() if part in self.special else self._encode_plain(part)
+            return self.encode_ordinary(text)
+        return b"".join(np.int32(self.special[part]).tobytes() if part in self.special else self.encode_ordinary(part)
                         for part in self.special_split.split(text) if part)
 
     def decode(self, ids: list[int]) -> str:

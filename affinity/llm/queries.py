@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import bpe, exact_dedup, packing, quality_net, repetition, shared_passages, sharding, simhash, site_style, toxicity, url_templates, whitening
+from affinity.llm import bpe, exact_dedup, packing, quality_net, repetition, shared_passages, sharding, simhash, site_style, token_alignment, toxicity, url_templates, whitening
 from affinity.llm.labels import held_out, labelled_sample
+from affinity.session import written
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
@@ -129,3 +130,15 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return whitening.whiten(vectors, whitener).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(whitener.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, and how usual its links are in the whole corpus."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = written(token_alignment.align_texts(documents, vocabulary("byte_bpe_50k.json"), model).select(
+        "doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "linked", "times"), "alignments")
+    return token_alignment.add_link_counts(aligned, len(token_alignment.piece_model(model).pieces.lengths)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
