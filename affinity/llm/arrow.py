@@ -45,11 +45,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def add_columns(df: DataFrame, column: str, outputs: dict[str, T.DataType],
-                compute: Callable[[pa.Array], Sequence[pa.Array]], keep: Sequence[str] | None = None) -> DataFrame:
+                compute: Callable[[pa.Array], Sequence[pa.Array]], keep: Sequence[str] | None = None,
+                limit: int = SLICE_BYTES) -> DataFrame:
     """Append the columns that ``compute`` derives from one text, binary or list column.
 
     ``keep`` names the input columns to pass through (all by default). An input column whose name an
-    output repeats is replaced by it. ``compute`` sees slices of bounded size, never a whole partition.
+    output repeats is replaced by it. ``compute`` sees slices of at most ``limit`` bytes, never a whole partition.
     """
     kept = [f for f in df.schema.fields
             if f.name.lower() not in {n.lower() for n in outputs} and (keep is None or f.name in keep)]
@@ -58,7 +59,7 @@ def add_columns(df: DataFrame, column: str, outputs: dict[str, T.DataType],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 made = compute(part.column(column))
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in carried] + list(made), names=names)
 

@@ -23,6 +23,8 @@ from affinity.session import written
 
 #: Counts of so many pairs are sent to the tasks at a time, at most 40 MB; a larger table is looked up in parts.
 MAX_PAIRS = 2_000_000
+#: Texts are aligned by so many bytes at a time, each of which takes some hundred bytes of memory.
+SLICE_BYTES = 400_000
 
 COLUMNS = {"n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(), "n_overlaps": T.LongType(),
            "groups": T.StringType(), "linked": T.ArrayType(T.LongType()), "times": T.ArrayType(T.IntegerType())}
@@ -163,7 +165,7 @@ def align_texts(df: DataFrame, definition: str, model: bytes, text: str = "text"
         kinds = (*(pa.int64(),) * 4, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()))
         return [pa.array(found[name], kind) for name, kind in zip(COLUMNS, kinds)]
 
-    return add_columns(df, text, COLUMNS, compute)
+    return add_columns(df, text, COLUMNS, compute, limit=SLICE_BYTES)
 
 
 def link_counts(aligned: DataFrame, size_b: int) -> DataFrame:

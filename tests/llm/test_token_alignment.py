@@ -1,6 +1,7 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 import sentencepiece
@@ -26,18 +27,14 @@ def plain_alignment(texts, folder):
                  for i in second.encode(text) for p in [second.id_to_piece(i)]]
             if any(b"".join(x for _, x in side) != (" " + text).encode() for side in (a, b)):
                 a, b = [], []
-        ends = []
-        for side in (a, b):
-            at, found = 0, {}
-            for i, data in side:
-                at += len(data)
-                found[at] = i
-            ends.append(found)
-        common, before = sorted(set(ends[0]) & set(ends[1])), 0
-        for end in common:
-            groups.append("|".join(",".join(str(i) for at, i in side.items() if before < at <= end) for side in ends))
-            links.append((ends[0][end], ends[1][end]))
-            before = end
+        ends = [list(accumulate(len(data) for _, data in side)) for side in (a, b)]
+        common, at = set(ends[0]) & set(ends[1]), [0, 0]
+        for end in sorted(common):
+            until = [side.index(end, start) + 1 for side, start in zip(ends, at)]
+            parts = [[i for i, _ in side[start:stop]] for side, start, stop in zip((a, b), at, until)]
+            groups.append("|".join(",".join(map(str, ids)) for ids in parts))
+            links.append((parts[0][-1], parts[1][-1]))
+            at = until
         results.append((len(a), len(b), ";".join(groups), links))
     counts, highest = Counter(link for r in results for link in r[3]), defaultdict(int)
     for (_, b), n in counts.items():
