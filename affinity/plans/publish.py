@@ -51,9 +51,8 @@ def publish(batch: DataFrame, index_root: str, base_index: DataFrame | None) ->
     batch_path = f"{index_root}/batches/{uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(batch_path)
     stored = spark.read.parquet(batch_path)
-    previous = idx.read_version(spark, index_root, base_index)
-    merged = stored if previous is None else idx.upsert_documents(previous, stored)
-    _, path = idx.write_version(merged, index_root)
+    previous, path = idx.update_version(
+        spark, index_root, lambda current: stored if current is None else idx.upsert_documents(current, stored), base_index)
     return stored, previous, path
 
 
@@ -99,9 +98,9 @@ def index_upsert(spark: SparkSession, data_dir: str, index_root: str | None = No
 def index_prune_job(spark: SparkSession, data_dir: str, index_root: str | None = None) -> DataFrame:
     """Drop documents whose item has left the clean catalog, and labels that lead nowhere, as a new index version."""
     root = index_root or f"{new_run_dir(spark, 'index-prune')}/index"
-    current = idx.read_version(spark, root, read_table(spark, data_dir, "index_docs"))
     live = cat.live_items(read_videos(spark, data_dir)).withColumnRenamed("item_id", "id")
-    _, path = idx.write_version(idx.prune_documents(current, live, labels.label_neighbor_id), root)
+    _, path = idx.update_version(spark, root, lambda current: idx.prune_documents(current, live, labels.label_neighbor_id),
+                                 read_table(spark, data_dir, "index_docs"))
     return spark.read.parquet(path)
 
 

@@ -48,8 +48,8 @@ def stream_index_upsert(spark: SparkSession, source: DataFrame, base_index: Data
     index = f"{root}/index"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = idx.read_version(spark, index, base_index)
-        idx.write_version(idx.upsert_documents(current, cat.to_documents(batch)), index)
+        documents = cat.to_documents(batch)
+        idx.update_version(spark, index, lambda current: idx.upsert_documents(current, documents), base_index)
 
     run_to_end(cat.clean_catalog(source), sink, f"{root}/checkpoint", "update")
     return idx.read_version(spark, index, base_index)

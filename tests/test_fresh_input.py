@@ -23,11 +23,12 @@ def add_videos(spark, folder, *items):
 def test_related_items_publish_new_crawls(spark, scratch):
     spark.createDataFrame([("x", [1.0, 0.5])], "word string, vector array<float>").write.parquet(f"{scratch}/tag_vectors.parquet")
     spark.createDataFrame([], "id string, title string, sim array<string>").write.parquet(f"{scratch}/index_docs.parquet")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     add_videos(spark, scratch, "a", "b")
     assert publish.related_items_fixed_job(spark, scratch).count() == 2
     add_videos(spark, scratch, "c")
     assert publish.related_items_fixed_job(spark, scratch).count() == 3
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def test_rankings_and_ingest_see_new_rows(spark, scratch):
