@@ -13,21 +13,11 @@ from pyspark.sql import types as T
 
 from affinity.session import written
 
-# Typed view of a rating document: a string or float where an integer belongs reads as null.
-RATING_DOC_TYPED = T.StructType([
-    T.StructField("userId", T.LongType()),
-    T.StructField("movieId", T.LongType()),
-    T.StructField("rating", T.DoubleType()),
-])
+RATING_DOC_FIELDS = ("userId", "movieId", "rating")
+# JSON types of numbers, as schema_of_variant names them.
+INTEGER_TYPE, NUMBER_TYPES = "BIGINT", "^(BIGINT|DOUBLE|DECIMAL)"
 # Seconds since 1970 that a timestamp can hold, years 1 to 9999.
 EPOCH_SECONDS = (-62135596800, 253402300799)
-# Raw view of the same fields: null only when the field is absent or JSON null.
-RATING_DOC_RAW = T.StructType([
-    T.StructField("userId", T.StringType()),
-    T.StructField("movieId", T.StringType()),
-    T.StructField("rating", T.StringType()),
-])
-
 RATINGS_CSV_SCHEMA = T.StructType([
     T.StructField("user_id", T.IntegerType()),
     T.StructField("item_id", T.IntegerType()),
@@ -54,24 +44,31 @@ def tag_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col: st
     integer of seconds since 1970; anything else there leaves it null and the document valid.
     """
     body = F.col(body_col)
-    # Parsers stop after the first value; inside a list, anything that follows the object is an error or a second item.
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull() & F.json_object_keys(body).isNotNull()
-    dated = T.StructType([*RATING_DOC_TYPED.fields, T.StructField("ts", T.LongType())])
-    typed, raw = F.from_json(body, dated, {"allowNonNumericNumbers": "false"}), F.from_json(body, RATING_DOC_RAW)
-    parsed = docs.select(F.col(doc_id_col).alias("doc_id"), body.alias("body"), typed.alias("_typed"), raw.alias("_raw"), alone.alias("_alone"))
-    missing, mistyped = F.lit(False), F.lit(False)
-    for field in RATING_DOC_TYPED.fieldNames():
-        missing |= F.col("_raw")[field].isNull()
-        mistyped |= F.col("_typed")[field].isNull()
-    reason = (F.when(~F.coalesce("_alone", F.lit(False)), "unparsable").when(missing, "missing_field").when(mistyped, "wrong_type"))
+
+    def value(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get("_parsed", f"$[{path}", kind)
+
+    # A parser stops after the first value; inside a list, anything that follows the object is an error or a second item.
+    parsed = docs.select(F.col(doc_id_col).alias("doc_id"), body.alias("body"),
+                         F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).alias("_parsed"))
+    names = {"_document": "0]", "ts": "0].ts", **{f: f"0].{f}" for f in RATING_DOC_FIELDS}}
+    typed = parsed.withColumn("_type", F.struct(*(F.schema_of_variant(value(path)).alias(name) for name, path in names.items())))
+    kind = F.col("_type")
+    alone = kind["_document"].startswith("OBJECT") & value("1]").isNull()
+    missing, mistyped = F.lit(False), ~kind["rating"].rlike(NUMBER_TYPES)
+    for field in RATING_DOC_FIELDS:
+        missing |= F.coalesce(kind[field], F.lit("VOID")) == "VOID"
+    for field in ("userId", "movieId"):
+        mistyped |= kind[field] != INTEGER_TYPE
+    rating = value("0].rating", "double")
+    reason = F.when(~F.coalesce(alone, F.lit(False)), "unparsable").when(missing, "missing_field").when(mistyped, "wrong_type")
     if half_stars:
-        reason = reason.when(~F.col("_typed.rating").isin(VALID_RATINGS), "bad_rating")
-    seconds = F.col("_typed.ts")
+        reason = reason.when(~rating.isin(VALID_RATINGS), "bad_rating")
+    seconds = F.when(kind["ts"] == INTEGER_TYPE, value("0].ts", "bigint"))
     good = F.col("reason").isNull()
-    return parsed.withColumn("reason", reason).select(
-        "doc_id", F.when(good, F.col("_typed.userId")).alias("user_id"), F.when(good, F.col("_typed.movieId")).alias("item_id"),
-        F.when(good, F.col("_typed.rating").cast("float")).alias("rating"),
+    return typed.withColumn("reason", reason).select(
+        "doc_id", F.when(good, value("0].userId", "bigint")).alias("user_id"), F.when(good, value("0].movieId", "bigint")).alias("item_id"),
+        F.when(good, rating.cast("float")).alias("rating"),
         F.when(good & seconds.between(*EPOCH_SECONDS), F.timestamp_seconds(seconds)).alias("rated_at"), "reason",
         F.when(~good, F.col("body")).alias("body"))
 
@@ -134,29 +131,22 @@ def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType, he
                         mode: str = "FAILFAST") -> DataFrame:
     """Read the first ``len(schema)`` columns of a CSV file by position, ignoring any later columns.
 
-    Rows whose field count differs from the schema are re-parsed on their own (later fields dropped,
-    missing ones null). A value that does not parse as its type fails the read in ``FAILFAST`` mode and
-    reads as null in ``PERMISSIVE`` mode. An empty field is null. Doubled quotes unescape.
+    Every row is parsed once, as text; its first fields are then converted. Missing fields are null, and so is an empty
+    one. A value that isn't of its type fails the read in ``FAILFAST`` mode and is null in ``PERMISSIVE`` mode. Doubled
+    quotes unescape.
     """
-    corrupt = "_corrupt_record"
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
-    raw = (spark.read.schema(with_corrupt).option("header", str(header).lower()).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", corrupt).option("escape", '"').csv(path))
-    typed_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    text_ddl = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    opts = {"escape": '"', "mode": "PERMISSIVE"}
-    again_typed = F.from_csv(F.col(corrupt), typed_ddl, opts)
-    again_text = F.from_csv(F.col(corrupt), text_ddl, opts)
-    cols, bad = [], F.lit(False)
-    for f in schema.fields:
-        text = again_text[f.name]
-        bad = bad | (text.isNotNull() & (text != "") & again_typed[f.name].isNull())
-        cols.append(F.when(F.col(corrupt).isNull(), F.col(f.name)).otherwise(again_typed[f.name]).alias(f.name))
-    bad = F.col(corrupt).isNotNull() & bad
-    if mode.upper() == "FAILFAST":
-        check = F.when(bad, F.raise_error(F.concat(F.lit("malformed CSV record: "), F.col(corrupt))))
-        return raw.filter(F.coalesce(check.cast("boolean"), F.lit(True))).select(*cols)
-    return raw.select(*cols)
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(as_text).option("header", str(header).lower()).option("escape", '"').csv(path)
+    columns = []
+    for field in schema.fields:
+        text = F.col(f"`{field.name}`")
+        # Conversion alone would accept white space around a number.
+        value = text if isinstance(field.dataType, T.StringType) else F.when(~text.rlike(r"\s"), text.try_cast(field.dataType))
+        if mode.upper() == "FAILFAST":
+            malformed = F.raise_error(F.concat(F.lit(f"malformed CSV field {field.name}: "), text)).cast(field.dataType)
+            value = F.when(text.isNotNull() & value.isNull(), malformed).otherwise(value)
+        columns.append(value.alias(field.name))
+    return raw.select(*columns)
 
 
 def read_ratings_csv(spark: SparkSession, path: str, header: bool = False, mode: str = "FAILFAST") -> DataFrame:
