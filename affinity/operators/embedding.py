@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.vectors import as_double_array
-from affinity.operators.joins import BROADCAST_BUDGET_BYTES, vector_row_bytes
+from affinity.operators.joins import BROADCAST_BUDGET_BYTES, measured_bytes
 
-
-#: MLlib trains one copy of the model in each partition and averages them, so another number learns other vectors.
-TRAINING_PARTITIONS = 1
+#: MLlib trains one copy of the model in each partition and adds up what they learn, so another number learns other vectors.
+TRAINING_PARTITIONS = 8
 
 
 def fit_tag_model(docs: DataFrame, tags_col: str = "tags", order_col: str = "id", vector_size: int = 300,
@@ -28,8 +27,9 @@ def fit_tag_model(docs: DataFrame, tags_col: str = "tags", order_col: str = "id"
     """Train Word2Vec with each tag list as one sentence, in ``order_col`` order, with a fixed seed.
 
     Word2Vec's result depends on the order of the sentences and on how many partitions they are trained in, so the
-    input is sorted and the number of partitions is a parameter that follows neither the data nor the cluster. One
-    partition keeps the order exactly; for a catalog too large for it, pass a larger number and keep it.
+    input is sorted and the number of partitions is a parameter that follows neither the data nor the cluster. The same
+    seed then gives the same vectors up to the order in which the partitions' results are added (about the third
+    decimal); with one partition they are equal to the last bit.
     """
     sentences = docs.select(order_col, tags_col).orderBy(order_col)
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, maxIter=max_iter, windowSize=window_size,
@@ -103,16 +103,16 @@ def embed_items(items: DataFrame, tag_vectors: DataFrame, id_col: str = "id", ta
     words = tag_vectors.select(F.col(word_col).alias("_tag"), as_double_array(vector_col).alias("_vec"))
     dims = vector_dims(words, "_vec")
     rows = items.select(F.col(id_col).alias("id"), F.col(tags_col).alias("tags")).filter(F.size("tags") > 0)
-    budget_rows = max(1, BROADCAST_BUDGET_BYTES // vector_row_bytes(dims))
-    if words.count() <= budget_rows:
+    if measured_bytes(words) <= BROADCAST_BUDGET_BYTES:
         import numpy as np
         import pyarrow as pa
 
-        pairs = words.collect()
-        matrix = np.zeros((len(pairs) + 1, dims))
-        for i, r in enumerate(pairs):
-            matrix[i] = r["_vec"]
-        vocabulary = rows.sparkSession.sparkContext.broadcast((pa.array([r["_tag"] for r in pairs], pa.string()), matrix))
+        # The last row of the matrix stands for tags without a vector.
+        table = words.toArrow().combine_chunks()
+        matrix = np.zeros((table.num_rows + 1, dims))
+        matrix[:-1] = table.column("_vec").combine_chunks().flatten().to_numpy().reshape(table.num_rows, dims)
+        tags = table.column("_tag").combine_chunks().cast(pa.string())
+        vocabulary = rows.sparkSession.sparkContext.broadcast((tags, matrix))
         id_type = rows.schema["id"].dataType.simpleString()
         return rows.mapInArrow(_make_pooler(vocabulary), f"id {id_type}, vector array<double>")
     exploded = rows.select("id", F.size("tags").alias("_n"), F.explode("tags").alias("_tag"))

@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.vectors import as_double_array, dot
-from affinity.operators.joins import broadcast_if_bounded, spread, vector_row_bytes
+from affinity.operators.joins import broadcast_if_bounded, spread
 from affinity.operators.similarity import top_k_cross
 
 INT32_MAX = 2**31 - 1
+# Blocks of users and of items that ALS works on, whatever the cluster.
+ALS_BLOCKS = 16
 
 
 def checked_int_id(col: str) -> F.Column:
@@ -40,15 +42,18 @@ def training_rows(ratings: DataFrame, rating_col: str = "rating") -> DataFrame:
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = 42,
             user_col: str = "user_id", item_col: str = "item_id", rating_col: str = "rating",
-            cold_start: str = "drop", num_blocks: int | None = None) -> ALSModel:
-    """Fit explicit-feedback ALS on rows with a non-null rating. Ids must fit in 32 bits."""
+            cold_start: str = "drop", num_blocks: int = ALS_BLOCKS) -> ALSModel:
+    """Fit explicit-feedback ALS on rows with a non-null rating. Ids must fit in 32 bits.
+
+    The first factors are drawn block by block, so another number of blocks gives another model from the same seed. The
+    default therefore doesn't follow the cluster; raise it for more ratings than so many tasks can hold, and keep it.
+    """
     rows = training_rows(ratings, rating_col).select(
         checked_int_id(user_col).alias(user_col), checked_int_id(item_col).alias(item_col),
         F.col(rating_col).cast("float").alias(rating_col))
-    blocks = num_blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
               userCol=user_col, itemCol=item_col, ratingCol=rating_col, coldStartStrategy=cold_start,
-              numUserBlocks=blocks, numItemBlocks=blocks)
+              numUserBlocks=num_blocks, numItemBlocks=num_blocks)
     return als.fit(rows)
 
 
@@ -65,11 +70,9 @@ def predict_with_factors(ratings: DataFrame, user_factors: DataFrame, item_facto
 
     The item side is broadcast when its size is bounded; a hot item then costs nothing extra.
     """
-    dims = 64
     uf = user_factors.select(F.col("id").alias(user_col), as_double_array("features").alias("_uf"))
     itf = broadcast_if_bounded(
-        item_factors.select(F.col("id").alias(item_col), as_double_array("features").alias("_if")),
-        vector_row_bytes(dims))
+        item_factors.select(F.col("id").alias(item_col), as_double_array("features").alias("_if")))
     joined = spread(ratings).join(uf, user_col, how).join(itf, item_col, how)
     cols = [c for c in ratings.columns]
     return joined.select(*cols, dot("_uf", "_if").cast("float").alias("prediction"))
@@ -86,7 +89,7 @@ def cold_start_counts(ratings: DataFrame, user_factors: DataFrame, item_factors:
                       user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
     """``(reason, n)``: rating rows a factor model cannot score, by the missing side (user, item, both)."""
     users = user_factors.select(F.col("id").alias(user_col), F.lit(True).alias("_hu"))
-    items = broadcast_if_bounded(item_factors.select(F.col("id").alias(item_col), F.lit(True).alias("_hi")), 96)
+    items = broadcast_if_bounded(item_factors.select(F.col("id").alias(item_col), F.lit(True).alias("_hi")))
     flagged = ratings.select(user_col, item_col).join(users, user_col, "left").join(items, item_col, "left")
     hu, hi = F.col("_hu").isNotNull(), F.col("_hi").isNotNull()
     reason = F.when(~hu & hi, "user").when(hu & ~hi, "item").when(~hu & ~hi, "both")
@@ -217,7 +220,7 @@ def least_squares_step(ratings: DataFrame, fixed: DataFrame, solve_for: str, joi
     """
     f = fixed.select(F.col("id").alias(join_on), as_double_array("features").alias("_y"))
     if broadcast_fixed:
-        f = broadcast_if_bounded(f, vector_row_bytes(64))
+        f = broadcast_if_bounded(f)
     rows = ratings.select(solve_for, join_on, F.col(rating_col).cast("double").alias(rating_col)).join(f, join_on, "inner")
     key_type = rows.schema[solve_for].dataType.simpleString()
     partial = rows.select(solve_for, rating_col, "_y").sortWithinPartitions(solve_for).mapInArrow(
@@ -242,7 +245,7 @@ def refine_factors(ratings: DataFrame, user_factors: DataFrame, item_factors: Da
     items = item_factors.select("id", as_double_array("features").alias("features"))
     rows = (training_rows(ratings, rating_col).select(user_col, item_col, rating_col)
             .join(users.select(F.col("id").alias(user_col)), user_col, "left_semi")
-            .join(broadcast_if_bounded(items.select(F.col("id").alias(item_col)), 16), item_col, "left_semi"))
+            .join(broadcast_if_bounded(items.select(F.col("id").alias(item_col))), item_col, "left_semi"))
     rows = rows.checkpoint(eager=True)
     for _ in range(iterations):
         items = least_squares_step(rows, users, item_col, user_col, reg_param, rating_col).select(

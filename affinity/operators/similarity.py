@@ -32,15 +32,14 @@ from pyspark.sql import types as T
 from affinity.functions.vectors import as_double_array, is_zero_vector
 from affinity.session import written
 
-# Largest block of a top-k tile (rows); a tile's products are computed in chunks, so this bounds the
-# tile's input, not a score matrix. All-pairs tiles emit every score and use small blocks instead.
-TOPK_MAX_BLOCK_ROWS = 262_144
+# Largest block of a top-k tile (bytes of its vectors as doubles; a tile holds two blocks). Its products are computed
+# in chunks, so this bounds the tile's input, not a score matrix. All-pairs tiles emit every score and use small blocks.
+TOPK_BLOCK_BYTES = 128 << 20
 PAIRS_BLOCK_ROWS = 1024
 MIN_BLOCK_ROWS = 128
 # Chunk of a product computed at once: query rows x candidate rows (2048 x 8192 doubles = 128 MiB).
 CHUNK_ROWS = 2048
 CHUNK_COLS = 8192
-DEFAULT_BLOCK_ROWS = TOPK_MAX_BLOCK_ROWS
 
 
 def prepare_vectors(vectors: DataFrame, id_col: str = "id", vector_col: str = "vector",
@@ -53,6 +52,16 @@ def prepare_vectors(vectors: DataFrame, id_col: str = "id", vector_col: str = "v
     return v
 
 
+def measured(vectors: DataFrame) -> tuple[int, int]:
+    """Number of rows and the length of the longest vector, of a table that is cheap to read."""
+    row = vectors.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("dims")).first()
+    return row["n"], row["dims"]
+
+
+def rows_per_block(dims: int) -> int:
+    return max(MIN_BLOCK_ROWS, TOPK_BLOCK_BYTES // (8 * max(dims, 1)))
+
+
 def _self_blocks(n: int, block_rows: int, parallelism: int) -> int:
     """Fewest blocks that respect ``block_rows`` and give about two tiles per core.
 
@@ -270,19 +279,22 @@ def _self_tiles(v: DataFrame, n_blocks: int) -> DataFrame:
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("_lo", F.least("_blk", "_other"))
         .withColumn("_hi", F.greatest("_blk", "_other"))
-        .withColumn("_tile", F.col("_lo") * n_blocks + F.col("_hi"))
+        # Tiles are numbered without gaps, so that each goes to a partition of its own.
+        .withColumn("_tile", F.expr(f"int(_lo * {n_blocks} - _lo * (_lo - 1) div 2 + _hi - _lo)"))
         .drop("_other")
     )
-    return tiles.repartition(n_blocks * (n_blocks + 1) // 2, "_tile")
+    return tiles.repartitionById(n_blocks * (n_blocks + 1) // 2, "_tile")
 
 
 def _run_self(v: DataFrame, mode: str, k: int | None, decimals: int | None, metric: str,
-              block_rows: int, n_blocks: int | None, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> tuple[DataFrame, int]:
+              block_rows: int | None, n_blocks: int | None, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS),
+              stored: bool = False) -> tuple[DataFrame, int]:
     spark = v.sparkSession
     if n_blocks is None:
-        # Sizing the tiles needs the row count; keep the vectors so the count and the tiles share one pass.
-        v = written(v, "vectors")
-        n_blocks = _self_blocks(v.count(), block_rows, spark.sparkContext.defaultParallelism)
+        # Sizing the tiles needs the row count; unless the vectors are stored, keep them so that both share one pass.
+        v = v if stored else written(v, "vectors")
+        n, dims = measured(v)
+        n_blocks = _self_blocks(n, block_rows or rows_per_block(dims), spark.sparkContext.defaultParallelism)
     id_type = _id_type(v)
     schema = f"id {id_type}, neighbor_id {id_type}, score double"
     if mode.endswith("topk"):
@@ -298,16 +310,17 @@ def _merge_top_k(candidates: DataFrame, k: int, query: str = "id", candidate: st
 
 
 def top_k_similar(vectors: DataFrame, k: int = 20, decimals: int | None = 4, id_col: str = "id",
-                  vector_col: str = "vector", block_rows: int = DEFAULT_BLOCK_ROWS,
-                  n_blocks: int | None = None, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
+                  vector_col: str = "vector", block_rows: int | None = None, n_blocks: int | None = None,
+                  chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS), stored: bool = False) -> DataFrame:
     """Each item's ``k`` most similar other items by cosine: ``(id, neighbor_id, score, rank)``.
 
     Scores are rounded half up to ``decimals`` places *before* ranking (``None`` ranks on the raw
     cosine), ties go to the smaller neighbour id, zero vectors have no list and are never a neighbour,
-    and negative scores are kept, so every item gets ``min(k, N - 1)`` rows.
+    and negative scores are kept, so every item gets ``min(k, N - 1)`` rows. Say with ``stored`` that ``vectors`` come
+    straight from a table; computed ones are written down once before they are counted and compared.
     """
     v = prepare_vectors(vectors, id_col, vector_col, drop_zero=True)
-    cand, blocks = _run_self(v, "self_topk", k, decimals, "cosine", block_rows, n_blocks, chunks)
+    cand, blocks = _run_self(v, "self_topk", k, decimals, "cosine", block_rows, n_blocks, chunks, stored)
     ranked = cand if blocks == 1 else _merge_top_k(cand, k)
     return ranked.select("id", "neighbor_id", "score", F.col("rank").cast("int").alias("rank"))
 
@@ -332,7 +345,7 @@ def symmetric_pair_scores(vectors: DataFrame, decimals: int | None = 4, id_col:
 
 def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric: str = "dot",
                 decimals: int | None = None, id_col: str = "id", vector_col: str = "features",
-                block_rows: int = DEFAULT_BLOCK_ROWS, exclude_self: bool = False,
+                block_rows: int | None = None, exclude_self: bool = False,
                 chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
     """For every query row, the ``k`` best candidate rows by ``metric``: ``(id, neighbor_id, score, rank)``.
 
@@ -345,28 +358,30 @@ def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric:
     c = c.withColumn("id", F.col("id").cast(q.schema["id"].dataType))
     spark = q.sparkSession
     q, c = written(q, "queries"), written(c, "candidates")
-    bq, bc = _cross_blocks(q.count(), c.count(), block_rows, spark.sparkContext.defaultParallelism)
+    (nq, dims), (nc, _) = measured(q), measured(c)
+    bq, bc = _cross_blocks(nq, nc, block_rows or rows_per_block(dims), spark.sparkContext.defaultParallelism)
     qt = (q.withColumn("_side", F.lit(0)).withColumn("_qb", F.pmod(F.xxhash64("id"), F.lit(bq)))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))))
     ct = (c.withColumn("_side", F.lit(1)).withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(bc)))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    tiles = qt.unionByName(ct).withColumn("_tile", F.col("_qb") * bc + F.col("_cb"))
-    cand = score_tiles(tiles, bq * bc, k, metric, decimals, exclude_self, chunks)
+    tiles = qt.unionByName(ct).withColumn("_tile", (F.col("_qb") * bc + F.col("_cb")).cast("int"))
+    cand = score_tiles(tiles.repartitionById(bq * bc, "_tile"), k, metric, decimals, exclude_self, chunks)
     ranked = cand if bc == 1 else _merge_top_k(cand, k)
     return ranked.select("id", "neighbor_id", "score", F.col("rank").cast("int").alias("rank"))
 
 
-def score_tiles(tiles: DataFrame, n_tiles: int, k: int, metric: str = "dot", decimals: int | None = None,
+def score_tiles(tiles: DataFrame, k: int, metric: str = "dot", decimals: int | None = None,
                 exclude_self: bool = False, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
     """Per-tile top-k for ``(_tile, _side, id, vector)`` rows: side 0 queries, side 1 candidates.
 
+    The caller deals the tiles to partitions.
+
     Returns ``(id, neighbor_id, score, rank)`` candidates, ``k`` per query and tile.
     """
     id_type = _id_type(tiles)
     schema = f"id {id_type}, neighbor_id {id_type}, score double, rank int"
     kernel = _make_kernel("cross_topk", k, decimals, metric, exclude_self, chunk_rows=chunks[0], chunk_cols=chunks[1])
-    grouped = tiles.select("_tile", "_side", "id", "vector").repartition(max(1, n_tiles), "_tile")
-    return grouped.groupBy("_tile").applyInArrow(kernel, schema)
+    return tiles.select("_tile", "_side", "id", "vector").groupBy("_tile").applyInArrow(kernel, schema)
 
 
 def neighbor_lists(ranked: DataFrame, id_col: str = "id", neighbor_col: str = "neighbor_id",

@@ -62,15 +62,19 @@ def trial_items(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     return cat.limit_items(item_documents(spark, data_dir), n)
 
 
-def latest_save_date(clean: DataFrame):
-    """The most recent save date in the clean catalog: the day a daily run would report on."""
-    return clean.agg(F.max("save_date")).first()[0]
+def latest_save_date(spark: SparkSession, data_dir: str):
+    """The most recent save date in the clean catalog: the day a daily run would report on.
+
+    An item's latest tagged crawl stays in the clean catalog, so the latest of all tagged crawls does; no need to clean.
+    """
+    tagged = cat.filter_tagged(read_videos(spark, data_dir).select("item_id", "tags", "save_date")).filter("item_id is not null")
+    return tagged.agg(F.max("save_date")).first()[0]
 
 
 def trending(spark: SparkSession, data_dir: str, run_date=None, n: int = 3) -> DataFrame:
     """The day's ``n`` most-watched clean items; ``run_date`` defaults to the latest save date."""
     clean = clean_videos(spark, data_dir, "title", "watch")
-    day = run_date if run_date is not None else latest_save_date(clean)
+    day = run_date if run_date is not None else latest_save_date(spark, data_dir)
     return digest.trending(clean, day, n)
 
 

@@ -156,6 +156,6 @@ def daily_digest_job(spark: SparkSession, data_dir: str, run_date=None, elapsed_
         elapsed_minutes = int((time.monotonic() - started) // 60)
     growth = idx.index_growth(previous, batch)
     clean = clean_videos(spark, data_dir, "title", "watch")
-    day = run_date if run_date is not None else latest_save_date(clean)
+    day = run_date if run_date is not None else latest_save_date(spark, data_dir)
     top = digest.trending(clean, day)
     return digest.digest_messages(growth, top, elapsed_minutes, base_url, templates)

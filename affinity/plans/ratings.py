@@ -113,7 +113,7 @@ def requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "serve_requests").select("user_id").distinct()
     rated = read_table(spark, data_dir, "ratings").select("user_id").join(
-        broadcast_if_bounded(requests, 16), "user_id", "left_semi")
+        broadcast_if_bounded(requests), "user_id", "left_semi")
     return rated.distinct()
 
 
@@ -126,7 +126,7 @@ def top_items_for_users(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def attach_titles(ranked: DataFrame, titles_df: DataFrame) -> DataFrame:
     """Add each ranked item's title (null when it has none), keeping every ranked row."""
-    t = broadcast_if_bounded(titles_df.select("item_id", "title"), 256)
+    t = broadcast_if_bounded(titles_df.select("item_id", "title"))
     return ranked.join(t, "item_id", "left").select("user_id", "rank", "item_id", "score", "title")
 
 
@@ -195,7 +195,7 @@ def als_train_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     fx.top_items_for(uf, itf, k).write.mode("errorifexists").parquet(f"{out}/top_items_per_user")
     fx.top_users_for(itf, uf, k).write.mode("errorifexists").parquet(f"{out}/top_users_per_item")
     requests = read_table(spark, data_dir, "serve_requests").select(F.col("user_id").alias("id")).distinct()
-    requested = uf.join(broadcast_if_bounded(requests, 16), "id", "left_semi")
+    requested = uf.join(broadcast_if_bounded(requests), "id", "left_semi")
     fx.top_items_for(requested, itf, k).write.mode("errorifexists").parquet(f"{out}/top_items_for_requested_users")
     error = fx.rmse(model.transform(rows)).first()
     n_train = spark.read.parquet(f"{out}/training_rows").count()
@@ -220,7 +220,7 @@ def als_new_users_job(spark: SparkSession, data_dir: str, k: int = 5, reg_param:
     unknown = (read_table(spark, data_dir, "serve_requests").select("user_id").distinct()
                .join(uf.select(F.col("id").alias("user_id")), "user_id", "left_anti"))
     rows = fx.training_rows(read_table(spark, data_dir, "ratings")).join(
-        broadcast_if_bounded(unknown, 16), "user_id", "left_semi")
+        broadcast_if_bounded(unknown), "user_id", "left_semi")
     users = written(fx.least_squares_step(rows, itf, "user_id", "item_id", reg_param, broadcast_fixed=True), "new-users")
     ranked = fx.top_k_cross(users.withColumnRenamed("user_id", "id"), itf, k=k, metric="dot", vector_col="features")
     named = title_lines_ingest(spark, data_dir, quarantine_dir)
@@ -243,7 +243,7 @@ def titled_items_for_user(factors: DataFrame, titles_df: DataFrame, user_id: int
     user = factors.filter((F.col("side") == "user") & (F.col("id") == F.lit(user_id))).select("id", "features")
     products = factors.filter(F.col("side") == "product").select("id", "features")
     ranked = fx.top_k_cross(user, products, k=n, metric="dot", vector_col="features")
-    t = broadcast_if_bounded(titles_df.select(F.col("item_id").cast("bigint").alias("item_id"), "title"), 256)
+    t = broadcast_if_bounded(titles_df.select(F.col("item_id").cast("bigint").alias("item_id"), "title"))
     out = ranked.select("rank", F.col("neighbor_id").cast("bigint").alias("item_id"), "score").join(t, "item_id", "left")
     return out.select("rank", "item_id", "title", F.col("score").cast("double").alias("score"))
 

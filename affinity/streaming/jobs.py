@@ -98,7 +98,7 @@ def stream_serve_requests(spark: SparkSession, source: DataFrame, ratings: DataF
     def sink(batch: DataFrame, batch_id: int) -> None:
         requests = written(batch.select("request_id", "user_id"), "requests")
         users = requests.select(F.col("user_id").alias("id")).distinct()
-        ranked = fx.top_items_for(servable.join(broadcast_if_bounded(users, 16), "id", "left_semi"), item_factors, k)
+        ranked = fx.top_items_for(servable.join(broadcast_if_bounded(users), "id", "left_semi"), item_factors, k)
         label = F.coalesce(F.col("title"), F.col("item_id").cast("string"))
         lists = (ranked.join(named, "item_id", "left")
                  .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("rank", label.alias("t")))).alias("_l"))

@@ -21,7 +21,10 @@ def test_tag_model_learns_every_tag_with_a_fixed_seed(spark):
     again = {r.word: r.vector for r in tag_vectors_from_model(fit_tag_model(docs, vector_size=8, seed=1)).collect()}
     assert set(first) == {"t0", "t1", "t2", "t3", "t4", "T0"}
     assert all(len(v) == 8 for v in first.values())
-    assert first == again
+    # The partitions' results are added up in any order.
+    assert all(first[w] == pytest.approx(again[w], abs=0.01) for w in first)
+    exact = [{r.word: r.vector for r in tag_vectors_from_model(fit_tag_model(docs, vector_size=8, seed=1, num_partitions=1)).collect()} for _ in range(2)]
+    assert exact[0] == exact[1]
 
 
 def test_pooling_matches_word2vec_transform(spark):

@@ -82,3 +82,22 @@ def test_legacy_factor_layout(spark, scratch):
     spark.createDataFrame([(7, [0.5, 0.5])], "id int, features array<double>").write.parquet(f"{root}/data/product")
     rows = sorted(map(tuple, models.read_legacy_factors(spark, root).collect()))
     assert rows == [("product", 7, [0.5, 0.5]), ("user", 1, [1.0, 2.0])]
+
+
+def test_models_do_not_depend_on_how_ratings_are_partitioned(spark):
+    rng = np.random.default_rng(7)
+    rows = [(u, i, float(rng.integers(1, 11)) / 2) for u in range(60) for i in range(25) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    first, again = ({(r.side, r.id): r.features for r in fx.model_factors(fx.fit_als(ratings.repartition(n), rank=3)).collect()} for n in (2, 11))
+    assert first.keys() == again.keys()
+    assert all(first[k] == pytest.approx(again[k], abs=1e-2) for k in first)
+
+
+def test_lookup_tables_are_measured_before_they_are_broadcast(spark):
+    from affinity.operators.joins import broadcast_if_bounded, measured_bytes
+
+    titles = spark.createDataFrame([(1, "x" * 1000, [1.0] * 50), (2, None, None)], "id bigint, title string, features array<double>")
+    size = measured_bytes(titles)
+    assert 1400 <= size <= 1700 and measured_bytes(titles.filter("false")) == 0
+    plans = [broadcast_if_bounded(titles, budget)._jdf.queryExecution().analyzed().toString() for budget in (size, size - 1)]
+    assert ["Hint" in p for p in plans] == [True, False]

@@ -1,3 +1,5 @@
+import pytest
+
 from affinity.sources import ratings as rs
 
 
@@ -56,3 +58,21 @@ def test_validate_ratings(spark):
     usable, bad = rs.validate_ratings(df)
     assert usable.count() == 3
     assert sorted((r.item_id, r.reason) for r in bad.collect()) == [(3, "null_rating"), (4, "bad_rating"), (5, "bad_rating")]
+
+
+def test_a_document_is_parsed_once(spark):
+    docs = spark.createDataFrame([("d", "{}")], "doc_id string, body string")
+    plan = rs.tag_rating_documents(docs, half_stars=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and "from_json" not in plan
+
+
+def test_positional_rows_of_any_length(spark, scratch):
+    with open(f"{scratch}/ratings.csv", "w") as file:
+        file.write('1,2,3.5,x,"y"\n2,3\n"3","4",5\n4,5,\n')
+    assert sorted(map(tuple, rs.read_ratings_csv(spark, scratch).collect())) == [(1, 2, 3.5), (2, 3, None), (3, 4, 5.0), (4, 5, None)]
+    with open(f"{scratch}/ratings.csv", "a") as file:
+        file.write("x,1,2\n 5,1,2\n")
+    found = rs.read_ratings_csv(spark, scratch, mode="PERMISSIVE").filter("user_id is null").count()
+    assert found == 2
+    with pytest.raises(Exception, match="malformed CSV"):
+        rs.read_ratings_csv(spark, scratch).collect()

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from affinity.functions import labels
 from affinity.operators import similarity as sim
@@ -134,3 +135,13 @@ def test_plan_is_tiled_and_limited(spark, capsys):
     assert "FlatMapGroupsInArrow" in plan and "WindowGroupLimit" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_every_tile_has_a_partition_of_its_own_and_blocks_are_bounded_in_bytes(spark):
+    rows = spark.range(900).select("id", F.array(F.rand(1), F.rand(2)).alias("vector"))
+    for n_blocks in (1, 2, 5):
+        tiles = sim._self_tiles(rows, n_blocks).select("_tile", F.spark_partition_id().alias("at")).distinct().collect()
+        assert sorted(r["at"] for r in tiles) == sorted(r["_tile"] for r in tiles) == list(range(n_blocks * (n_blocks + 1) // 2))
+    assert sim.rows_per_block(300) * 300 * 8 <= sim.TOPK_BLOCK_BYTES
+    plan = sim.top_k_similar(rows, k=3, stored=True)._jdf.queryExecution().executedPlan().toString()
+    assert "shufflepartitionidpassthrough" in plan and plan.count("Exchange") == 2  # the tiles, and the merge by item
