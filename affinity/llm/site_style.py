@@ -1,7 +1,7 @@
 """The main text of web pages, told from boilerplate by what the pages of a site have in common.
 
 Every page is read as a tree of elements. Elements that are no part of an article by their markup (menus,
-headers, footers, forms, adverts, comments and so on) are left out, unless they hold the article. The trees of one host are then merged: an
+headers, footers, forms, adverts, comments and so on) are left out, unless they hold the article or most of the text. The trees of one host are then merged: an
 element's position in the tree collects, over all pages, the arrangements of its children and its texts. If
 these hardly differ from page to page, their entropy is low, and so is the importance of that branch of the
 site's style tree; low branches are removed from each page. So is a single text that most pages with its branch
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,45 +46,91 @@ _BOILERPLATE_WORDS = {
     "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar",
     "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-#: Elements that hold the page or its article: neither they nor what they lie in are boilerplate, whatever the names.
+#: Of these, names of what readers wrote or of links to other articles, which may themselves be marked as articles.
+_REPLY_WORDS = {"comment", "comments", "disqus", "related"}
+#: Elements that hold the page or its article: they aren't judged by their names.
 _CONTENT = {"html", "body", "main", "article"}
 #: A new element of the first kind ends an open one of the second, up to the next element that can hold both.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
 
 
-def _boilerplate(tag: str, names: str, in_article: bool) -> bool:
-    if tag in _CONTENT:
-        return False
-    if tag in _BOILERPLATE or tag == "header" and not in_article:
-        return True
-    return not names.isspace() and not _BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+def _number(*parts: str | int) -> int:
+    text = "\0".join(map(str, parts)).encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
 
-def page_blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, set[str]]]:
-    """The text blocks of a page as (path of elements, text), and for each path the arrangements of children."""
-    blocks: list[tuple[str, str]] = []
-    arranged: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, list[str]]] = [("", "", [])]  # tag, path, children so far
-    # Open boilerplate elements: tag, depth, and how many blocks and arrangements there were before.
-    dropped: list[tuple[str, int, int, int]] = []
+class _Element:
+    """An open or closed element. ``branch`` stands for its own name and those of all elements around it."""
+
+    __slots__ = ("tag", "parent", "branch", "names", "in_article", "children", "last_child", "size", "paragraphs", "articles", "gone")
+
+    def __init__(self, tag: str, parent: _Element | None, branch: int, names: str, in_article: bool):
+        self.tag, self.parent, self.branch, self.names, self.in_article = tag, parent, branch, names, in_article
+        self.children, self.last_child = 0, ""
+        self.size = self.paragraphs = self.articles = 0
+        self.gone = False
+
+
+def _words(names: str) -> set[str]:
+    return _BOILERPLATE_WORDS.intersection(re.split(r"[^a-z]+", names.lower())) if names else set()
+
+
+def _mark_boilerplate(elements: list[_Element], blocks: list[tuple[_Element, str]]) -> None:
+    """Set ``gone`` on elements that are no part of the page's article, and on all that lie in them.
+
+    Menus, footers and the like go by their tag. Elements with telling names go too, unless they hold an article, or most
+    of the page's text in paragraphs. Comments and related links may consist of articles themselves; they go whenever
+    the page has another one.
+    """
+    replies = {e for e in elements if e.tag not in _CONTENT and _words(e.names) & _REPLY_WORDS}
+    in_replies: set[_Element] = set()
+    for e in elements:
+        if e in replies or e.parent in in_replies:
+            in_replies.add(e)
+    for e in reversed(elements):
+        e.articles += e.tag in ("article", "main") and e not in in_replies
+        e.paragraphs += e.tag == "p"
+        if e.parent:
+            e.parent.articles += e.articles
+            e.parent.paragraphs += e.paragraphs
+    for e in elements:
+        by_tag = e.tag in _BOILERPLATE and not (e.tag == "form" and e.articles) or e.tag == "header" and not e.in_article
+        e.gone = by_tag or bool(e.parent and e.parent.gone)
+    for e, text in blocks:
+        e.size += 0 if e.gone else len(text)
+    for e in reversed(elements):
+        if e.parent:
+            e.parent.size += e.size
+    page = elements[0]
+    article_left = any(e.tag in ("article", "main") and not e.gone and e not in in_replies for e in elements)
+    for e in elements:
+        if e.parent and e.parent.gone:
+            e.gone = True
+        elif not e.gone and e.tag not in _CONTENT and _words(e.names):
+            most = 2 * e.size > page.size and e.paragraphs > 0
+            e.gone = article_left or not most if e in replies else not (e.articles or most)
+
+
+def page_blocks(page: str) -> tuple[list[tuple[int, str]], dict[int, set[int]]]:
+    """The text blocks of a page as (branch, text), and for each branch the arrangements of its children."""
+    root = _Element("", None, 0, "", False)
+    elements, stack, opened = [root], [root], Counter()
+    blocks: list[tuple[_Element, str]] = []
     words: list[str] = []
 
     def end_block() -> None:
         if words:
             text = " ".join(html.unescape("".join(words)).split())
             if text:
-                blocks.append((stack[-1][1], text))
+                blocks.append((stack[-1], text))
             words.clear()
 
-    def close(depth: int) -> None:
+    def close() -> str:
         end_block()
-        while len(stack) > depth:
-            _, path, children = stack.pop()
-            arranged.append((path, ">".join(children)))
-            if dropped and len(stack) < dropped[-1][1]:
-                _, _, n_blocks, n_arranged = dropped.pop()
-                del blocks[n_blocks:], arranged[n_arranged:]
+        closed = stack.pop()
+        opened[closed.tag] -= 1
+        return closed.tag
 
     at = 0
     while found := _TAG.search(page, at):
@@ -94,12 +141,11 @@ def page_blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, set[str]]]:
             continue
         tag = tag.lower()
         if found[1]:
-            if tag in ("br", "p") and tag != stack[-1][0]:
+            if tag in ("br", "p") and tag != stack[-1].tag:
                 end_block()
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    close(depth)
-                    break
+            if opened[tag]:
+                while close() != tag:
+                    pass
             continue
         if tag in _RAW:
             ending = re.compile(f"</{tag}", re.I).search(page, at)
@@ -113,35 +159,27 @@ def page_blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, set[str]]]:
                 end_block()
             continue
         names = " ".join(filter(None, (n for m in _NAMES.findall(found[3]) for n in m))) if "=" in found[3] else ""
-        boilerplate = _boilerplate(tag, names, any(t in ("article", "main") for t, _, _ in stack))
-        if tag in _INLINE and not boilerplate:
+        if tag in _INLINE and not _words(names):
             continue
         end_block()
-        if tag not in _INLINE:
-            # A paragraph ends where the next block begins.
-            if stack[-1][0] == "p":
-                close(len(stack) - 1)
-            elif stack[-1][0] in _CLOSES.get(tag, ()):
-                close(len(stack) - 1)
-        _, parent, children = stack[-1]
+        # A paragraph ends where the next block begins, and a page's head where anything that is shown does.
+        if stack[-1].tag == "head" or tag not in _INLINE and (stack[-1].tag == "p" or stack[-1].tag in _CLOSES.get(tag, ())):
+            close()
+        parent = stack[-1]
         name = re.sub(r"\d+", "0", f"{tag}.{names}" if names else tag)
-        if not children or children[-1] != name:  # one more of the same is the same arrangement
-            children.append(name)
-        stack.append((tag, f"{parent}/{name}", []))
-        if boilerplate:
-            dropped.append((tag, len(stack), len(blocks), len(arranged)))
-        elif tag in _CONTENT and (tag != "article" or all(t == "form" or t not in _BOILERPLATE for t, *_ in dropped)):
-            dropped.clear()  # an article in a menu, footer or aside is a teaser
+        if parent.last_child != name:  # one more of the same is the same arrangement
+            parent.children, parent.last_child = _number(parent.children, name), name
+        stack.append(_Element(tag, parent, _number(parent.branch, name), names, bool(opened["article"] + opened["main"])))
+        elements.append(stack[-1])
+        opened[tag] += 1
     words.append(page[at:])
-    close(1)
-    arrangements: dict[str, set[str]] = {}
-    for path, children in arranged:
-        arrangements.setdefault(path, set()).add(children)
-    return blocks, arrangements
-
-
-def _number(*parts: str) -> int:
-    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    end_block()
+    _mark_boilerplate(elements, blocks)
+    arrangements: dict[int, set[int]] = {}
+    for e in elements:
+        if not e.gone:
+            arrangements.setdefault(e.branch, set()).add(e.children)
+    return [(e.branch, text) for e, text in blocks if not e.gone], arrangements
 
 
 def extract_text(df: DataFrame, url: str = "url", page: str = "html", text: str = "text", min_pages: int = MIN_PAGES,
@@ -161,11 +199,11 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html", text: str
                 made: list[tuple[str, int, int, bool, int, int]] = []
                 for host, source in zip(part.column("_host").to_pylist(), part.column("_page").to_pylist()):
                     blocks, arrangements = page_blocks(source)
-                    digest = _number(*(name for block in blocks for name in block))
-                    nodes = {(_number(path), _number(path, content)) for path, content in blocks}
+                    digest = _number(*(part for block in blocks for part in block))
+                    nodes = {(branch, _number(branch, content)) for branch, content in blocks}
                     made += [(host, digest, branch, True, node, node) for branch, node in nodes]
-                    made += [(host, digest, _number(path), False, 0, _number(*sorted(arrangements.get(path, ()))))
-                             for path in {path for path, _ in blocks}]
+                    made += [(host, digest, branch, False, 0, _number(*sorted(arrangements[branch])))
+                             for branch in {branch for branch, _ in blocks}]
                 columns = list(zip(*made)) or [()] * 6
                 kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
@@ -199,8 +237,8 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html", text: str
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_page"):
-                blocks = [[{"branch": _number(path), "node": _number(path, content), "text": content}
-                           for path, content in page_blocks(source)[0]]
+                blocks = [[{"branch": branch, "node": _number(branch, content), "text": content}
+                           for branch, content in page_blocks(source)[0]]
                           for source in part.column("_page").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in carried), part.column("_host"),

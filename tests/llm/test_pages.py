@@ -1,3 +1,5 @@
+import time
+
 from affinity.llm import site_style
 
 
@@ -51,3 +53,28 @@ def test_a_notice_among_an_articles_own_elements_is_removed(spark):
     assert found[7] == "Story 7 End 7"
     assert found[107] == "Story 7"
     assert found[203] == "Story 3 Quoted by some"
+
+
+def test_comments_and_related_links_go_even_if_marked_as_articles():
+    # Made-up pages: readers' comments, longer than the article itself, and teasers of other articles.
+    comments = "<div id=comments><ol><li><article><p>First!</article><li><article class=comment><p>" + "I disagree. " * 50 + "</article></ol></div>"
+    page = "<main><article><h1>Title</h1><p>Story</article>" + comments + "<section class='related-posts'><article><p>Next</article></section></main>"
+    assert [text for _, text in site_style.page_blocks(page)[0]] == ["Title", "Story"]
+    wrapped = "<div class='site with-sidebar'><article><p>Story</article>" + comments + "<div class=sidebar>Links</div></div>"
+    assert [text for _, text in site_style.page_blocks(wrapped)[0]] == ["Story"]
+
+
+def test_most_of_the_text_stays_whatever_its_container_is_called():
+    # Made-up page: a blog that puts an article's category into its class.
+    page = "<div class='menu'>Home</div><div class='post category-social'><p>Story<div class='share'>Share this</div><p>End</div>"
+    assert [text for _, text in site_style.page_blocks(page)[0]] == ["Story", "End"]
+
+
+def test_time_grows_with_the_length_of_badly_nested_pages():
+    def seconds(page):
+        started = time.process_time()
+        site_style.page_blocks(page)
+        return time.process_time() - started
+
+    for part in ("<div class=a>x", "<div>x</span></p>", "<li><p>x</div>"):
+        assert seconds(part * 40_000) < 40 * max(seconds(part * 4_000), 0.02), part
