@@ -68,12 +68,17 @@ class ByteNet:
 
 
 def train(texts: list[str | None], good: np.ndarray, seed: int = 0, passes: int = PASSES) -> ByteNet:
-    """Fit the network by Adam on random chunks of the texts; both classes weigh the same."""
+    """Fit the network by Adam on random chunks of the texts; both classes weigh the same.
+
+    Without labels of both kinds nothing tells texts apart, and all are called good.
+    """
     rng = np.random.default_rng(seed)
+    good = np.asarray(good, np.float64)
+    if not 0 < good.sum() < len(good):
+        return ByteNet(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(FILTERS), np.zeros(FILTERS), 30.0)
     data, offsets = text_bytes(pa.array(texts, pa.string()))
     starts, owner = cut_chunks(data, offsets)
     ends = np.minimum(starts + CHUNK, offsets[1:][owner])
-    good = np.asarray(good, np.float64)
     balance = np.where(good > 0.5, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9))
     shapes = {"filters": (WIDTH, 256, FILTERS), "bias": (FILTERS,), "weights": (FILTERS,), "offset": (1,)}
     values = {n: np.zeros(s, np.float32) for n, s in shapes.items()}
@@ -120,7 +125,8 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality")
 def score_quality(df: DataFrame, net: ByteNet, text: str = "text", score: str = "score") -> DataFrame:
     """Add the probability that each whole text is good.
 
-    Null and empty texts get the probability of an empty chunk; repeated rows repeat their result; an input column
+    Null and empty texts get the probability of an empty chunk; a network fitted without labels of both kinds gives every
+    text a score next to 1; repeated rows repeat their result; an input column
     named like the output is replaced; an empty table gives an empty table.
     """
     shared = df.sparkSession.sparkContext.broadcast(net)

@@ -21,8 +21,9 @@ from affinity.llm.words import FACTOR, Words, byte_span_hashes, mix
 BASE_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_WORDS = 0.2
-#: Largest share of a text's word characters that may lie in repeated windows of so many words.
-WINDOW_LIMITS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
+#: Largest share of a text's word characters that may lie in repeated windows of so many words. Longer windows than
+#: the base rule's would add nothing to it.
+WINDOW_LIMITS = {2: 0.45, 3: 0.43, 4: 0.41}
 #: Largest share of a text's word characters that may lie in lines equal to an earlier line.
 LINE_LIMIT = 0.30
 

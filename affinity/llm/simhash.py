@@ -3,7 +3,8 @@
 Fingerprints are split by their Hamming distance from vantage points: those nearer than the median go to one
 side, the others to the other. By the triangle inequality a fingerprint's partners can only be on the other
 side if its own distance is within the search radius of the border, so it visits that side as a guest too.
-The top of the tree deals fingerprints to shards, each shard continues the same tree in memory.
+The top of the tree deals fingerprints to shards, each shard continues the same tree in memory. A shard that gets too
+many, because they are alike, is first split further, as seen from one of its own fingerprints.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,6 +168,36 @@ def connected(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def split_crowded(visits: DataFrame, radius: int, shard_rows: int) -> DataFrame:
+    """Split shards with more than ``shard_rows`` fingerprints of their own until none is left.
+
+    Half of a shard's fingerprints lie within some distance of one of them. As in :class:`VantageTree` they form one new
+    shard, the others another, and those near the border visit both.
+    """
+    while True:
+        visits = written(visits, "visits")
+        sizes = visits.groupBy("shard").agg(F.count_if("own").alias("n"), F.min_by("print", F.when(F.col("own"), F.xxhash64("print"))).alias("point"))
+        crowded = written(sizes.filter(F.col("n") > shard_rows).select(F.col("shard").alias("_shard"), "n", "point"), "crowded-shards")
+        if crowded.isEmpty():
+            return visits
+        rows = visits.join(crowded, F.col("shard") == F.col("_shard"), "left").withColumn(
+            "away", F.bit_count(F.col("print").bitwiseXOR(F.col("point"))))
+        # The distance within which half of the shard lies, but not all of it.
+        up_to = Window.partitionBy("shard").orderBy("away")
+        at = rows.filter("own and point is not null").groupBy("shard", "n", "away").agg(F.count(F.lit(1)).alias("here"))
+        borders = at.withColumn("within", F.sum("here").over(up_to)).filter("within < n").groupBy(F.col("shard").alias("_split")).agg(
+            F.min_by("away", F.abs(F.col("within") * 2 - F.col("n"))).alias("border"))
+        beyond = F.col("away") - F.col("border")
+        near = F.when(beyond <= 0, beyond > -radius).otherwise(~F.col("own") & (beyond <= radius))
+        home = F.struct((beyond <= 0).alias("inner"), F.col("own").alias("own"))
+        visit = F.struct((beyond > 0).alias("inner"), F.lit(False).alias("own"))
+        sides = F.when(near, F.array(home, visit)).otherwise(F.array(home))
+        parted = rows.join(borders, F.col("shard") == F.col("_split"), "left")
+        visits = parted.filter("border is null").select("print", "shard", "own").unionByName(
+            parted.filter("border is not null").withColumn("_to", F.explode(sides)).select(
+                "print", F.xxhash64("shard", "_to.inner").alias("shard"), "_to.own"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per input row: ``key``, ``simhash``, ``group_simhash`` and ``component_id``.
@@ -189,7 +220,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
                 yield pa.RecordBatch.from_arrays([pa.array(values[row]), pa.array(shard), pa.array(own)], names=["print", "shard", "own"])
 
     visits = map_arrow(prints.select("simhash"), deal, "print long, shard long, own boolean")
-    links = visits.groupBy("shard").applyInArrow(lambda shard: _link_shard(shard, max_bits), "a long, b long")
+    links = split_crowded(visits, max_bits, 2 * shard_rows).groupBy("shard").applyInArrow(lambda shard: _link_shard(shard, max_bits), "a long, b long")
     group = connected(links)
     grouped = prints.join(group, F.col("simhash") == F.col("node"), "left").select(
         "simhash", "lowest", F.coalesce("root", "simhash").alias("group_simhash"))

@@ -56,8 +56,13 @@ def features(texts: pa.Array) -> list[np.ndarray]:
 
 
 def train(found: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """One weight per feature, and the offset, from the texts' features and labels."""
+    """One weight per feature, and the offset, from the texts' features and labels.
+
+    Without labels of both kinds nothing tells texts apart, and none is called toxic.
+    """
     toxic = np.asarray(toxic, np.float64)
+    if not 0 < toxic.sum() < len(toxic):
+        return np.zeros(BUCKETS), -30.0
     counts = np.zeros((2, BUCKETS))
     for columns, label in zip(found, toxic):
         counts[int(label), columns] += 1
@@ -94,7 +99,8 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic")
 def score_toxicity(df: DataFrame, model: tuple[np.ndarray, float], text: str = "text", score: str = "score") -> DataFrame:
     """Add the probability that each whole text is toxic.
 
-    Null and empty texts hold no n-gram and get the classifier's base probability; repeated rows repeat their
+    Null and empty texts hold no n-gram and get the classifier's base probability; a model fitted without labels of both
+    kinds gives every text a score next to 0; repeated rows repeat their
     result; an input column named like the output is replaced; an empty table gives an empty table.
     """
     weights, offset = model

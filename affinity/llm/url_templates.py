@@ -72,28 +72,35 @@ def learn_templates(urls: DataFrame, min_urls: int = MIN_URLS) -> DataFrame:
         F.count_if(F.col("good")).alias("good")).withColumn("template", F.array().cast("array<string>"))
         .withColumn("last_literal", F.lit(0)), "shapes")
     totals = ("urls", "labelled", "good")
-    # Labels can differ only at levels that both a good and a bad URL of the host reach.
-    reach = shapes.groupBy("host").agg(F.max(F.when(F.col("good") > 0, F.size("segments"))).alias("good"),
-                                       F.max(F.when(F.col("good") < F.col("labelled"), F.size("segments"))).alias("bad"))
-    deepest = reach.filter("good IS NOT NULL AND bad IS NOT NULL").agg(F.max(F.least("good", "bad"))).first()[0]
-    for level in range(deepest or 0):
+    of_parent = (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template"))
+    settled: list[DataFrame] = []
+    level = 0
+    while True:
+        # Only where a template still has both good and bad URLs that go on can the next segment tell them apart.
+        parents = written(shapes.filter(F.size("segments") > level).groupBy(F.col("host").alias("_host"), F.col("template").alias("_template")).agg(
+            *(F.sum(c).alias(f"all_{c}") for c in totals)).filter(
+                (F.col("all_good") > 0) & (F.col("all_good") < F.col("all_labelled")) & (F.col("all_urls") >= min_urls)), "parents")
+        if parents.isEmpty():
+            break
+        settled.append(shapes.join(parents, of_parent, "left_anti"))
+        shapes = shapes.join(parents, of_parent, "left_semi")
         segment = F.get("segments", F.lit(level))
         branches = shapes.filter(F.size("segments") > level).groupBy("host", "template", segment.alias("segment")).agg(
             *(F.sum(c).alias(c) for c in totals))
-        parents = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in totals))
-        judged = branches.join(parents, ["host", "template"])
         # A branch is merged with its siblings unless its share of good labels is clearly another one.
         rest_labelled, rest_good = F.col("all_labelled") - F.col("labelled"), F.col("all_good") - F.col("good")
         gap = F.abs((F.col("good") + 1) / (F.col("labelled") + 2) - (rest_good + 1) / (rest_labelled + 2))
         alike = gap <= SAME_BRANCH_Z * F.sqrt(_spread(F.col("good"), F.col("labelled")) + _spread(rest_good, rest_labelled))
-        literal = judged.filter((F.col("urls") >= min_urls) & ~alike).select(
-            F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("segment").alias("_segment"))
-        found = shapes.join(literal, (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template"))
-                            & (segment == F.col("_segment")), "left")
+        literal = branches.join(parents, of_parent).filter((F.col("urls") >= min_urls) & ~alike).select(
+            "_host", "_template", F.col("segment").alias("_segment"))
+        found = shapes.join(literal, of_parent & (segment == F.col("_segment")), "left")
         longer = F.concat("template", F.array(F.coalesce("_segment", F.lit(WILDCARD))))
         shapes = written(found.withColumn("template", F.when(F.size("segments") > level, longer).otherwise(F.col("template")))
                          .withColumn("last_literal", F.when(F.col("_segment").isNotNull(), level + 1).otherwise(F.col("last_literal")))
                          .drop("_host", "_template", "_segment"), "shapes")
+        level += 1
+    for part in settled:
+        shapes = shapes.unionByName(part)
     whole = F.concat("template", F.array_repeat(F.lit(WILDCARD), F.size("segments") - F.size("template")))
     shapes = shapes.withColumn("template", F.slice(whole, F.lit(1), F.greatest("last_literal", F.lit(WILDCARD_DEPTH))))
     per_template = shapes.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))

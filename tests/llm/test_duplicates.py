@@ -92,3 +92,25 @@ def test_connected_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(102, 101), (103, 101)], "a long, b long")
     found = {r["node"]: r["root"] for r in simhash.connected(links).collect()}
     assert found == {i: 0 for i in range(1, 61)} | {102: 101, 103: 101}
+
+
+def test_alike_fingerprints_are_spread_over_many_shards(spark):
+    draw = np.random.default_rng(6)
+    centre = int(draw.integers(0, 1 << 63))
+    prints = sorted({centre ^ sum(1 << int(b) for b in draw.choice(63, draw.integers(0, 7), replace=False)) for _ in range(3000)})
+    visits = spark.createDataFrame([(p, 5, True) for p in prints], "print long, shard long, own boolean")
+    split = simhash.split_crowded(visits, 2, 400)
+    own = split.filter("own").groupBy("shard").count().collect()
+    assert sum(r["count"] for r in own) == len(prints) and max(r["count"] for r in own) <= 400
+    # Every close pair meets in a shard that one of the two belongs to.
+    met = set()
+    shards = {}
+    for r in split.collect():
+        shards.setdefault(r["shard"], []).append((r["print"], r["own"]))
+    for members in shards.values():
+        codes = np.array([p for p, _ in members])
+        for p, is_own in members:
+            if is_own:
+                met.update((min(p, int(q)), max(p, int(q))) for q in codes[np.bitwise_count(codes ^ p) <= 2])
+    codes = np.array(prints)
+    assert met == {(p, int(q)) for p in prints for q in codes[np.bitwise_count(codes ^ p) <= 2] if p <= q}

@@ -51,3 +51,12 @@ def test_repeated_stems_mark_toxic_texts():
     weights, offset = toxicity.train(found[:200], labels[:200])
     predicted = np.array([weights[f].sum() + offset > 0 for f in found[200:]])
     assert (predicted == labels[200:]).mean() >= 0.95
+
+
+def test_without_labels_of_both_kinds_nothing_is_judged(spark, documents):
+    for labels in ([], [1, 1], [0, 0]):
+        labelled = spark.createDataFrame([(f"text {i}", label, label) for i, label in enumerate(labels)], "text string, toxic int, quality int")
+        scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled)).select("score").collect()
+        assert len(scores) == documents.count() and all(0 <= r["score"] < 0.01 for r in scores)
+        scores = quality_net.score_quality(documents, quality_net.fit_quality(labelled)).select("score").collect()
+        assert all(0.99 < r["score"] <= 1 for r in scores)

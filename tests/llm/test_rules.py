@@ -28,6 +28,23 @@ def test_repetition_equals_plain_counting(documents):
     assert repetition.apply_rules(documents.filter("false")).count() == 0
 
 
+def test_repeated_shares_equal_plain_counting(documents):
+    limits = {2: 0.5, 3: 0.5, 5: 0.5, 7: 0.5}
+    for r in repetition.apply_rules(documents, window_limits=limits).collect():
+        words, seen, again = WORD.findall(r["text"] or ""), set(), 0
+        total = max(sum(map(len, words)), 1)
+        for length, share in zip(limits, r["window_shares"]):
+            windows = [tuple(words[i:i + length]) for i in range(len(words) - length + 1)]
+            counts = Counter(windows)
+            covered = {j for i, w in enumerate(windows) if counts[w] > 1 for j in range(i, i + length)}
+            assert abs(share - sum(len(words[j]) for j in covered) / total) < 1e-12
+        for line in (r["text"] or "").split("\n"):
+            again += sum(map(len, WORD.findall(line))) if line in seen else 0
+            seen.add(line)
+        assert abs(r["line_share"] - again / total) < 1e-12
+        assert r["kept"] == (not r["base_failed"] and max(r["window_shares"]) <= 0.5 and r["line_share"] <= repetition.LINE_LIMIT)
+
+
 def test_shards_have_equal_sizes_and_the_same_mixture(documents):
     rows = sharding.interleave(documents.withColumnRenamed("score", "shard"), shards=4).collect()
     total = documents.count()
@@ -91,3 +108,13 @@ def test_a_bad_section_deep_in_a_path_is_blocked(spark):
     rows += [(f"http://good.example/{i}", True) for i in range(200)]
     found = _verdicts(spark, rows)
     assert {url for url, verdict in found.items() if verdict == "block"} == {url for url, good in rows if not good}
+
+
+def test_one_deep_path_adds_no_levels(spark, monkeypatch):
+    # Made-up URLs: a labelled path of 1,000 segments on a host with good and bad pages.
+    rows = [("a.example", ["x", str(i % 2)], i % 2 == 0) for i in range(40)] + [("a.example", ["y"] * 1000, False), ("b.example", ["z"] * 900, True)]
+    stored = []
+    monkeypatch.setattr(url_templates, "written", lambda df, name, write=url_templates.written: stored.append(name) or write(df, name))
+    found = url_templates.learn_templates(spark.createDataFrame(rows, "host string, segments array<string>, good boolean")).collect()
+    assert stored.count("parents") <= 4
+    assert {(tuple(r["template"]), r["good"], r["labelled"]) for r in found if len(r["segments"]) == 2} == {(("*", "0"), 20, 20), (("*", "1"), 0, 20)}
