@@ -11,7 +11,7 @@ one sorted group in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +134,23 @@ def stale_documents(index_docs: DataFrame, live: DataFrame, key: str = "item_id"
     """Published documents whose id is no longer among the ``live`` items."""
     live = live.select(F.col(key).alias(id_col))
     return index_docs.join(live, id_col, "left_anti").select(id_col, "title")
+
+
+def item_history(raw: DataFrame, key: str = "item_id") -> DataFrame:
+    """Each item's periods of unchanged title and tags: ``(item_id, valid_from, valid_to, title, tags, n_crawls)``.
+
+    Crawls are in order of their fetch time; of several at the same time the one saved last counts. A period ends where
+    the next one starts, and an item's last period is open. Rows without an id or a fetch time are left out. Copies and
+    repeated fetches are combined before the shuffle.
+    """
+    rows = raw.filter(F.col(key).isNotNull() & F.col("created_time").isNotNull())
+    latest = F.struct("save_date", F.xxhash64("title", "tags"))
+    crawls = rows.groupBy(key, "created_time").agg(F.max_by(F.struct("title", "tags"), latest).alias("_content"))
+    item = Window.partitionBy(key)
+    in_order = item.orderBy("created_time")
+    placed = crawls.select("*", F.lag("_content").over(in_order).alias("_before"), F.row_number().over(in_order).alias("_place"),
+                           F.count(F.lit(1)).over(item).alias("_crawls"))
+    starts = placed.filter(~F.col("_content").eqNullSafe(F.col("_before")))
+    next_place = F.coalesce(F.lead("_place").over(in_order), F.col("_crawls") + 1)
+    return starts.select(key, F.col("created_time").alias("valid_from"), F.lead("created_time").over(in_order).alias("valid_to"),
+                         "_content.title", "_content.tags", (next_place - F.col("_place")).cast("bigint").alias("n_crawls"))

@@ -111,3 +111,8 @@ def watch_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per spider by days between fetch and save, to size how late a stream must accept rows."""
     return reports.crawl_lateness(read_videos(spark, data_dir))
+
+
+def catalog_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's history: one row per period in which its title and tags stayed the same."""
+    return cat.item_history(read_videos(spark, data_dir))

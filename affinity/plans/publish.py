@@ -87,6 +87,25 @@ def related_items_all_documents(spark: SparkSession, data_dir: str, k: int = 20,
     return batch
 
 
+def publish_changes(videos: DataFrame, tag_vectors: DataFrame, index_root: str, k: int = 20) -> DataFrame:
+    """Publish the related items of a crawled catalog, upserting only documents that the index lacks or holds otherwise.
+
+    Returns these documents with ``change``, ``new`` or ``changed``. The index is then the same as after an upsert of the
+    whole batch. If another writer commits first, the changes are found again.
+    """
+    spark = videos.sparkSession
+    batch = written(related_items_batch(cat.to_documents(cat.clean_catalog(videos)), tag_vectors, k=k), "documents-with-neighbors")
+    changes = []
+
+    def upsert(current: DataFrame | None) -> DataFrame:
+        changes.append(written(idx.changed_documents(current, batch), "changed-documents"))
+        documents = changes[-1].drop("change")
+        return documents if current is None else idx.upsert_documents(current, documents)
+
+    idx.update_version(spark, index_root, upsert)
+    return changes[-1]
+
+
 def index_upsert(spark: SparkSession, data_dir: str, index_root: str | None = None) -> DataFrame:
     """Upsert the clean documents (without neighbours) into the index; returns the new index version."""
     docs = cat.to_documents(clean_videos(spark, data_dir))

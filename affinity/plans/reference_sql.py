@@ -357,6 +357,61 @@ SELECT user_id, item_id, rating, rated_at FROM (
 WHERE rn = 1"""
 
 
+CATALOG_HISTORY_JOB = """
+WITH crawls AS (
+  SELECT * FROM (SELECT item_id, created_time, title, tags,
+                        row_number() OVER (PARTITION BY item_id, created_time ORDER BY save_date DESC NULLS LAST) AS rn
+                 FROM videos WHERE item_id IS NOT NULL AND created_time IS NOT NULL) t WHERE rn = 1),
+marked AS (
+  SELECT *, CASE WHEN lag(created_time) OVER w IS NULL OR title IS DISTINCT FROM lag(title) OVER w
+                   OR tags IS DISTINCT FROM lag(tags) OVER w THEN 1 ELSE 0 END AS starts
+  FROM crawls WINDOW w AS (PARTITION BY item_id ORDER BY created_time)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY item_id ORDER BY created_time) AS period FROM marked),
+periods AS (SELECT item_id, period, min(created_time) AS valid_from, arg_min((title, tags), created_time) AS content, count(*) AS n_crawls
+            FROM numbered GROUP BY item_id, period)
+SELECT item_id, valid_from, lead(valid_from) OVER (PARTITION BY item_id ORDER BY valid_from) AS valid_to,
+       content[1] AS title, content[2] AS tags, n_crawls
+FROM periods"""
+
+SERVE_OUTCOMES_JOB = ("WITH " + REQUESTED + ", requested_factors AS (SELECT * FROM user_factors "
+                      "WHERE id IN (SELECT user_id FROM requested))," + _dot_top(5, "requested_factors") + """,
+served AS (SELECT s.request_id, r.rank, s.user_id, r.item_id, s.requested_at FROM serve_requests s JOIN ranked r ON r.user_id = s.user_id),
+later AS (SELECT s.request_id, s.rank, r.rated_at, r.rating,
+                 row_number() OVER (PARTITION BY s.request_id, s.rank ORDER BY r.rated_at, r.rating DESC) AS rn
+          FROM served s JOIN ratings r ON r.user_id = s.user_id AND r.item_id = s.item_id AND r.rated_at > s.requested_at
+          WHERE r.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))
+SELECT s.request_id, s.rank, s.user_id, s.item_id, l.rated_at, l.rating
+FROM served s LEFT JOIN later l ON l.request_id = s.request_id AND l.rank = s.rank AND l.rn = 1""")
+
+RANKING_QUALITY_REPORT = """
+WITH pairs AS (SELECT user_id, item_id, max(rated_at) AS latest FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, item_id),
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY latest DESC NULLS LAST, item_id DESC) AS place,
+                  count(*) OVER (PARTITION BY user_id) AS n FROM pairs),
+marked AS (SELECT user_id, item_id, n > 1 AND place <= ceil(n / 5.0) AS held_out FROM placed),
+held AS (SELECT user_id, item_id FROM marked WHERE held_out AND user_id IN (SELECT id FROM user_factors)),
+users AS (SELECT user_id, count(*) AS n FROM held GROUP BY user_id),
+popularity AS (SELECT i.id AS item_id, count(m.user_id) AS raters
+               FROM item_factors i LEFT JOIN marked m ON m.item_id = i.id AND NOT m.held_out GROUP BY i.id),
+candidates AS (
+  SELECT u.user_id, i.id AS item_id, p.raters,
+         list_dot_product(CAST(f.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) AS score
+  FROM users u JOIN user_factors f ON f.id = u.user_id CROSS JOIN item_factors i JOIN popularity p ON p.item_id = i.id
+  WHERE NOT EXISTS (SELECT 1 FROM marked m WHERE m.user_id = u.user_id AND m.item_id = i.id AND NOT m.held_out)),
+lists AS (
+  SELECT 'model' AS method, user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM candidates
+  UNION ALL
+  SELECT 'popular', user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY raters DESC, item_id) FROM candidates),
+hits AS (SELECT l.* FROM lists l JOIN held h ON h.user_id = l.user_id AND h.item_id = l.item_id WHERE l.rank <= 10),
+gains AS (SELECT method, user_id, count(*) AS n_hits, sum(1 / log2(rank + 1)) AS gain FROM hits GROUP BY method, user_id),
+judged AS (SELECT m.method, u.user_id, u.n, coalesce(g.n_hits, 0) AS n_hits,
+                  coalesce(g.gain, 0) / list_sum([1 / log2(r + 1) for r in range(1, least(u.n, 10) + 1)]) AS quality
+           FROM (VALUES ('model'), ('popular')) m(method) CROSS JOIN users u
+           LEFT JOIN gains g ON g.method = m.method AND g.user_id = u.user_id)
+SELECT method, count(*) AS n_users, CAST(sum(n) AS BIGINT) AS n_held_out, CAST(sum(n_hits) AS BIGINT) AS n_hits,
+       sum(n_hits) / sum(n) AS recall, avg(quality) AS ndcg
+FROM judged GROUP BY method"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -416,4 +471,7 @@ def reference_sql() -> dict[str, str]:
         "item_rating_summary": ITEM_RATING_SUMMARY,
         "index_prune_job": INDEX_PRUNE_JOB,
         "current_ratings_job": CURRENT_RATINGS_JOB,
+        "catalog_history_job": CATALOG_HISTORY_JOB,
+        "serve_outcomes_job": SERVE_OUTCOMES_JOB,
+        "ranking_quality_report": RANKING_QUALITY_REPORT,
     }

@@ -73,6 +73,19 @@ def tag_rating_documents(docs: DataFrame, body_col: str = "body", doc_id_col: st
         F.when(~good, F.col("body")).alias("body"))
 
 
+def document_user(body_col: str = "body") -> tuple[Column, Column]:
+    """Whether a body is one JSON object and nothing else, and the digits of its ``userId``.
+
+    The id may be an integer or a string; other types, and an absent or null id, give null.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
+    alone = kind.startswith("OBJECT") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    user = F.try_variant_get(parsed, "$[0].userId", "variant")
+    named = F.schema_of_variant(user).isin(INTEGER_TYPE, "STRING")
+    return F.coalesce(alone, F.lit(False)), F.when(named, F.try_variant_get(parsed, "$[0].userId", "string"))
+
+
 def split_rating_documents(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tagged documents as typed ratings ``(doc_id, user_id, item_id, rating)`` and a quarantine ``(doc_id, reason, body)``."""
     return (tagged.filter("reason is null").select("doc_id", "user_id", "item_id", "rating"),

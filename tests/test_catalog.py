@@ -90,3 +90,14 @@ def test_schema_check_rejects_missing_or_mistyped(spark):
         check_catalog(good.drop("tags"))
     with pytest.raises(SchemaError):
         check_catalog(good.withColumn("watch", F.col("watch").cast("string")))
+
+
+def test_history_has_one_row_per_unchanged_period(spark):
+    at, saved = ts, day(9)
+    rows = [("v", "A", ["x"], at(1), saved), ("v", "A", ["x"], at(2), None), ("v", "B", ["x"], at(3), saved), ("v", "A", ["x"], at(4), saved),
+            ("v", "late", ["x"], at(4), None), ("v", "A", ["x"], at(4), saved), ("v", "no time", ["x"], None, saved), (None, "A", ["x"], at(1), saved),
+            ("w", None, None, at(1), saved), ("w", None, [], at(2), saved), ("w", None, [None], at(3), saved), ("w", None, [None], at(5), saved)]
+    videos = spark.createDataFrame(rows, "item_id string, title string, tags array<string>, created_time timestamp, save_date date")
+    got = sorted((tuple(r) for r in cat.item_history(videos).collect()), key=lambda r: r[:2])
+    assert got == [("v", at(1), at(3), "A", ["x"], 2), ("v", at(3), at(4), "B", ["x"], 1), ("v", at(4), None, "A", ["x"], 1),
+                   ("w", at(1), at(2), None, None, 1), ("w", at(2), at(3), None, [], 1), ("w", at(3), None, None, [None], 2)]

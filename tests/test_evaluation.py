@@ -7,9 +7,9 @@ from affinity.functions.labels import label_neighbor_id
 from affinity.operators import factors as fx
 from affinity.operators.holdout import held_out_error, mark_held_out
 from affinity.plans import ratings as plans
-from affinity.plans.evaluation import search_recall
+from affinity.plans.evaluation import als_refresh_job, ranking_quality, search_recall
 from affinity.sources import ratings as rs
-from affinity.sources.index import prune_documents
+from affinity.sources.index import prune_documents, read_version
 
 
 def day(n):
@@ -98,3 +98,40 @@ def test_refined_factors_match_a_plain_loop(spark):
     for side, expected in (("user", users), ("item", items)):
         for n, features in enumerate(expected):
             assert found[side, n] == pytest.approx(features.tolist(), rel=1e-6, abs=1e-9)
+
+
+def test_only_a_better_model_replaces_the_saved_one(spark, scratch):
+    # Each user rated another two titles last.
+    rows = [(u, i, float(1 + (u * i) % 4), day(1 + (u + i) % 10)) for u in range(1, 25) for i in range(1, 11)]
+    spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp").write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame([("d", "{}")], "doc_id string, body string").write.parquet(f"{scratch}/rating_docs.parquet")
+    factors = "id long, features array<float>"
+
+    def refresh(name, user_value):
+        data = f"{scratch}/{name}"
+        for table in ("ratings", "rating_docs"):
+            spark.read.parquet(f"{scratch}/{table}.parquet").write.parquet(f"{data}/{table}.parquet")
+        spark.createDataFrame([(u, [user_value]) for u in range(1, 21)], factors).write.parquet(f"{data}/user_factors.parquet")
+        spark.createDataFrame([(i, [1.0]) for i in range(1, 11)], factors).write.parquet(f"{data}/item_factors.parquet")
+        report = {r.model: r for r in als_refresh_job(spark, data, f"{data}/out", f"{data}/model").collect()}
+        held_out = [r for r in rows if r[0] <= 20 and (r[0] + r[1]) % 10 >= 8]
+        assert report["saved"].n_scored == report["new"].n_scored == len(held_out)
+        assert report["saved"].rmse == pytest.approx(np.sqrt(np.mean([(user_value - r[2]) ** 2 for r in held_out])))
+        return report, read_version(spark, f"{data}/model")
+
+    report, model = refresh("far-off", 100.0)
+    assert report["new"].published and not report["saved"].published
+    assert {(r.side, r["count"]) for r in model.groupBy("side").count().collect()} == {("user", 24), ("item", 10)}
+    report, model = refresh("close", 2.5)
+    assert report["new"].published == (report["new"].rmse < report["saved"].rmse) == (model is not None)
+
+
+def test_ranking_quality_counts_hits_and_their_places(spark):
+    held_out = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "user_id long, item_id long")
+    lists = spark.createDataFrame([("m", 1, 1, 10), ("m", 1, 2, 9), ("m", 1, 3, 11), ("m", 2, 1, 9)],
+                                  "method string, user_id long, rank int, item_id long")
+    got = {r.method: tuple(r[1:]) for r in ranking_quality(lists, held_out, ("m", "none"), k=3).collect()}
+    gain = (1 + 1 / np.log2(4)) / (1 + 1 / np.log2(3))
+    assert got["m"] == pytest.approx((2, 3, 2, 2 / 3, gain / 2)) and got["none"] == (2, 3, 0, 0.0, 0.0)
+    nobody = ranking_quality(lists, held_out.filter("false"), ("m",), k=3).first()
+    assert tuple(nobody) == ("m", 0, 0, 0, None, None)

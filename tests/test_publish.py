@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from affinity.operators.catalog import clean_catalog, to_documents
 from affinity.operators.embedding import embed_items, fit_tag_model, tag_vectors_from_model
 from affinity.operators.similarity import top_k_similar
 from affinity.plans import publish
@@ -27,3 +30,29 @@ def test_disjoint_tag_groups_give_in_group_neighbours(spark):
     ranked = top_k_similar(embed_items(docs, tag_vectors_from_model(model)), k=5).collect()
     same = sum(r.id[0] == r.neighbor_id[0] for r in ranked)
     assert same / len(ranked) >= 0.95
+
+
+def test_publishing_changes_gives_the_index_of_a_whole_publish(spark, small_dir, scratch):
+    videos, vectors = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("videos", "tag_vectors"))
+    last = videos.agg(F.max("save_date")).first()[0]
+    earlier = videos.filter(F.coalesce(F.col("save_date") < last, F.lit(True)))
+    root = f"{scratch}/index"
+    first = publish.publish_changes(earlier, vectors, root).collect()
+    assert {r.change for r in first} == {"new"}
+    before = idx.read_version(spark, root)
+    changed = publish.publish_changes(videos, vectors, root)
+    batch = publish.related_items_batch(to_documents(clean_catalog(videos)), vectors)
+    assert 0 < changed.count() < batch.count() and changed.filter("change = 'changed'").count() > 0
+    whole, published = idx.upsert_documents(before, batch), idx.read_version(spark, root)
+    assert sorted(map(str, published.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+    assert publish.publish_changes(videos, vectors, root).isEmpty()
+
+
+def test_changed_documents_compare_every_column(spark):
+    stored = spark.createDataFrame([("a", "A", ["x", "y"], None), ("b", None, None, None), ("c", "C", [], None), ("d", "D", [], "kept"), ("z", "Z", [], None)],
+                                   "id string, title string, tags array<string>, older string")
+    batch = spark.createDataFrame([("a", ["y", "x"], "A", None), ("b", None, None, None), ("c", [], "C", {"k": 1}), ("d", [], "D", None), ("e", [], "E", None)],
+                                  "id string, tags array<string>, title string, extra map<string, int>")
+    got = {r.id: r.change for r in idx.changed_documents(stored, batch).collect()}
+    assert got == {"a": "changed", "c": "changed", "d": "changed", "e": "new"}
+    assert idx.changed_documents(None, batch).filter("change = 'new'").count() == 5

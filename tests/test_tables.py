@@ -7,8 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from affinity.plans import catalog, ratings, similarity
-from affinity.plans import publish
+from affinity.plans import catalog, evaluation, publish, ratings, serving, similarity
 from affinity.plans.reference_sql import reference_sql
 
 TABLES = ["videos", "index_docs", "tag_vectors", "ratings", "rating_docs", "title_lines", "user_factors",
@@ -60,6 +59,10 @@ CASES = {
     "als_serve_job": ratings.als_serve_job,
     "watch_growth": catalog.watch_growth, "crawl_lateness": catalog.crawl_lateness,
     "item_rating_summary": ratings.item_rating_summary, "neighbor_in_degree": similarity.neighbor_in_degree,
+    "catalog_history_job": catalog.catalog_history_job, "serve_outcomes_job": serving.serve_outcomes_job,
+    "ranking_quality_report": evaluation.ranking_quality_report, "trending_window": catalog.trending_window,
+    "related_items_all_documents": publish.related_items_all_documents, "index_prune_job": publish.index_prune_job,
+    "current_ratings_job": ratings.current_ratings_job,
 }
 
 
