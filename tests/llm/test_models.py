@@ -1,17 +1,50 @@
+from collections import Counter
+
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from affinity.llm import quality_net, queries, toxicity
 
 
-@pytest.mark.parametrize("query, label, floor", [(queries.toxicity_scores, "toxic", 0.88), (queries.quality_scores, "quality", 0.9)])
-def test_held_out_accuracy(spark, data_root, query, label, floor):
-    folder = f"{data_root}/sf0.01"
+def held_out_verdicts(spark, folder, query, label):
+    """``{(label, predicted): texts}`` of the labelled texts that the model hasn't learnt from."""
     scores = query(spark, folder)
-    known = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("held_out")
     assert scores.count() == spark.read.parquet(f"{folder}/documents.parquet").count()
-    assert known.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= floor
+    known = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("held_out")
+    return Counter((r[label], r.predicted) for r in known.select(label, "predicted").collect())
+
+
+def test_held_out_toxic_texts_are_caught(spark, data_root):
+    found = held_out_verdicts(spark, f"{data_root}/sf0.1", queries.toxicity_scores, "toxic")
+    assert found[1, 1] >= 0.85 * (found[1, 0] + found[1, 1]) > 0
+    assert found[0, 1] <= 0.01 * (found[0, 0] + found[0, 1])
+
+
+def test_held_out_quality(spark, data_root):
+    found = held_out_verdicts(spark, f"{data_root}/sf0.01", queries.quality_scores, "quality")
+    assert found[0, 0] + found[1, 1] >= 0.9 * sum(found.values()) > 0
+
+
+def test_toxicity_features_match_plain_counting(spark):
+    def plain(text):
+        data = b" " + bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in text.encode()) + b" "
+        found = set()
+        for length in toxicity.LENGTHS:
+            for ngram, times in Counter(data[i:i + length] for i in range(len(data) - length + 1)).items():
+                value = 0
+                for c in ngram:
+                    value = (value * 0x01000193 + c + 1) % 2**32
+                value = (value ^ value >> 15) * (0x2C1B3C6D + 2 * length) % 2**32
+                found |= {value * (0x9E3779B1 + 2 * least) % 2**32 >> 32 - toxicity.BUCKET_BITS for least in toxicity.REPEATS if times >= least}
+        return sorted(found)
+
+    texts = ["", "a", "abc", "abcdef", "Same same SAME same\tsame", "Ünïcödé 日本語 😀 " * 3, "x" * 50]
+    found = toxicity.features(quality_net.pa.array(texts))
+    assert [f.tolist() for f in found] == [plain(t) for t in texts]
+    weights = np.random.default_rng(1).normal(size=toxicity.BUCKETS)
+    scored = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in texts], "text string"), (weights, 0.25)).collect()
+    logits = {t: np.clip(sum(weights[f] for f in plain(t)) + 0.25, -30, 30) for t in texts}
+    assert {r.text: r.score for r in scored} == pytest.approx({t: 1 / (1 + np.exp(-v)) for t, v in logits.items()}, rel=1e-4)
 
 
 def test_odd_texts_get_scores(spark, documents):
