@@ -4,6 +4,7 @@ Every job keeps its checkpoint and outputs under one ``root`` folder; calling it
 ``root`` resumes from the checkpoint. The catalog streams clean crawled rows with the batch definition of
 the clean catalog: as a streaming aggregation it keeps each item's latest tagged crawl in Spark's state
 store, and a late, older crawl can't replace a newer one. For a large catalog use the RocksDB state store.
+Each micro-batch writes only the items that it changed, to the log of a versioned table, which is folded now and then.
 """
 
 from __future__ import annotations
@@ -21,11 +22,25 @@ from affinity.sources import ratings as rs
 from affinity.streaming.log import append_batch, latest_rows, run_to_end
 
 
+def _upsert_stream(rows: DataFrame, table: str, base: DataFrame, key: str, checkpoint: str) -> DataFrame:
+    """Upsert each micro-batch of ``rows`` into a versioned table; returns the table.
+
+    A repeated micro-batch has the same id and is found in the table's log, so it isn't added again.
+    """
+    spark = rows.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        idx.append_batch(batch, table, f"{checkpoint}/{batch_id}")
+        idx.fold_batches(spark, table, base, key, at_least=idx.FOLD_BATCHES)
+
+    run_to_end(rows, sink, checkpoint, "update")
+    return idx.read_version(spark, table, base, key)
+
+
 def stream_latest_catalog(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Keep the clean catalog current: one row per item, its latest tagged crawl."""
-    clean, log = cat.clean_catalog(source), f"{root}/catalog"
-    run_to_end(clean, lambda batch, batch_id: append_batch(batch, batch_id, log), f"{root}/checkpoint", "update")
-    return latest_rows(spark, log, clean.schema, "item_id")
+    clean = cat.clean_catalog(source)
+    return _upsert_stream(clean, f"{root}/catalog", spark.createDataFrame([], clean.schema), "item_id", f"{root}/checkpoint")
 
 
 def stream_trending(spark: SparkSession, source: DataFrame, root: str, n: int = 3) -> DataFrame:
@@ -41,18 +56,8 @@ def stream_tag_vocabulary(spark: SparkSession, source: DataFrame, root: str) ->
 
 
 def stream_index_upsert(spark: SparkSession, source: DataFrame, base_index: DataFrame, root: str) -> DataFrame:
-    """Upsert clean documents into the index as crawled rows arrive; every batch publishes a new version.
-
-    A repeated batch upserts the same documents again, which changes nothing. Returns the last version.
-    """
-    index = f"{root}/index"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        documents = cat.to_documents(batch)
-        idx.update_version(spark, index, lambda current: idx.upsert_documents(current, documents), base_index)
-
-    run_to_end(cat.clean_catalog(source), sink, f"{root}/checkpoint", "update")
-    return idx.read_version(spark, index, base_index)
+    """Upsert clean documents into the index as crawled rows arrive; readers see every batch once it is committed."""
+    return _upsert_stream(cat.to_documents(cat.clean_catalog(source)), f"{root}/index", base_index, "id", f"{root}/checkpoint")
 
 
 def stream_rating_docs(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
