@@ -40,8 +40,8 @@ def _hashable(df: DataFrame, name: str) -> Column:
     return F.array_sort(F.map_entries(column)) if isinstance(df.schema[name].dataType, T.MapType) else column
 
 
-def latest_per_key(df: DataFrame, key: str = "item_id", order_by: tuple[str, ...] = LATEST_ORDER) -> DataFrame:
-    """One row per ``key``: the greatest by ``order_by`` (nulls lowest), ties broken by a row hash.
+def latest_per_key(df: DataFrame, key: str | list[str] = "item_id", order_by: tuple[str, ...] = LATEST_ORDER) -> DataFrame:
+    """One row per ``key``, a column or several: the greatest by ``order_by`` (nulls lowest), ties broken by a row hash.
 
     Every column is kept unchanged and in place; select the ones that are needed first, as the others would be read,
     hashed and shuffled too. Rows with a null key are treated as one group, so callers

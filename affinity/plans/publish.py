@@ -123,6 +123,17 @@ def index_prune_job(spark: SparkSession, data_dir: str, index_root: str | None =
     return spark.read.parquet(path)
 
 
+def compact_index(spark: SparkSession, index_root: str, base_index: DataFrame | None = None) -> DataFrame:
+    """Fold the batches that streams have committed to an index's log into one new version; returns the index.
+
+    Every run adds a row to ``<index_root>/folds``: when it ran, and how many batches and files it folded.
+    """
+    folded = idx.fold_batches(spark, index_root, base_index)
+    report = spark.range(1).select(F.current_timestamp().alias("folded_at"), F.lit(folded.batches).alias("batches"), F.lit(folded.files).alias("files"))
+    report.write.mode("append").parquet(f"{index_root}/folds")
+    return idx.read_version(spark, index_root, base_index)
+
+
 def index_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index documents before and after upserting the clean documents, and the growth."""
     docs = cat.live_items(read_videos(spark, data_dir)).withColumnRenamed("item_id", "id")

@@ -56,3 +56,15 @@ def test_changed_documents_compare_every_column(spark):
     got = {r.id: r.change for r in idx.changed_documents(stored, batch).collect()}
     assert got == {"a": "changed", "c": "changed", "d": "changed", "e": "new"}
     assert idx.changed_documents(None, batch).filter("change = 'new'").count() == 5
+
+
+def test_compaction_reports_what_it_folded(spark, scratch):
+    root = f"{scratch}/index"
+    base = spark.createDataFrame([("a", "old")], "id string, title string")
+    for number in range(3):
+        idx.append_batch(spark.createDataFrame([("b", f"crawl {number}")], "id string, title string").coalesce(1), root, f"stream/{number}")
+    for _ in range(2):
+        assert sorted(map(tuple, publish.compact_index(spark, root, base).collect())) == [("a", "old"), ("b", "crawl 2")]
+    folds = spark.read.parquet(f"{root}/folds").orderBy("folded_at").collect()
+    assert [(r.batches, r.files) for r in folds] == [(3, 3), (0, 0)]
+    assert idx.current_version(spark, root)[0] == 1
