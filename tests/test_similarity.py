@@ -1,6 +1,8 @@
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +147,21 @@ def test_every_tile_has_a_partition_of_its_own_and_blocks_are_bounded_in_bytes(s
     assert sim.rows_per_block(300) * 300 * 8 <= sim.TOPK_BLOCK_BYTES
     plan = sim.top_k_similar(rows, k=3, stored=True)._jdf.queryExecution().executedPlan().toString()
     assert "shufflepartitionidpassthrough" in plan and plan.count("Exchange") == 2  # the tiles, and the merge by item
+
+
+def test_a_tile_is_ranked_in_bounded_memory_also_with_many_vectors_of_one_direction():
+    rng = np.random.default_rng(2)
+    n = 9000
+    mat = rng.normal(size=(n, 4))
+    mat[::3] = np.outer(rng.integers(1, 9, size=n // 3), mat[0])
+    ids = np.array([f"t{i:05d}" for i in range(n)])
+    tile = pa.table({"id": ids, "vector": pa.FixedSizeListArray.from_arrays(mat.ravel(), 4).cast(pa.list_(pa.float64())),
+                     "_blk": np.zeros(n, np.int32), "_lo": np.zeros(n, np.int32), "_hi": np.zeros(n, np.int32)})
+    tracemalloc.start()
+    ranked = sim._make_top_k_kernel(5, 4, "cosine")(tile).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+    assert (ranked.groupby("id").size() == 5).all() and ranked["id"].nunique() == n
+    assert list(ranked[ranked["id"] == ids[0]]["neighbor_id"]) == list(ids[3:18:3])
+    assert list(ranked[ranked["id"] == ids[-3]]["neighbor_id"]) == list(ids[0:15:3])
