@@ -24,8 +24,9 @@ from affinity.operators.joins import broadcast_if_bounded, spread
 from affinity.operators.similarity import top_k_cross
 
 INT32_MAX = 2**31 - 1
-# Blocks of users and of items that ALS works on, whatever the cluster.
+# Blocks of users and of items that ALS works on, whatever the cluster, and the ratings above which a block is split.
 ALS_BLOCKS = 16
+ALS_BLOCK_RATINGS = 5_000_000
 
 
 def checked_int_id(col: str) -> F.Column:
@@ -40,17 +41,23 @@ def training_rows(ratings: DataFrame, rating_col: str = "rating") -> DataFrame:
     return ratings.filter(F.col(rating_col).isNotNull())
 
 
+def als_blocks(n_ratings: int) -> int:
+    """Blocks for so many ratings: a task then holds a bounded number of them."""
+    return max(ALS_BLOCKS, -(-n_ratings // ALS_BLOCK_RATINGS))
+
+
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = 42,
             user_col: str = "user_id", item_col: str = "item_id", rating_col: str = "rating",
-            cold_start: str = "drop", num_blocks: int = ALS_BLOCKS) -> ALSModel:
+            cold_start: str = "drop", num_blocks: int | None = None) -> ALSModel:
     """Fit explicit-feedback ALS on rows with a non-null rating. Ids must fit in 32 bits.
 
     The first factors are drawn block by block, so another number of blocks gives another model from the same seed. The
-    default therefore doesn't follow the cluster; raise it for more ratings than so many tasks can hold, and keep it.
+    default therefore follows the number of ratings, never the cluster.
     """
     rows = training_rows(ratings, rating_col).select(
         checked_int_id(user_col).alias(user_col), checked_int_id(item_col).alias(item_col),
         F.col(rating_col).cast("float").alias(rating_col))
+    num_blocks = num_blocks or als_blocks(rows.count())
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
               userCol=user_col, itemCol=item_col, ratingCol=rating_col, coldStartStrategy=cold_start,
               numUserBlocks=num_blocks, numItemBlocks=num_blocks)

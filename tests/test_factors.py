@@ -101,3 +101,9 @@ def test_lookup_tables_are_measured_before_they_are_broadcast(spark):
     assert 1400 <= size <= 1700 and measured_bytes(titles.filter("false")) == 0
     plans = [broadcast_if_bounded(titles, budget)._jdf.queryExecution().analyzed().toString() for budget in (size, size - 1)]
     assert ["Hint" in p for p in plans] == [True, False]
+
+
+def test_more_ratings_are_trained_in_more_blocks():
+    assert fx.als_blocks(0) == fx.als_blocks(40_000_000) == 16
+    for n in (240_000_000, 2_000_000_000):
+        assert n / fx.als_blocks(n) <= fx.ALS_BLOCK_RATINGS
