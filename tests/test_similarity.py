@@ -165,3 +165,34 @@ def test_a_tile_is_ranked_in_bounded_memory_also_with_many_vectors_of_one_direct
     assert (ranked.groupby("id").size() == 5).all() and ranked["id"].nunique() == n
     assert list(ranked[ranked["id"] == ids[0]]["neighbor_id"]) == list(ids[3:18:3])
     assert list(ranked[ranked["id"] == ids[-3]]["neighbor_id"]) == list(ids[0:15:3])
+
+
+def cross_tile(queries, candidates):
+    mat = np.concatenate([queries, candidates])
+    side = np.repeat(np.array([0, 1], np.int32), [len(queries), len(candidates)])
+    ids = np.concatenate([np.arange(len(queries)), np.arange(len(candidates))])
+    return pa.table({"_side": side, "id": ids, "vector": pa.FixedSizeListArray.from_arrays(mat.ravel(), mat.shape[1]).cast(pa.list_(pa.float64()))})
+
+
+def test_a_tile_passes_over_candidates_too_short_to_be_listed(monkeypatch):
+    rng = np.random.default_rng(5)
+    queries, candidates = rng.normal(size=(300, 6)), rng.normal(size=(20_000, 6)) * rng.gamma(2.0, size=(20_000, 1))
+    queries[0], candidates[7], candidates[100:140] = 0.0, np.nan, candidates[50]
+    scored, product = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, **kw: scored.append(len(a) * b.shape[1]) or product(a, b, **kw))
+    got = sim._make_top_k_kernel(10, None, "dot", chunk_rows=64, chunk_cols=512)(cross_tile(queries, candidates)).to_pandas()
+    assert 0 < sum(scored) < len(queries) * len(candidates) / 4
+    lists = got.sort_values(["id", "rank"]).groupby("id")["neighbor_id"].agg(list)
+    for i, q in enumerate(queries):
+        scores = np.einsum("j,ij->i", q, candidates)
+        assert lists[i] == list(np.lexsort((np.arange(len(scores)), -np.nan_to_num(scores, nan=-np.inf)))[:10])
+
+
+def test_only_pairs_that_may_be_listed_are_scored_in_double_precision(monkeypatch):
+    rng = np.random.default_rng(6)
+    scored, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, a, b: scored.append(len(a)) or einsum(how, a, b))
+    queries, candidates = rng.normal(size=(500, 20)), rng.normal(size=(30_000, 20))
+    got = sim._make_top_k_kernel(10, 4, "cosine")(cross_tile(queries, candidates))
+    assert got.num_rows == 5000
+    assert sum(scored) - len(queries) - len(candidates) < 2 * got.num_rows
