@@ -196,3 +196,8 @@ def test_only_pairs_that_may_be_listed_are_scored_in_double_precision(monkeypatc
     got = sim._make_top_k_kernel(10, 4, "cosine")(cross_tile(queries, candidates))
     assert got.num_rows == 5000
     assert sum(scored) - len(queries) - len(candidates) < 2 * got.num_rows
+
+
+def test_the_vectors_of_a_tile_leave_room_for_its_lists():
+    # A worker takes some 15 times the bytes of a block; four of them share an executor.
+    assert 4 * 15 * 8 * 100 * sim.rows_per_block(100) < 3 << 30
