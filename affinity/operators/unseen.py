@@ -16,8 +16,7 @@ from affinity.operators.joins import broadcast_if_bounded
 from affinity.operators.similarity import CHUNK_COLS, CHUNK_ROWS, top_k_cross
 from affinity.session import written
 
-# Entries that a tile lists at most, and those that it keeps of one chunk of users.
-TILE_ENTRIES = 1 << 24
+# Entries that a tile keeps of one chunk of users.
 CHUNK_ENTRIES = 1 << 18
 
 
@@ -48,7 +47,7 @@ def top_unseen(users: DataFrame, item_factors: DataFrame, seen: DataFrame, k: in
         length = k + 8 ** group - 1
         chunk = min(CHUNK_ROWS, max(1, CHUNK_ENTRIES // length))
         lists.append(top_k_cross(grouped.filter(F.col("_digits") == group), item_factors.withColumnRenamed("id", "user_id"), k=length,
-                                 id_col="user_id", block_rows=max(1, TILE_ENTRIES // length), chunks=(chunk, CHUNK_COLS)))
+                                 id_col="user_id", chunks=(chunk, CHUNK_COLS)))
     ranked = reduce(DataFrame.unionByName, lists).select(
         F.col("id").alias("user_id"), F.col("neighbor_id").alias("item_id"), "score", "rank")
     return _first_unseen(ranked, seen, k)

@@ -198,6 +198,11 @@ def test_only_pairs_that_may_be_listed_are_scored_in_double_precision(monkeypatc
     assert sum(scored) - len(queries) - len(candidates) < 2 * got.num_rows
 
 
+def test_long_lists_split_the_queries_but_not_the_candidates():
+    queries, candidates = sim._cross_blocks(100_000, 400_000, sim.rows_per_block(10), 4, k=4100)
+    assert candidates == 1 and 100_000 / queries * 4100 <= sim.TILE_ENTRIES
+
+
 def test_the_vectors_of_a_tile_leave_room_for_its_lists():
     # A worker takes some 15 times the bytes of a block; four of them share an executor.
     assert 4 * 15 * 8 * 100 * sim.rows_per_block(100) < 3 << 30
