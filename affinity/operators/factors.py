@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.vectors import as_double_array, dot
-from affinity.operators.joins import broadcast_if_bounded, spread
+from affinity.operators.joins import BROADCAST_BUDGET_BYTES, broadcast_if_bounded, measured_bytes, spread
 from affinity.operators.similarity import top_k_cross
 
 INT32_MAX = 2**31 - 1
@@ -153,7 +153,7 @@ def _carry_reduce(key: str, finish):
 
 
 def _make_partial_equations(key: str, rating_col: str):
-    """Per key, over rows sorted by key: ``n``, and ``_s`` = flattened ``sum y y^T`` then ``sum r y``."""
+    """Per key, over rows sorted by key: ``n``, and ``_s`` = the upper triangle of ``sum y y^T`` then ``sum r y``."""
 
     def emit(keys, counts, sums):
         import numpy as np
@@ -173,9 +173,8 @@ def _make_partial_equations(key: str, rating_col: str):
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         r = batch.column(rating_col).to_numpy(zero_copy_only=False).astype(np.float64)
         y = batch.column("_y").flatten().to_numpy(zero_copy_only=False).reshape(m, -1)
-        rank = y.shape[1]
-        outer = (y[:, :, None] * y[:, None, :]).reshape(m, rank * rank)
-        return keys, np.ones(m, dtype=np.int64), np.concatenate([outer, y * r[:, None]], axis=1)
+        i, j = np.triu_indices(y.shape[1])
+        return keys, np.ones(m, dtype=np.int64), np.concatenate([y[:, i] * y[:, j], y * r[:, None]], axis=1)
 
     def partial(batches):
         yield from reduce(batches, prepare)
@@ -191,9 +190,12 @@ def _make_merge_solver(key: str, reg: float):
         import pyarrow as pa
 
         g, width = sums.shape
-        r = int((-1 + (1 + 4 * width) ** 0.5) / 2)
-        a = sums[:, : r * r].reshape(g, r, r) + (reg * counts.astype(np.float64))[:, None, None] * np.eye(r)
-        x = np.linalg.solve(a, sums[:, r * r:, None])[:, :, 0]
+        r = round(((9 + 8 * width) ** 0.5 - 3) / 2)
+        i, j = np.triu_indices(r)
+        a = np.empty((g, r, r))
+        a[:, i, j] = a[:, j, i] = sums[:, :-r]
+        a += (reg * counts.astype(np.float64))[:, None, None] * np.eye(r)
+        x = np.linalg.solve(a, sums[:, -r:, None])[:, :, 0]
         offsets = pa.array(np.arange(0, g * r + 1, r, dtype=np.int32), pa.int32())
         feats = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1), pa.float64()))
         return pa.record_batch([pa.array(keys), feats], names=[key, "features"])
@@ -214,7 +216,8 @@ def _make_merge_solver(key: str, reg: float):
 
 
 def least_squares_step(ratings: DataFrame, fixed: DataFrame, solve_for: str, join_on: str,
-                       reg_param: float = 0.01, rating_col: str = "rating", broadcast_fixed: bool = False) -> DataFrame:
+                       reg_param: float = 0.01, rating_col: str = "rating", broadcast_fixed: bool = False,
+                       gathered: bool = False) -> DataFrame:
     """One exact regularised least-squares update of every ``solve_for`` id against the ``fixed`` factors.
 
     ``ratings`` must only hold training rows; ``fixed`` is ``(id, features)``. Returns ``(solve_for, features)``
@@ -223,16 +226,18 @@ def least_squares_step(ratings: DataFrame, fixed: DataFrame, solve_for: str, joi
     Each input partition is sorted by ``solve_for`` locally and summed in NumPy into one partial
     ``(n, sum y y^T, sum r y)`` per id; the partials are hash-partitioned by id, sorted, and merged and
     solved in NumPy batches. A running sum is carried across batch boundaries, so no id's rows or
-    partials are ever held together, however hot the id.
+    partials are ever held together, however hot the id. Say with ``gathered`` that all rows of an id are in one
+    partition: unless the join has to move them, their sum is then complete and solved where it is.
     """
     f = fixed.select(F.col("id").alias(join_on), as_double_array("features").alias("_y"))
-    if broadcast_fixed:
-        f = broadcast_if_bounded(f)
+    small = broadcast_fixed and measured_bytes(f) <= BROADCAST_BUDGET_BYTES
+    if small:
+        f = F.broadcast(f)
     rows = ratings.select(solve_for, join_on, F.col(rating_col).cast("double").alias(rating_col)).join(f, join_on, "inner")
     key_type = rows.schema[solve_for].dataType.simpleString()
     partial = rows.select(solve_for, rating_col, "_y").sortWithinPartitions(solve_for).mapInArrow(
         _make_partial_equations(solve_for, rating_col), f"{solve_for} {key_type}, n bigint, _s array<double>")
-    merged = partial.repartition(solve_for).sortWithinPartitions(solve_for)
+    merged = partial if gathered and small else partial.repartition(solve_for).sortWithinPartitions(solve_for)
     return merged.mapInArrow(_make_merge_solver(solve_for, reg_param), f"{solve_for} {key_type}, features array<double>")
 
 
@@ -253,11 +258,13 @@ def refine_factors(ratings: DataFrame, user_factors: DataFrame, item_factors: Da
     rows = (training_rows(ratings, rating_col).select(user_col, item_col, rating_col)
             .join(users.select(F.col("id").alias(user_col)), user_col, "left_semi")
             .join(broadcast_if_bounded(items.select(F.col("id").alias(item_col))), item_col, "left_semi"))
-    rows = rows.checkpoint(eager=True)
+    # All steps for users find each user's ratings in one partition, and shuffle nothing.
+    rows = rows.repartition(user_col).checkpoint(eager=True)
     for _ in range(iterations):
         items = least_squares_step(rows, users, item_col, user_col, reg_param, rating_col).select(
             F.col(item_col).alias("id"), "features").checkpoint(eager=True)
-        users = least_squares_step(rows, items, user_col, item_col, reg_param, rating_col, broadcast_fixed=True).select(
+        users = least_squares_step(rows, items, user_col, item_col, reg_param, rating_col, broadcast_fixed=True,
+                                   gathered=True).select(
             F.col(user_col).alias("id"), "features").checkpoint(eager=True)
     return (users.select(F.lit("user").alias("side"), "id", "features")
             .unionByName(items.select(F.lit("item").alias("side"), "id", "features")))

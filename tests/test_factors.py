@@ -107,3 +107,15 @@ def test_more_ratings_are_trained_in_more_blocks():
     assert fx.als_blocks(0) == fx.als_blocks(40_000_000) == 16
     for n in (240_000_000, 2_000_000_000):
         assert n / fx.als_blocks(n) <= fx.ALS_BLOCK_RATINGS
+
+
+def test_gathered_ratings_are_solved_without_a_shuffle(spark):
+    rng = np.random.default_rng(8)
+    items = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(12)], "id long, features array<double>")
+    rows = [(u, int(i), float(rng.integers(1, 6))) for u in range(40) for i in rng.choice(12, 5)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double").repartition(4, "user_id").localCheckpoint()
+    solved = [fx.least_squares_step(ratings, items, "user_id", "item_id", 0.1, broadcast_fixed=True, gathered=g) for g in (False, True)]
+    shuffles = ["Exchange hashpartitioning" in s._jdf.queryExecution().executedPlan().toString() for s in solved]
+    assert shuffles == [True, False]
+    shuffled, direct = ({r.user_id: r.features for r in s.collect()} for s in solved)
+    assert len(direct) == 40 and all(np.allclose(direct[u], shuffled[u]) for u in range(40))
