@@ -42,9 +42,9 @@ TOPK_BLOCK_BYTES = 40 << 20
 TILE_ENTRIES = 1 << 22
 PAIRS_BLOCK_ROWS = 1024
 MIN_BLOCK_ROWS = 128
-# Chunk of a product computed at once: query rows x candidate rows (1024 x 4096 floats = 16 MiB).
+# Chunk of a product computed at once: query rows x candidate rows (1024 x 1024 floats = 4 MiB, which caches hold).
 CHUNK_ROWS = 1024
-CHUNK_COLS = 4096
+CHUNK_COLS = 1024
 
 
 def prepare_vectors(vectors: DataFrame, id_col: str = "id", vector_col: str = "vector",
