@@ -206,3 +206,21 @@ def test_long_lists_split_the_queries_but_not_the_candidates():
 def test_the_vectors_of_a_tile_leave_room_for_its_lists():
     # A worker takes some 15 times the bytes of a block; four of them share an executor.
     assert 4 * 15 * 8 * 100 * sim.rows_per_block(100) < 3 << 30
+
+
+@pytest.mark.parametrize("decimals", [2, None])
+def test_lower_bounds_leave_the_lists_as_they_are_and_tiles_return_less(spark, monkeypatch, decimals):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(12, 16))
+    x = centres[np.arange(1500) % 12] + 0.3 * rng.normal(size=(1500, 16))
+    x[200:240] = x[200]
+    v = spark.createDataFrame([(f"i{i:04d}", [float(e) for e in row]) for i, row in enumerate(x)], "id string, vector array<double>")
+    v = sim.written(v.unionByName(spark.createDataFrame([("nan", [float("nan")] * 16)], v.schema)), "rows")
+    plain = sim.top_k_similar(v, k=5, decimals=decimals, n_blocks=6).collect()
+    monkeypatch.setattr(sim, "BOUNDED_ROWS", 100)
+    assert sorted(sim.top_k_similar(v, k=5, decimals=decimals, block_rows=260).collect()) == sorted(plain)
+    bounded = sim.with_lower_bounds(v, 5, 1501, 16)
+    assert bounded.filter("_floor IS NULL").count() == 1
+    tiles = sim._self_tiles(bounded, 6).groupBy("_tile").applyInArrow(
+        sim._make_top_k_kernel(5, None, "cosine"), "id string, neighbor_id string, score double, rank int")
+    assert tiles.count() < 6 * 5 * 1500 / 2
