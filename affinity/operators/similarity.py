@@ -58,9 +58,9 @@ CHUNK_COLS = 1024
 
 
 def prepare_vectors(vectors: DataFrame, id_col: str = "id", vector_col: str = "vector",
-                    drop_zero: bool = True) -> DataFrame:
+                    drop_zero: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(id, vector array<double>)`` rows that can be scored: no null vectors and, for cosine, no zeros."""
-    v = vectors.select(F.col(id_col).alias("id"), as_double_array(vector_col).alias("vector"))
+    v = vectors.select(F.col(id_col).alias("id"), as_double_array(vector_col).alias("vector"), *keep)
     v = v.filter(F.col("vector").isNotNull() & F.col("id").isNotNull())
     if drop_zero:
         v = v.filter(~is_zero_vector("vector"))
@@ -191,6 +191,7 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
     list: those above the row's ``k``-th score so far, less the largest error that single precision can make. What is left of
     them in the end, little more than ``k`` a row, is scored in double precision. For the dot product the longest candidates
     come first, and a row is done once the next candidate is too short to reach its ``k``-th score in any direction.
+    Candidates named in a query row's ``_without`` never enter its list.
     """
 
     def kernel(table):
@@ -231,9 +232,10 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
             np.divide(m, by, out=out, where=by != 0, casting="same_kind")
             return out
 
-        def may_be_listed(m, n):
+        def may_be_listed(m, n, spare=0):
             # Of vectors that score alike, only the first few in id order can be in a list. For the cosine these are the
             # vectors of one direction (to 2^-46, far below any difference that double precision would rank by reliably).
+            # ``spare`` is how many candidates a query may leave out.
             group = np.empty(len(m), dtype=np.int64)
             by = np.random.default_rng(0).integers(-2**62, 2**62, m.shape[1]) | 1
             for i in range(0, len(m), piece):
@@ -245,11 +247,11 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
             order = np.argsort(group, kind="stable")
             starts = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0])
             sizes = np.diff(np.r_[starts, len(m)])
-            if sizes.max() <= k + 1:
+            if sizes.max() <= k + 1 + spare:
                 return None
             nth = np.empty(len(m), dtype=np.int64)
             nth[order] = np.arange(len(m)) - np.repeat(starts, sizes)
-            return nth <= k
+            return nth <= k + spare
 
         def exact(mq, nq, mc, nc, rows, cols):
             s = np.empty(len(rows))
@@ -311,6 +313,8 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
                 rows = rows if active is None else active[rows]
                 cols = cols + col if order is None else order[cols + col]
                 keep = True if self.listed is None else self.listed[cols]
+                if left_out is not None:
+                    keep = keep & (score > -np.inf)
                 if self.own is not None:
                     keep = keep & (self.own[rows + self.first] != cols)
                 if keep is not True:
@@ -370,6 +374,10 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
         no_ids = table.column("id").combine_chunks()[:0]
         if a.num_rows == 0 or b.num_rows == 0:
             return emit(no_ids, no_ids, [])
+        without = None
+        if "_without" in a.column_names:
+            # Each pair that mustn't be listed: the query's id, and the candidate's.
+            without = a.select(["id", "_without"]).filter(pc.greater(pc.fill_null(pc.list_value_length(a["_without"]), 0), 0))
         ids_a, ma, na, floor_a = side(a)
         del a
         ids_b, mb, nb, floor_b = (ids_a, ma, na, floor_a) if same else side(b)
@@ -379,7 +387,8 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
         if len(ma) == 0 or len(mb) == 0:
             return emit(no_ids, no_ids, [])
 
-        listed_b = may_be_listed(mb, nb)
+        spare = 0 if without is None or without.num_rows == 0 else pc.max(pc.list_value_length(without["_without"])).as_py()
+        listed_b = may_be_listed(mb, nb, spare)
         listed_a = listed_b if same else may_be_listed(ma, na) if both else None
         if listed_b is not None and not both:
             ids_b, mb, nb, listed_b = ids_b.filter(pa.array(listed_b)), mb[listed_b], nb[listed_b], None
@@ -403,6 +412,22 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
             scale_a = 1.0 / np.where(na > 0, na * longest, 1.0)
         error = (ma.shape[1] + 8) * 2.0 ** -23
 
+        left_out = None
+        if spare:
+            # The same pairs as row and column of the products, by row.
+            pairs = without.combine_chunks()
+            rows = pc.index_in(pairs["id"], value_set=ids_a)
+            rows = rows.take(pc.list_parent_indices(pairs["_without"]))
+            cols = pc.index_in(pc.list_flatten(pairs["_without"]), value_set=ids_b)
+            known = pc.and_(pc.is_valid(rows), pc.is_valid(cols))
+            rows, cols = rows.filter(known).to_numpy(), cols.filter(known).to_numpy()
+            if order is not None:
+                column = np.empty(len(order), dtype=np.int64)
+                column[order] = np.arange(len(order))
+                cols = column[cols]
+            by = np.lexsort((cols, rows))
+            left_out = rows[by], cols[by]
+
         width = chunk_rows if same else chunk_cols
         products = np.empty(chunk_rows * width, dtype=np.float32)
         there = {}
@@ -411,6 +436,10 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
         parts = []
         for i in range(0, len(ma), chunk_rows):
             here = there[i] if same else Lists(i, (ma, na), (mb, nb), scale_a[i:i + chunk_rows], listed_b, own, floor_a)
+            if left_out is not None:
+                lo, hi = np.searchsorted(left_out[0], [i, i + chunk_rows])
+                by = np.argsort(left_out[1][lo:hi], kind="stable")
+                out_rows, out_cols = left_out[0][lo:hi][by] - i, left_out[1][lo:hi][by]
             for j in range(i if same else 0, len(mb), width):
                 rows, active = ua[i:i + chunk_rows], None
                 if reach is not None and (j or here.seeded):
@@ -420,6 +449,14 @@ def _make_top_k_kernel(k: int, decimals: int | None, metric: str, exclude_self:
                     rows = rows[active]
                 cols = ub[j:j + width]
                 s = np.matmul(rows, cols.T, out=products[:len(rows) * len(cols)].reshape(len(rows), len(cols)))
+                if left_out is not None:
+                    lo, hi = np.searchsorted(out_cols, [j, j + width])
+                    place = out_rows[lo:hi]
+                    if active is not None:
+                        at = np.full(len(here.least), -1)
+                        at[active] = np.arange(len(active))
+                        place = at[place]
+                    s[place[place >= 0], out_cols[lo:hi][place >= 0] - j] = -np.inf
                 here.add(s, j, active=active)
                 if both and not (same and i == j):
                     there[j].add(s, i, turned=True)
@@ -593,16 +630,20 @@ def symmetric_pair_scores(vectors: DataFrame, decimals: int | None = 4, id_col:
 def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric: str = "dot",
                 decimals: int | None = None, id_col: str = "id", vector_col: str = "features",
                 block_rows: int | None = None, exclude_self: bool = False,
-                chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
+                chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS), without_col: str | None = None) -> DataFrame:
     """For every query row, the ``k`` best candidate rows by ``metric``: ``(id, neighbor_id, score, rank)``.
 
     Used to rank items for users (and users for items) with a factor model: the score is the dot
     product, ties go to the smaller candidate id, and nothing is filtered or clipped. With
     ``exclude_self`` a candidate with the query's own id is skipped (queries drawn from the candidates).
+    ``without_col`` names a column of ``queries`` with an array of candidate ids that the row's list leaves out.
     """
-    q = prepare_vectors(queries, id_col, vector_col, drop_zero=metric == "cosine")
+    q = prepare_vectors(queries, id_col, vector_col, drop_zero=metric == "cosine",
+                        keep=() if without_col is None else (F.col(without_col).alias("_without"),))
     c = prepare_vectors(candidates, id_col, vector_col, drop_zero=metric == "cosine")
     c = c.withColumn("id", F.col("id").cast(q.schema["id"].dataType))
+    if without_col is not None:
+        q = q.withColumn("_without", F.col("_without").cast(T.ArrayType(q.schema["id"].dataType)))
     spark = q.sparkSession
     q, c = written(q, "queries"), written(c, "candidates")
     (nq, dims), (nc, _) = measured(q), measured(c)
@@ -611,7 +652,7 @@ def top_k_cross(queries: DataFrame, candidates: DataFrame, k: int = 10, metric:
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))))
     ct = (c.withColumn("_side", F.lit(1)).withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(bc)))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    tiles = qt.unionByName(ct).withColumn("_tile", (F.col("_qb") * bc + F.col("_cb")).cast("int"))
+    tiles = qt.unionByName(ct, allowMissingColumns=True).withColumn("_tile", (F.col("_qb") * bc + F.col("_cb")).cast("int"))
     cand = score_tiles(tiles.repartitionById(bq * bc, "_tile"), k, metric, decimals, exclude_self, chunks)
     ranked = cand if bc == 1 else _merge_top_k(cand, k)
     return ranked.select("id", "neighbor_id", "score", F.col("rank").cast("int").alias("rank"))
@@ -621,6 +662,8 @@ def score_tiles(tiles: DataFrame, k: int, metric: str = "dot", decimals: int | N
                 exclude_self: bool = False, chunks: tuple[int, int] = (CHUNK_ROWS, CHUNK_COLS)) -> DataFrame:
     """Per-tile top-k for ``(_tile, _side, id, vector)`` rows: side 0 queries, side 1 candidates.
 
+    A column ``_without`` holds the candidate ids that a query's list leaves out.
+
     The caller deals the tiles to partitions.
 
     Returns ``(id, neighbor_id, score, rank)`` candidates, ``k`` per query and tile.
@@ -628,7 +671,8 @@ def score_tiles(tiles: DataFrame, k: int, metric: str = "dot", decimals: int | N
     id_type = _id_type(tiles)
     schema = f"id {id_type}, neighbor_id {id_type}, score double, rank int"
     kernel = _make_top_k_kernel(k, decimals, metric, exclude_self, chunks[0], chunks[1])
-    return tiles.select("_tile", "_side", "id", "vector").groupBy("_tile").applyInArrow(kernel, schema)
+    columns = [c for c in ("_tile", "_side", "id", "vector", "_without") if c in tiles.columns]
+    return tiles.select(*columns).groupBy("_tile").applyInArrow(kernel, schema)
 
 
 def neighbor_lists(ranked: DataFrame, id_col: str = "id", neighbor_col: str = "neighbor_id",

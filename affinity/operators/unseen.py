@@ -1,69 +1,52 @@
 """The best titles that a user hasn't seen, by a factor model or by how many users rated them.
 
-A user who has seen ``n`` titles finds ``k`` unseen ones among their best ``n + k``. So every user gets a list of at least
-that length, from which the seen titles are then taken out. Lists grow with the users' own histories, never with the
-catalog, and no user is checked against titles outside the list.
+Each user carries the titles that they have seen, and these are left out while the user's list is made. So no more than
+``k`` titles a user are kept or shuffled, however long the histories are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.joins import broadcast_if_bounded
-from affinity.operators.similarity import CHUNK_COLS, CHUNK_ROWS, top_k_cross
+from affinity.operators.similarity import top_k_cross
 from affinity.session import written
 
-# Entries that a tile keeps of one chunk of users.
-CHUNK_ENTRIES = 1 << 18
-
-
-def _first_unseen(ranked: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: each list without the seen titles, cut to ``k`` and numbered anew."""
-    fresh = ranked.join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
-    return (fresh.withColumn("_place", place).filter(F.col("_place") <= k)
-            .select("user_id", F.col("_place").cast("int").alias("rank"), "item_id", "score"))
-
 
-def _with_seen_count(users: DataFrame, seen: DataFrame) -> DataFrame:
-    counts = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    return users.join(counts, "user_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+def _with_seen(users: DataFrame, seen: DataFrame) -> DataFrame:
+    """``users`` with ``_seen``, the ids of the titles that each has seen."""
+    histories = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("_seen"))
+    return users.join(histories, "user_id", "left").withColumn("_seen", F.coalesce("_seen", F.array().cast(histories.schema["_seen"].dataType)))
 
 
 def top_unseen(users: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int = 5) -> DataFrame:
     """Each user's ``k`` best items by dot product that they haven't seen, ties by item id.
 
-    ``users`` is ``(user_id, features)``, ``seen`` holds each ``(user_id, item_id)`` once. Users are ranked in groups by the
-    number of octal digits of their history's length, so one user with thousands of titles doesn't lengthen all lists.
+    ``users`` is ``(user_id, features)``, ``seen`` holds each ``(user_id, item_id)`` once.
     Returns ``(user_id, rank, item_id, score double)``; fewer than ``k`` rows where fewer items are left.
     """
-    digits = F.length(F.conv(F.col("_n").cast("string"), 10, 8))
-    grouped = written(_with_seen_count(users, seen).select("user_id", "features", digits.alias("_digits")), "users-by-history")
-    lists = []
-    for group in sorted(row[0] for row in grouped.select("_digits").distinct().collect()) or [1]:
-        length = k + 8 ** group - 1
-        chunk = min(CHUNK_ROWS, max(1, CHUNK_ENTRIES // length))
-        lists.append(top_k_cross(grouped.filter(F.col("_digits") == group), item_factors.withColumnRenamed("id", "user_id"), k=length,
-                                 id_col="user_id", chunks=(chunk, CHUNK_COLS)))
-    ranked = reduce(DataFrame.unionByName, lists).select(
-        F.col("id").alias("user_id"), F.col("neighbor_id").alias("item_id"), "score", "rank")
-    return _first_unseen(ranked, seen, k)
+    ranked = top_k_cross(_with_seen(users.select("user_id", "features"), seen), item_factors.withColumnRenamed("id", "user_id"), k=k,
+                         id_col="user_id", without_col="_seen")
+    return ranked.select(F.col("id").alias("user_id"), "rank", F.col("neighbor_id").alias("item_id"), "score")
 
 
 def most_rated_unseen(users: DataFrame, popularity: DataFrame, seen: DataFrame, k: int = 5) -> DataFrame:
     """Each user's ``k`` titles of the highest ``score`` in ``popularity`` that they haven't seen, ties by item id.
 
     ``users`` is ``(user_id)``, ``popularity`` is ``(item_id, score)``. One common list, as long as the longest history
-    needs it, serves all users. Returns the columns of :func:`top_unseen`.
+    needs it, serves all users: a user who has seen ``n`` titles finds ``k`` others among its first ``n + k``. Returns the
+    columns of :func:`top_unseen`.
     """
-    counted = written(_with_seen_count(users.select("user_id"), seen), "users-by-history")
-    longest = counted.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0] + k
+    histories = written(_with_seen(users.select("user_id"), seen), "users-with-history")
+    longest = histories.agg(F.coalesce(F.max(F.size("_seen")), F.lit(0))).first()[0] + k
     order = [F.col("score").desc(), F.col("item_id").asc()]
     best = popularity.orderBy(*order).limit(longest)
     listed = written(best.select("item_id", F.col("score").cast("double").alias("score"),
-                                 F.row_number().over(Window.orderBy(*order)).alias("rank")), "most-rated")
-    places = counted.select("user_id", F.explode(F.sequence(F.lit(1), (F.col("_n") + k).cast("int"))).alias("rank"))
-    return _first_unseen(places.join(broadcast_if_bounded(listed), "rank"), seen, k)
+                                 F.row_number().over(Window.orderBy(*order)).alias("_place")), "most-rated")
+    common = listed.agg(F.transform(F.array_sort(F.collect_list(F.struct("_place", "item_id"))), lambda x: x["item_id"]).alias("_common"))
+    unseen = F.slice(F.array_except(F.slice("_common", 1, F.size("_seen") + k), "_seen"), 1, k)
+    ranked = (histories.crossJoin(F.broadcast(common)).select("user_id", unseen.alias("_unseen"))
+              .select("user_id", F.posexplode("_unseen").alias("_at", "item_id")))
+    return (ranked.join(broadcast_if_bounded(listed.select("item_id", "score")), "item_id")
+            .select("user_id", (F.col("_at") + 1).cast("int").alias("rank"), "item_id", "score"))

@@ -224,3 +224,17 @@ def test_lower_bounds_leave_the_lists_as_they_are_and_tiles_return_less(spark, m
     tiles = sim._self_tiles(bounded, 6).groupBy("_tile").applyInArrow(
         sim._make_top_k_kernel(5, None, "cosine"), "id string, neighbor_id string, score double, rank int")
     assert tiles.count() < 6 * 5 * 1500 / 2
+
+
+def test_a_list_leaves_out_the_candidates_that_its_row_names():
+    rng = np.random.default_rng(8)
+    queries, candidates = rng.normal(size=(150, 5)), rng.normal(size=(900, 5)) * rng.gamma(2.0, size=(900, 1))
+    candidates[100:160] = candidates[np.linalg.norm(candidates, axis=1).argmax()]
+    scores = np.einsum("id,jd->ij", queries, candidates)
+    without = [np.lexsort((np.arange(900), -s))[:n].tolist() + [5000] for s, n in zip(scores, np.arange(150) % 75)]
+    tile = cross_tile(queries, candidates).append_column("_without", pa.array([*without, *[None] * 900], pa.list_(pa.int64())))
+    got = sim._make_top_k_kernel(5, None, "dot", chunk_rows=64, chunk_cols=128)(tile).to_pandas()
+    lists = got.sort_values(["id", "rank"]).groupby("id")["neighbor_id"].agg(list)
+    for i, s in enumerate(scores):
+        s[without[i][:-1]] = -np.inf
+        assert lists[i] == np.lexsort((np.arange(900), -s))[:5].tolist()
