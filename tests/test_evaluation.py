@@ -135,3 +135,18 @@ def test_ranking_quality_counts_hits_and_their_places(spark):
     assert got["m"] == pytest.approx((2, 3, 2, 2 / 3, gain / 2)) and got["none"] == (2, 3, 0, 0.0, 0.0)
     nobody = ranking_quality(lists, held_out.filter("false"), ("m",), k=3).first()
     assert tuple(nobody) == ("m", 0, 0, 0, None, None)
+
+
+def test_recall_computes_the_exact_lists_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    schema = "id string, neighbor_id string, score double, rank int"
+    lists = spark.createDataFrame([("a", "b", 0.9, 1), ("a", "c", 0.5, 2), ("b", "a", 0.9, 1), ("b", "c", 0.1, 2)], schema)
+    row = search_recall(lists.mapInArrow(counted, schema), lists.filter("neighbor_id != 'c' OR id = 'a'")).first()
+    assert (row.n_exact, row.n_found, row.recall) == (4, 3, 0.75)
+    assert rows.value == 4
