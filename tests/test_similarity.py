@@ -238,3 +238,16 @@ def test_a_list_leaves_out_the_candidates_that_its_row_names():
     for i, s in enumerate(scores):
         s[without[i][:-1]] = -np.inf
         assert lists[i] == np.lexsort((np.arange(900), -s))[:5].tolist()
+
+
+def test_tiles_read_in_batches_rank_alike_and_allow_larger_blocks():
+    rng = np.random.default_rng(9)
+    n = 700
+    tile = pa.table({"id": [f"t{i:03d}" for i in rng.permutation(n)], "_blk": np.arange(n, dtype=np.int32) % 2 + 3,
+                     "vector": pa.FixedSizeListArray.from_arrays(rng.normal(size=n * 6), 6).cast(pa.list_(pa.float64())),
+                     "_lo": np.full(n, 3, np.int32), "_hi": np.full(n, 4, np.int32)})
+    order = [("id", "ascending"), ("rank", "ascending")]
+    batches = sim._make_top_k_kernel(5, 4, "cosine", streamed=True)(iter(tile.to_batches(max_chunksize=90)))
+    assert pa.Table.from_batches(batches).sort_by(order).equals(sim._make_top_k_kernel(5, 4, "cosine")(tile).sort_by(order))
+    # Each of 700,000 vectors with 300 dimensions is copied once a block.
+    assert sim._self_blocks(700_000, sim.rows_per_block(300, sim.BOUNDED_BLOCK_BYTES), 12) <= 13
